@@ -39,9 +39,11 @@ def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
     """Stream of uploaded lines from the Parquet files in ``folder``.
 
     ``pattern`` keeps only file names matching a glob, for example
-    ``plant_readings.parquet`` in a folder holding other tables too.
+    ``plant_readings.parquet`` in a folder holding other tables too.  Files
+    in sub-folders (one per landing day or upload job) are included.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS["plant_readings"])
+    reader = (spark.readStream.schema(TABLE_SCHEMAS["plant_readings"])
+              .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
