@@ -76,8 +76,8 @@ def training_rows(history: DataFrame) -> DataFrame:
                           F.month("dt").alias("month"), F.lit(1).alias("day"))
 
 
-def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 24,
-                   max_depth: int = 10, max_bins: int = 64,
+def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
+                   max_depth: int = 8, max_bins: int = 64,
                    partitions: int = TRAIN_PARTITIONS) -> Forecaster:
     """Fit the forest on every grid's usable monthly history."""
     train = training_rows(history)

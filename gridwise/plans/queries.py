@@ -221,21 +221,21 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.csv_export(_history(spark, data_dir), stored, default_store(spark))
 
 
-def _fitted(spark, data_dir, store) -> model.Forecaster:
-    fitted = model.fit_forecaster(_history(spark, data_dir))
-    fitted.save(store.path(jobs.MODEL))
-    return model.Forecaster.load(spark, store.path(jobs.MODEL))
+def _fitted(spark, data_dir) -> model.Forecaster:
+    return model.fit_forecaster(_history(spark, data_dir))
 
 
 def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and reload the forest; report its in-sample fit per grid."""
     store = default_store(spark)
-    fitted = _fitted(spark, data_dir, store)
+    model.fit_forecaster(_history(spark, data_dir)).save(store.path(jobs.MODEL))
+    fitted = model.Forecaster.load(spark, store.path(jobs.MODEL))
     return model.training_fit(_history(spark, data_dir), fitted)
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = default_store(spark)
-    fitted = _fitted(spark, data_dir, store)
+    fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
     store.overwrite(model.score_history(forecast.build_features(series), fitted), jobs.PREDICTIONS)
     return store.read(jobs.PREDICTIONS)
@@ -243,7 +243,7 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_future(spark: SparkSession, data_dir: str) -> DataFrame:
     store = default_store(spark)
-    fitted = _fitted(spark, data_dir, store)
+    fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
     store.overwrite(model.score_future(forecast.future_dates(series), fitted), jobs.FORECAST)
     return store.read(jobs.FORECAST)
@@ -255,7 +255,7 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = default_store(spark)
-    fitted = _fitted(spark, data_dir, store)
+    fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
     return jobs.forecast_refresh(series, fitted, store).forecast
 

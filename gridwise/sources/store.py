@@ -106,25 +106,24 @@ class TableStore:
         return self.path(name)
 
     def append_new(self, df: DataFrame, name: str, key: list[str],
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None) -> None:
         """Append the rows of ``df`` whose ``key`` is not yet in the table.
 
-        When the table is partitioned and the key includes the partition
-        columns, the anti-join prunes the existing table to the partitions
-        the new rows touch.  Returns the rows that were appended.
+        The table's files are listed when the plan is built, before anything
+        is written, so the anti-join sees only earlier appends.  When the
+        table is partitioned and the key includes the partition columns, the
+        anti-join reads only the partitions the new rows touch.  Rows are
+        clustered by partition before writing, so each partition gets one
+        file per append rather than one per task.
         """
         fresh = df
         if self._exists(self.path(name)):
             existing = self.spark.read.parquet(self.path(name)).select(*key)
             fresh = df.join(existing, on=key, how="left_anti")
-        # Materialise the new rows first: the append must not re-read the
-        # table it is writing to.
-        fresh = fresh.checkpoint(eager=True)
-        writer = fresh.write.mode("append")
+        writer = (fresh.repartition(*partition_by) if partition_by else fresh).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return fresh
 
     def replace(self, df: DataFrame, name: str) -> str:
         """Publish ``df`` as the newest snapshot of ``name``.
