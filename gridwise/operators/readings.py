@@ -32,20 +32,30 @@ def distinct_lines(readings: DataFrame, columns: list[str]) -> DataFrame:
     return readings.select(*cols).dropDuplicates(LINE_KEY)
 
 
-def parsed_lines(readings: DataFrame, extra: list[str] | None = None,
-                 dedupe: bool = True) -> DataFrame:
+def parsed_lines(readings: DataFrame, extra: list[str] | None = None, dedupe: bool = True,
+                 dated: bool = False, usable: bool = False) -> DataFrame:
     """Lines with ``dt`` (parsed date, NULL when unreadable) and ``mwh``.
 
     Columns: ``grid_id, plant_id, batch_id, row_num, dt, mwh`` plus ``extra``.
+    ``dated`` keeps lines whose date parses, ``usable`` lines whose value is
+    neither NULL nor NaN.  Copies are identical, so filtering before or after
+    the de-duplication gives the same lines.  Filtering after it lets the
+    date be parsed once per row: a filter below the projection would be
+    rewritten to parse the text a second time.
     """
-    base = ["grid_id", "plant_id", "date_text", "net_generation_mwh", *(extra or [])]
-    src = distinct_lines(readings, base) if dedupe else readings.select(*LINE_KEY, *base)
-    return src.select(
+    rows = readings.select(
         "grid_id", "plant_id", *LINE_KEY,
         parse_date_text("date_text").alias("dt"),
         nan_to_null("net_generation_mwh").alias("mwh"),
         *(extra or []),
     )
+    if dedupe:
+        rows = rows.dropDuplicates(LINE_KEY)
+    if dated:
+        rows = rows.where(F.col("dt").isNotNull())
+    if usable:
+        rows = rows.where(F.col("mwh").isNotNull())
+    return rows
 
 
 def import_lines(readings: DataFrame) -> DataFrame:
@@ -53,8 +63,7 @@ def import_lines(readings: DataFrame) -> DataFrame:
 
     ``dt`` is the parsed date as written, ``mwh`` the value with NaN as NULL.
     """
-    return (parsed_lines(readings, extra=["loaded_at"])
-            .where(F.col("dt").isNotNull())
+    return (parsed_lines(readings, extra=["loaded_at"], dated=True)
             .select("grid_id", "plant_id", "batch_id", "row_num", "dt", "mwh", "loaded_at"))
 
 
@@ -81,7 +90,7 @@ def stack_plants(readings: DataFrame, plants: DataFrame) -> DataFrame:
     ``plant_id`` without a plants row.
     """
     names = plants.select("plant_id", strip_whitespace("plant_name").alias("plant"))
-    lines = parsed_lines(readings).where(F.col("dt").isNotNull() & F.col("mwh").isNotNull())
+    lines = parsed_lines(readings, dated=True, usable=True)
     # Plants are unique by plant_id, so this join cannot multiply lines.
     return (lines.join(names, "plant_id", "left")
             .select("grid_id", "plant_id", "plant", "batch_id", "row_num", "dt", "mwh"))
@@ -95,8 +104,7 @@ def rollup_baseline(readings: DataFrame) -> DataFrame:
     they are); ``n_lines`` counts the parsed lines whatever their value.
     The sum is partial per partition before the shuffle on the grid key.
     """
-    return (parsed_lines(readings)
-            .where(F.col("dt").isNotNull())
+    return (parsed_lines(readings, dated=True)
             .groupBy("grid_id", month_start("dt").alias("dt"))
             .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
 
@@ -110,16 +118,17 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     aggregate, so a plant with many lines never sorts them in one task.
     Repeated lines cannot change a maximum, so no de-duplication is needed.
     """
-    lines = parsed_lines(readings, dedupe=False).where(
-        F.col("dt").isNotNull() & F.col("mwh").isNotNull())
-    best = F.max(F.struct("dt", "mwh", "grid_id")).alias("best")
-    return (lines.groupBy("plant_id").agg(best)
+    lines = parsed_lines(readings, dedupe=False)
+    kept = F.col("dt").isNotNull() & F.col("mwh").isNotNull()
+    # The condition sits inside the aggregate so the date is parsed once per row.
+    best = F.max(F.when(kept, F.struct("dt", "mwh", "grid_id"))).alias("best")
+    return (lines.groupBy("plant_id").agg(best).where(F.col("best").isNotNull())
             .select("best.grid_id", "plant_id", "best.dt", "best.mwh"))
 
 
 def plant_yearly_totals(readings: DataFrame) -> DataFrame:
     """Per plant and calendar year: total of usable values and distinct months."""
-    lines = parsed_lines(readings).where(F.col("dt").isNotNull() & F.col("mwh").isNotNull())
+    lines = parsed_lines(readings, dated=True, usable=True)
     monthly = (lines.groupBy("plant_id", F.year("dt").alias("year"), month_start("dt").alias("m"))
                .agg(F.sum("mwh").alias("mwh"), F.max("grid_id").alias("grid_id")))
     return (monthly.groupBy("plant_id", "year")
@@ -148,9 +157,7 @@ def plant_pivot(readings: DataFrame, plants: DataFrame, n: int = 6) -> DataFrame
     those plants has a usable line.
     """
     slots = first_plants(plants, n).select("plant_id", "slot")
-    lines = (parsed_lines(readings)
-             .where(F.col("dt").isNotNull() & F.col("mwh").isNotNull())
-             .join(slots, "plant_id"))
+    lines = parsed_lines(readings, dated=True, usable=True).join(slots, "plant_id")
     wide = (lines.groupBy("grid_id", "dt").pivot("slot", list(range(1, n + 1)))
             .agg(F.avg("mwh")))
     return wide.select("grid_id", "dt", *[F.col(str(i)).alias(f"p{i}") for i in range(1, n + 1)])
@@ -161,8 +168,7 @@ def reimported_months(readings: DataFrame) -> DataFrame:
 
     ``n_values`` counts distinct usable values among the lines.
     """
-    lines = parsed_lines(readings, extra=["loaded_at"], dedupe=False).where(
-        F.col("dt").isNotNull())
+    lines = parsed_lines(readings, extra=["loaded_at"], dedupe=False, dated=True)
     # Reduce to one row per upload first; the second step counts uploads.
     per_batch = (lines.groupBy("plant_id", month_start("dt").alias("dt"), "batch_id", "mwh")
                  .agg(F.min("loaded_at").alias("first_loaded"),
@@ -179,6 +185,20 @@ def reimported_months(readings: DataFrame) -> DataFrame:
                     "first_loaded", "last_loaded"))
 
 
+def reporting_plants(readings: DataFrame) -> DataFrame:
+    """Per grid and month, the number of distinct plants with a usable reading.
+
+    Counted exactly in two partial aggregations (first per grid, month and
+    plant, then per grid and month).  For groups this fine, the distinct
+    plant tuples are no larger than per-partition cardinality sketches would
+    be, so the exact count is also the cheaper one, and it is within any
+    error bound.
+    """
+    lines = parsed_lines(readings, dedupe=False, dated=True, usable=True)
+    per_plant = lines.select("grid_id", month_start("dt").alias("dt"), "plant_id").distinct()
+    return per_plant.groupBy("grid_id", "dt").agg(F.count(F.lit(1)).alias("n_plants"))
+
+
 def upload_preview(readings: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every upload as received, with its line count."""
     head = distinct_lines(
@@ -225,8 +245,7 @@ def merge_readings(readings: DataFrame, current: DataFrame | None = None) -> Dat
     into it.  The result is the same whatever the order or number of runs,
     because the winner is a maximum.
     """
-    lines = (parsed_lines(readings, extra=["loaded_at"], dedupe=False)
-             .where(F.col("dt").isNotNull())
+    lines = (parsed_lines(readings, extra=["loaded_at"], dedupe=False, dated=True)
              .select("grid_id", "plant_id", month_start("dt").alias("dt"), "mwh",
                      "batch_id", "row_num", "loaded_at"))
     if current is not None:
@@ -247,7 +266,7 @@ def incremental_rollup(readings: DataFrame, cutoff) -> DataFrame:
     lines loaded before the cutoff, ``new_lines`` the lines loaded since.
     Untouched months are left out, so only they need rewriting.
     """
-    lines = parsed_lines(readings, extra=["loaded_at"]).where(F.col("dt").isNotNull())
+    lines = parsed_lines(readings, extra=["loaded_at"], dated=True)
     is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp")
     return (lines.groupBy("grid_id", month_start("dt").alias("dt"))
             .agg(F.sum("mwh").alias("total_mwh"),

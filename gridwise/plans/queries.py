@@ -109,11 +109,7 @@ def plant_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reporting_plants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from gridwise.functions.dates import month_start
-    lines = readings.parsed_lines(_t(spark, data_dir, "plant_readings"), dedupe=False).where(
-        F.col("dt").isNotNull() & F.col("mwh").isNotNull())
-    return (lines.groupBy("grid_id", month_start("dt").alias("dt"))
-            .agg(F.approx_count_distinct("plant_id", 0.01).alias("n_plants")))
+    return readings.reporting_plants(_t(spark, data_dir, "plant_readings"))
 
 
 def reimported_months(spark: SparkSession, data_dir: str) -> DataFrame:
