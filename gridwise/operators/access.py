@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.functions.values import strip_whitespace
+from gridwise.operators.skew import salted_join
 
 
 def match_digests(requests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -22,5 +23,6 @@ def match_digests(requests: DataFrame, registry: DataFrame) -> DataFrame:
                      F.sha2(F.col("passphrase"), 256).alias("password_hash"))
              .where((F.col("username") != "") & F.col("password_hash").isNotNull()))
     users = registry.select("username", "password_hash", "role")
-    return keyed.join(users, ["username", "password_hash"]).select(
+    # Salted, so a user name appearing in a large share of requests spreads out.
+    return salted_join(keyed, users, ["username", "password_hash"], ["request_id"]).select(
         "request_id", "username", "role")

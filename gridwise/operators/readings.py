@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwise.functions.dates import month_start, parse_date_text
-from gridwise.functions.values import nan_to_null, strip_whitespace, usable_value
+from gridwise.functions.values import nan_to_null, strip_whitespace
+from gridwise.operators.skew import salted_join
 
 LINE_KEY = ["batch_id", "row_num"]
 
@@ -91,8 +92,9 @@ def stack_plants(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """
     names = plants.select("plant_id", strip_whitespace("plant_name").alias("plant"))
     lines = parsed_lines(readings, dated=True, usable=True)
-    # Plants are unique by plant_id, so this join cannot multiply lines.
-    return (lines.join(names, "plant_id", "left")
+    # Plants are unique by plant_id, so this join cannot multiply lines; it is
+    # salted so that one plant with a large share of all lines spreads out.
+    return (salted_join(lines, names, ["plant_id"], LINE_KEY, how="left")
             .select("grid_id", "plant_id", "plant", "batch_id", "row_num", "dt", "mwh"))
 
 
@@ -157,7 +159,8 @@ def plant_pivot(readings: DataFrame, plants: DataFrame, n: int = 6) -> DataFrame
     those plants has a usable line.
     """
     slots = first_plants(plants, n).select("plant_id", "slot")
-    lines = parsed_lines(readings, dated=True, usable=True).join(slots, "plant_id")
+    lines = salted_join(parsed_lines(readings, dated=True, usable=True), slots, ["plant_id"],
+                        LINE_KEY)
     wide = (lines.groupBy("grid_id", "dt").pivot("slot", list(range(1, n + 1)))
             .agg(F.avg("mwh")))
     return wide.select("grid_id", "dt", *[F.col(str(i)).alias(f"p{i}") for i in range(1, n + 1)])
