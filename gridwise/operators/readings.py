@@ -274,5 +274,6 @@ def incremental_rollup(readings: DataFrame, cutoff) -> DataFrame:
     return (lines.groupBy("grid_id", month_start("dt").alias("dt"))
             .agg(F.sum("mwh").alias("total_mwh"),
                  F.sum(F.when(~is_new, F.col("mwh"))).alias("previous_mwh"),
-                 F.count_if(is_new).alias("new_lines"))
+                 F.count_if(is_new).alias("new_lines"),
+                 F.count(F.lit(1)).alias("n_lines"))
             .where(F.col("new_lines") > 0))

@@ -58,14 +58,34 @@ def imported_readings(store: TableStore) -> DataFrame:
 
 
 def rebuild_baseline(store: TableStore) -> DataFrame:
-    """Monthly grid totals from the imported readings, overwriting the baseline."""
+    """Monthly grid totals from the imported readings, as a new baseline snapshot."""
     lines = store.read(READINGS)
     rolled = (lines.groupBy("grid_id", F.trunc("dt", "month").alias("dt"))
               .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
-    store.overwrite(rolled, BASELINE)
+    store.replace(rolled, BASELINE)
     return store.read(BASELINE)
 
 
+def incremental_baseline_refresh(readings: DataFrame, store: TableStore, cutoff) -> DataFrame:
+    """Rewrite only the baseline months touched by lines loaded since ``cutoff``.
+
+    The baseline table ``(grid_id, dt, total_mwh, n_lines)`` gets a new
+    snapshot in which untouched months are carried over unchanged and
+    touched months are recomputed from all of their lines.  Returns the
+    touched months with their previous and new totals.
+    """
+    touched = rd.incremental_rollup(readings, cutoff)
+    store.overwrite(touched, "baseline_changes")
+    changes = store.read("baseline_changes")
+    fresh = changes.select("grid_id", "dt", "total_mwh", "n_lines")
+    if store.exists(BASELINE):
+        kept = store.read(BASELINE).join(changes.select("grid_id", "dt"), ["grid_id", "dt"],
+                                         "left_anti")
+        fresh = kept.select("grid_id", "dt", "total_mwh", "n_lines").unionByName(fresh)
+    store.replace(fresh, BASELINE)
+    return changes.select("grid_id", "dt", "total_mwh", "previous_mwh", "new_lines")
+
+
 @dataclass
 class RefreshResult:
     features: DataFrame

@@ -79,8 +79,8 @@ def stack_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     store = default_store(spark)
-    store.overwrite(readings.rollup_baseline(_t(spark, data_dir, "plant_readings")),
-                    jobs.BASELINE)
+    store.replace(readings.rollup_baseline(_t(spark, data_dir, "plant_readings")),
+                  jobs.BASELINE)
     return store.read(jobs.BASELINE)
 
 
@@ -144,9 +144,17 @@ def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "loaded_at")
 
 
+# Lines loaded at or after this instant count as new in the incremental refresh.
+REFRESH_CUTOFF = "2020-01-01 00:00:00"
+
+
 def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.incremental_rollup(_t(spark, data_dir, "plant_readings"),
-                                       "2020-01-01 00:00:00")
+    """Baseline as of the cutoff, then an update of only the months touched since."""
+    store = default_store(spark)
+    lines = _t(spark, data_dir, "plant_readings")
+    before = lines.where(F.col("loaded_at") < F.lit(REFRESH_CUTOFF).cast("timestamp"))
+    store.replace(readings.rollup_baseline(before), jobs.BASELINE)
+    return jobs.incremental_baseline_refresh(lines, store, REFRESH_CUTOFF)
 
 
 # -- disruptions -------------------------------------------------------------

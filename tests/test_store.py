@@ -51,3 +51,26 @@ def test_csv_export_round_trip(spark, data_root, scratch):
     assert sorted(map(tuple, h.collect())) == sorted(map(tuple, history.collect()))
     f = store.read_csv("forecast_csv", "grid_id bigint, dt date, predicted_mwh double")
     assert sorted(map(tuple, f.collect()), key=str) == sorted(map(tuple, fc.collect()), key=str)
+
+
+def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from gridwise.operators import readings as rd
+
+    store = TableStore(spark, f"{scratch}/s")
+    old, new = dt.datetime(2019, 6, 1), dt.datetime(2020, 2, 1)
+    rows = [(1, 1, 1, 1, "Fri Jan 01 2016", 10.0, old, "a.csv"),
+            (1, 1, 1, 2, "Mon Feb 01 2016", 20.0, old, "a.csv"),
+            (1, 1, 2, 1, "2016-02-01", 5.0, new, "b.csv")]
+    lines = spark.createDataFrame(rows, TABLE_SCHEMAS["plant_readings"])
+    cutoff = "2020-01-01 00:00:00"
+    store.replace(rd.rollup_baseline(lines.where(F.col("loaded_at") < F.lit(cutoff)
+                                                 .cast("timestamp"))), jobs.BASELINE)
+    changed = jobs.incremental_baseline_refresh(lines, store, cutoff).collect()
+    assert [(r.dt, r.total_mwh, r.previous_mwh, r.new_lines) for r in changed] == [
+        (dt.date(2016, 2, 1), 25.0, 20.0, 1)]
+    table = sorted((r.dt, r.total_mwh, r.n_lines) for r in store.read(jobs.BASELINE).collect())
+    assert table == [(dt.date(2016, 1, 1), 10.0, 1), (dt.date(2016, 2, 1), 25.0, 2)]
+    full = sorted((r.dt, r.total_mwh, r.n_lines) for r in rd.rollup_baseline(lines).collect())
+    assert table == full
