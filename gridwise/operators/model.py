@@ -17,6 +17,7 @@ fitting: refitting the same input gives the same model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -129,19 +130,27 @@ def forecast_backtest(history: DataFrame, years=range(2021, 2026),
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Refit before each cutoff year and score that year, per grid.
 
-    One fit per cutoff year (a fixed, short list); each fit is itself a
-    distributed job.  A grid without training rows before the cutoff is
-    scored by the shared model at the overall training level.
+    One fit per cutoff year (a fixed, short list).  The fits are independent
+    distributed jobs, so they are submitted together from a few threads and
+    share the cluster instead of waiting on each other's small stages.  A
+    grid without training rows before the cutoff is scored by the shared
+    model at the overall training level.
     """
     rows = training_rows(history)
-    results = None
-    for y in years:
+    years = list(years)
+
+    def one(y: int) -> DataFrame:
         cutoff = F.make_date(F.lit(y), F.lit(1), F.lit(1))
-        model = fit_forecaster(history.where(F.col("dt") < cutoff), seed=seed)
-        scored = model.predict(rows.where(F.year("dt") == y))
-        part = (scored.groupBy("grid_id")
+        fitted = fit_forecaster(history.where(F.col("dt") < cutoff), seed=seed)
+        scored = fitted.predict(rows.where(F.year("dt") == y))
+        return (scored.groupBy("grid_id")
                 .agg(F.count(F.lit(1)).alias("n_scored"),
                      F.avg(F.abs(F.col("total_mwh") - F.col("predicted_mwh"))).alias("mae"))
                 .select("grid_id", F.lit(y).alias("cutoff_year"), "n_scored", "mae"))
-        results = part if results is None else results.unionByName(part)
-    return results
+
+    with ThreadPoolExecutor(max_workers=max(1, len(years))) as pool:
+        parts = list(pool.map(one, years))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
