@@ -43,12 +43,9 @@ def import_readings(uploads: DataFrame, store: TableStore) -> DataFrame:
     store.append_new(bad, QUARANTINE, ["batch_id", "row_num"])
     good = with_load_month(rd.import_lines(uploads))
     store.append_new(good, READINGS, READINGS_KEY, partition_by=["load_month"])
-    accepted = store.read(READINGS).groupBy("batch_id").agg(F.count(F.lit(1)).alias("accepted"))
-    rejected = store.read(QUARANTINE).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
-    batches = uploads.select("batch_id").distinct()
-    return (batches.join(accepted, "batch_id", "left").join(rejected, "batch_id", "left")
-            .select("batch_id", F.coalesce("accepted", F.lit(0)).alias("accepted"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected")))
+    dated = F.col("dt").isNotNull()
+    return (rd.parsed_lines(uploads).groupBy("batch_id")
+            .agg(F.count_if(dated).alias("accepted"), F.count_if(~dated).alias("rejected")))
 
 
 def imported_readings(store: TableStore) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_CONF = "gridwise.store.dir"
+# Most partitions an append may touch and still prune the duplicate check.
+MAX_PRUNED_PARTITIONS = 10_000
 _SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -119,12 +121,27 @@ class TableStore:
         fresh = df
         if self._exists(self.path(name)):
             existing = self.spark.read.parquet(self.path(name)).select(*key)
+            if partition_by and len(partition_by) == 1:
+                existing = self._touched_partitions(existing, df, partition_by[0])
             fresh = df.join(existing, on=key, how="left_anti")
         writer = (fresh.repartition(*partition_by) if partition_by else fresh).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def _touched_partitions(self, existing: DataFrame, new: DataFrame, column: str) -> DataFrame:
+        """``existing`` limited to the partitions ``new`` writes to.
+
+        Partition values are coarse (a load month), so the distinct values of
+        one append are few; they are fetched with a capped count and become
+        a partition filter, and only those partitions are read.  Beyond the
+        cap the whole table is compared instead.
+        """
+        values = new.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
+        if len(values) > MAX_PRUNED_PARTITIONS:
+            return existing
+        return existing.where(F.col(column).isin([v[0] for v in values]))
+
     def replace(self, df: DataFrame, name: str) -> str:
         """Publish ``df`` as the newest snapshot of ``name``.
 
