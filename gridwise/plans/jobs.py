@@ -83,6 +83,29 @@ def incremental_baseline_refresh(readings: DataFrame, store: TableStore, cutoff)
     return changes.select("grid_id", "dt", "total_mwh", "previous_mwh", "new_lines")
 
 
+CURRENT = "current_readings"
+
+
+def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
+    """Upsert uploads into the current readings table, one value per plant and month.
+
+    The table is partitioned by reading year.  Only the years the uploads
+    touch are read, merged with the new lines (latest load wins) and
+    rewritten; other years are left as they are.  Merging the same uploads
+    again, or in another order, gives the same table.
+    """
+    new = rd.merge_readings(uploads).withColumn("year", F.year("dt"))
+    if store.exists(CURRENT):
+        current = store.read(CURRENT)
+        years = [r[0] for r in new.select("year").distinct().collect()]
+        touched = current.where(F.col("year").isin(years)).drop("year")
+        merged = rd.merge_readings(uploads, touched).withColumn("year", F.year("dt"))
+    else:
+        merged = new
+    store.overwrite_partitions(merged, CURRENT, ["year"])
+    return store.read(CURRENT)
+
+
 @dataclass
 class RefreshResult:
     features: DataFrame

@@ -138,10 +138,8 @@ def import_plant_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = default_store(spark)
-    store.replace(readings.merge_readings(_t(spark, data_dir, "plant_readings")), "current")
-    return store.read("current").select("grid_id", "plant_id", "dt", "mwh", "batch_id",
-                                        "loaded_at")
+    merged = jobs.merge_uploads(_t(spark, data_dir, "plant_readings"), default_store(spark))
+    return merged.select("grid_id", "plant_id", "dt", "mwh", "batch_id", "loaded_at")
 
 
 # Lines loaded at or after this instant count as new in the incremental refresh.

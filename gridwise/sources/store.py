@@ -88,7 +88,8 @@ class TableStore:
         return sorted(done)
 
     def exists(self, name: str) -> bool:
-        return bool(self._snapshots(name)) or self._exists(f"{self.path(name)}/_SUCCESS")
+        """Whether table ``name`` has been written (plain, partitioned or snapshots)."""
+        return self._exists(self.path(name))
 
     # -- reading -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -142,6 +143,20 @@ class TableStore:
             return existing
         return existing.where(F.col(column).isin([v[0] for v in values]))
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Replace only the partitions of ``name`` that ``df`` has rows for.
+
+        ``df`` may be computed from those same partitions: it is first
+        checkpointed to the shared checkpoint folder, which cuts its lineage
+        to the table, then written with dynamic partition overwrite, which
+        swaps in the touched partitions at commit and leaves the rest alone.
+        """
+        ensure_checkpoint_dir(self.spark)
+        settled = df.checkpoint(eager=True)
+        (settled.repartition(*partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+         .parquet(self.path(name)))
+
     def replace(self, df: DataFrame, name: str) -> str:
         """Publish ``df`` as the newest snapshot of ``name``.
 

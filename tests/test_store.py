@@ -74,3 +74,34 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     assert table == [(dt.date(2016, 1, 1), 10.0, 1), (dt.date(2016, 2, 1), 25.0, 2)]
     full = sorted((r.dt, r.total_mwh, r.n_lines) for r in rd.rollup_baseline(lines).collect())
     assert table == full
+
+
+def test_merge_uploads_in_parts_and_any_order(spark, scratch):
+    def line(plant, text, value, batch, row, loaded):
+        return (plant, 1, batch, row, text, value, loaded, "f.csv")
+
+    t0, t1, t2 = (dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1))
+    parts = [
+        [line(1, "Fri Jan 01 2016", 1.0, 1, 1, t0), line(2, "Fri Jan 01 2016", 2.0, 1, 2, t0),
+         line(1, "Tue Mar 01 2005", 9.0, 1, 3, t0)],
+        [line(1, "2016-01-20", None, 2, 1, t1)],                     # later load wins, even NULL
+        [line(2, "Fri Jan 01 2016", 3.0, 3, 1, t2), line(2, "junk", 4.0, 3, 2, t2)],
+    ]
+    frames = [spark.createDataFrame(p, TABLE_SCHEMAS["plant_readings"]) for p in parts]
+    everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+    def table(store):
+        return sorted((r.plant_id, r.dt, r.mwh, r.batch_id) for r in store.read(jobs.CURRENT)
+                      .collect())
+
+    one_go = TableStore(spark, f"{scratch}/one")
+    jobs.merge_uploads(everything, one_go)
+    forward, backward = TableStore(spark, f"{scratch}/fw"), TableStore(spark, f"{scratch}/bw")
+    for f in frames:
+        jobs.merge_uploads(f, forward)
+    for f in reversed(frames):
+        jobs.merge_uploads(f, backward)
+    jobs.merge_uploads(frames[1], backward)  # a rerun changes nothing
+    want = [(1, dt.date(2005, 3, 1), 9.0, 1), (1, dt.date(2016, 1, 1), None, 2),
+            (2, dt.date(2016, 1, 1), 3.0, 3)]
+    assert table(one_go) == table(forward) == table(backward) == want
