@@ -84,6 +84,8 @@ def incremental_baseline_refresh(readings: DataFrame, store: TableStore, cutoff)
 
 
 CURRENT = "current_readings"
+# Most reading years one merge narrows its rewrite to; beyond it every year is rewritten.
+MAX_TOUCHED_YEARS = 1_000
 
 
 def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
@@ -97,9 +99,12 @@ def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
     new = rd.merge_readings(uploads).withColumn("year", F.year("dt"))
     if store.exists(CURRENT):
         current = store.read(CURRENT)
-        years = [r[0] for r in new.select("year").distinct().collect()]
-        touched = current.where(F.col("year").isin(years)).drop("year")
-        merged = rd.merge_readings(uploads, touched).withColumn("year", F.year("dt"))
+        # Years are few (bounded by the calendar); the count is capped all the same.
+        years = [r[0] for r in new.select("year").distinct().limit(MAX_TOUCHED_YEARS + 1)
+                 .collect()]
+        if len(years) <= MAX_TOUCHED_YEARS:
+            current = current.where(F.col("year").isin(years))
+        merged = rd.merge_readings(uploads, current.drop("year")).withColumn("year", F.year("dt"))
     else:
         merged = new
     store.overwrite_partitions(merged, CURRENT, ["year"])
