@@ -277,3 +277,30 @@ def incremental_rollup(readings: DataFrame, cutoff) -> DataFrame:
                  F.count_if(is_new).alias("new_lines"),
                  F.count(F.lit(1)).alias("n_lines"))
             .where(F.col("new_lines") > 0))
+
+
+def plant_capacity_factor(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant and calendar year: generation against what its capacity allows.
+
+    Each plant month takes its current value (the latest load wins, as in
+    ``merge_readings``) so re-imported months are not counted twice.  A
+    month's ceiling is ``capacity_mw * 24 * days in month``; a value above
+    it is physically impossible (for example a unit error), and is counted
+    in ``n_over_capacity``.  ``capacity_factor`` is the year's usable total
+    over the ceilings of the months that have a usable value.
+    """
+    current = merge_readings(readings).where(F.col("mwh").isNotNull())
+    caps = plants.select("plant_id", "capacity_mw")
+    hours = F.dayofmonth(F.last_day("dt")) * 24
+    rows = (salted_join(current, caps, ["plant_id"], ["plant_id", "dt"])
+            .select("grid_id", "plant_id", F.year("dt").alias("year"), "mwh", "capacity_mw",
+                    hours.alias("hours"), (F.col("capacity_mw") * hours).alias("ceiling")))
+    return (rows.groupBy("plant_id", "year")
+            .agg(F.max("grid_id").alias("grid_id"), F.max("capacity_mw").alias("capacity_mw"),
+                 F.count(F.lit(1)).alias("n_months"), F.sum("mwh").alias("total_mwh"),
+                 F.sum("hours").alias("hours"), F.sum("ceiling").alias("ceiling_mwh"),
+                 F.count_if(F.col("mwh") > F.col("ceiling")).alias("n_over_capacity"))
+            .select("grid_id", "plant_id", "year", "capacity_mw", "n_months", "total_mwh",
+                    F.col("hours").cast("bigint").alias("hours"),
+                    (F.col("total_mwh") / F.col("ceiling_mwh")).alias("capacity_factor"),
+                    "n_over_capacity"))

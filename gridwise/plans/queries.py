@@ -324,3 +324,13 @@ def outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage.grid_capacity(_t(spark, data_dir, "plants"))
+
+
+def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.plant_capacity_factor(_t(spark, data_dir, "plant_readings"),
+                                          _t(spark, data_dir, "plants"))
+
+
+def grid_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outage.grid_outage_exposure(_t(spark, data_dir, "plants"),
+                                       _t(spark, data_dir, "scenarios"))

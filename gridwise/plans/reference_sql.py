@@ -396,6 +396,24 @@ GRID_CAPACITY_SQL = """SELECT grid_id, count(*) AS n_plants, sum(capacity_mw) AS
        END AS worst_single_pct
 FROM plants GROUP BY grid_id"""
 
+PLANT_CAPACITY_FACTOR_SQL = f"""WITH cur AS ({MERGE_READINGS_SQL}),
+m AS (SELECT c.grid_id, c.plant_id, CAST(year(c.dt) AS INT) AS year, c.mwh, p.capacity_mw,
+             24 * day(last_day(c.dt)) AS hours
+      FROM cur c JOIN plants p USING (plant_id) WHERE c.mwh IS NOT NULL)
+SELECT max(grid_id) AS grid_id, plant_id, year, max(capacity_mw) AS capacity_mw,
+       count(*) AS n_months, sum(mwh) AS total_mwh, CAST(sum(hours) AS BIGINT) AS hours,
+       sum(mwh) / sum(capacity_mw * hours) AS capacity_factor,
+       count(*) FILTER (WHERE mwh > capacity_mw * hours) AS n_over_capacity
+FROM m GROUP BY plant_id, year"""
+
+GRID_OUTAGE_EXPOSURE_SQL = f"""WITH s AS ({N_MINUS_1_SWEEP_SQL})
+SELECT grid_id, scenario, count(*) AS n_plants,
+       count(*) FILTER (WHERE band = 'overloaded') AS n_overloading,
+       count(*) FILTER (WHERE band = 'warning') AS n_warning,
+       count(*) FILTER (WHERE band = 'overloaded') / count(*) AS share_overloading,
+       max(load_pct) AS worst_load_pct
+FROM s GROUP BY grid_id, scenario"""
+
 # Query name -> reference SQL, for the queries whose result is exact.
 REFERENCE_SQL: dict[str, str] = {
     "baseline_series": BASELINE_SERIES_SQL,
@@ -447,4 +465,6 @@ REFERENCE_SQL: dict[str, str] = {
     "outage_report": OUTAGE_REPORT_SQL,
     "n_minus_1_sweep": N_MINUS_1_SWEEP_SQL,
     "grid_capacity": GRID_CAPACITY_SQL,
+    "plant_capacity_factor": PLANT_CAPACITY_FACTOR_SQL,
+    "grid_outage_exposure": GRID_OUTAGE_EXPOSURE_SQL,
 }
