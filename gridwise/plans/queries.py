@@ -142,8 +142,8 @@ def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("grid_id", "plant_id", "dt", "mwh", "batch_id", "loaded_at")
 
 
-# Lines loaded at or after this instant count as new in the incremental refresh.
-REFRESH_CUTOFF = "2020-01-01 00:00:00"
+# Lines loaded at or after this instant (UTC) count as new in the incremental refresh.
+REFRESH_CUTOFF = "2020-01-01 00:00:00Z"
 
 
 def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Writes are rerunnable:
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -49,7 +50,7 @@ def default_store(spark: SparkSession) -> "TableStore":
     """
     base = spark.conf.get(STORE_CONF, None) or checkpoint_root(spark)
     if not base:
-        raise ValueError("set spark.checkpoint.dir or gridwise.store.dir to a shared folder")
+        base = _local_fallback(spark)
     run = f"gridwise-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
     return TableStore(spark, f"{base.rstrip('/')}/{run}")
 
@@ -174,6 +175,19 @@ class TableStore:
         return self.path(name)
 
 
+def _local_fallback(spark: SparkSession) -> str:
+    """A scratch checkpoint folder, only for a session running in local mode.
+
+    On a cluster the folder must be shared, so it has to be configured.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir or gridwise.store.dir to a shared folder")
+    folder = tempfile.mkdtemp(prefix="gridwise-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` at the configured checkpoint folder.
 
@@ -182,12 +196,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        root = checkpoint_root(spark)
-        if not root:
-            raise ValueError("spark.checkpoint.dir is not set")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(spark) or _local_fallback(spark))
 
 
 def with_load_month(df: DataFrame, ts_col: str = "loaded_at") -> DataFrame:
-    """Add the month of loading, the partition column of the readings table."""
-    return df.withColumn("load_month", F.date_format(F.col(ts_col), "yyyy-MM"))
+    """Add the UTC month of loading, the partition column of the readings table.
+
+    Computed from the instant (seconds since the epoch), so the value does
+    not depend on the session time zone and reruns always agree.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / 86400).cast("int"))
+    return df.withColumn("load_month", F.date_format(utc_day, "yyyy-MM"))
