@@ -117,8 +117,9 @@ class TableStore:
         is written, so the anti-join sees only earlier appends.  When the
         table is partitioned and the key includes the partition columns, the
         anti-join reads only the partitions the new rows touch.  Rows are
-        clustered by partition before writing, so each partition gets one
-        file per append rather than one per task.
+        range-partitioned by partition and key before writing, so each
+        partition gets few files per append, and one holding a large share
+        of the rows is still split over several tasks.
         """
         fresh = df
         if self._exists(self.path(name)):
@@ -126,7 +127,11 @@ class TableStore:
             if partition_by and len(partition_by) == 1:
                 existing = self._touched_partitions(existing, df, partition_by[0])
             fresh = df.join(existing, on=key, how="left_anti")
-        writer = (fresh.repartition(*partition_by) if partition_by else fresh).write.mode("append")
+        if partition_by:
+            # Range partitioning keeps each partition's rows in few tasks (few files)
+            # while splitting a partition that holds a large share of the rows.
+            fresh = fresh.repartitionByRange(*partition_by, *[k for k in key if k not in partition_by])
+        writer = fresh.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
