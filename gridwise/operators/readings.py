@@ -304,3 +304,22 @@ def plant_capacity_factor(readings: DataFrame, plants: DataFrame) -> DataFrame:
                     F.col("hours").cast("bigint").alias("hours"),
                     (F.col("total_mwh") / F.col("ceiling_mwh")).alias("capacity_factor"),
                     "n_over_capacity"))
+
+
+def implausible_readings(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Upload lines whose value exceeds what the plant could generate that month.
+
+    The ceiling is ``capacity_mw * 24 * days in the month``; a larger value
+    is physically impossible (typically a unit error such as kWh entered as
+    MWh) and should be corrected before import.  One row per distinct line
+    with a parsed date and a usable value above its ceiling; ``ratio`` is the
+    value over the ceiling.
+    """
+    lines = parsed_lines(readings, extra=["source_file"], dated=True, usable=True)
+    caps = plants.select("plant_id", "capacity_mw")
+    ceiling = F.col("capacity_mw") * F.dayofmonth(F.last_day("dt")) * 24
+    return (salted_join(lines, caps, ["plant_id"], LINE_KEY)
+            .select("grid_id", "plant_id", "batch_id", "row_num", "source_file", "dt", "mwh",
+                    ceiling.alias("ceiling_mwh"))
+            .where(F.col("mwh") > F.col("ceiling_mwh"))
+            .withColumn("ratio", F.col("mwh") / F.col("ceiling_mwh")))

@@ -97,7 +97,8 @@ def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
     again, or in another order, gives the same table.
     """
     new = rd.merge_readings(uploads).withColumn("year", F.year("dt"))
-    if store.exists(CURRENT):
+    existed = store.exists(CURRENT)
+    if existed:
         current = store.read(CURRENT)
         # Years are few (bounded by the calendar); the count is capped all the same.
         years = [r[0] for r in new.select("year").distinct().limit(MAX_TOUCHED_YEARS + 1)
@@ -107,7 +108,7 @@ def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
         merged = rd.merge_readings(uploads, current.drop("year")).withColumn("year", F.year("dt"))
     else:
         merged = new
-    store.overwrite_partitions(merged, CURRENT, ["year"])
+    store.overwrite_partitions(merged, CURRENT, ["year"], reads_table=existed)
     return store.read(CURRENT)
 
 

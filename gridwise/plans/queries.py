@@ -334,3 +334,8 @@ def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage.grid_outage_exposure(_t(spark, data_dir, "plants"),
                                        _t(spark, data_dir, "scenarios"))
+
+
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.implausible_readings(_t(spark, data_dir, "plant_readings"),
+                                         _t(spark, data_dir, "plants"))

@@ -45,7 +45,7 @@ _HISTORY = f"""history AS (
 # Distinct upload lines with parsed date and value.
 _LINES = f"""lines AS (
   SELECT grid_id, plant_id, batch_id, row_num, date_text, net_generation_mwh, loaded_at,
-         {_parse('date_text')} AS dt, {_nan('net_generation_mwh')} AS mwh
+         source_file, {_parse('date_text')} AS dt, {_nan('net_generation_mwh')} AS mwh
   FROM (SELECT DISTINCT * FROM plant_readings) d)"""
 
 _YEARLY = """ys AS (SELECT grid_id, CAST(year(dt) AS INT) AS year, sum(total_mwh) AS t
@@ -414,6 +414,13 @@ SELECT grid_id, scenario, count(*) AS n_plants,
        max(load_pct) AS worst_load_pct
 FROM s GROUP BY grid_id, scenario"""
 
+IMPLAUSIBLE_READINGS_SQL = f"""WITH {_LINES},
+c AS (SELECT l.grid_id, l.plant_id, l.batch_id, l.row_num, l.source_file, l.dt, l.mwh,
+             p.capacity_mw * day(last_day(l.dt)) * 24 AS ceiling_mwh
+      FROM lines l JOIN plants p USING (plant_id)
+      WHERE l.dt IS NOT NULL AND l.mwh IS NOT NULL)
+SELECT *, mwh / ceiling_mwh AS ratio FROM c WHERE mwh > ceiling_mwh"""
+
 # Query name -> reference SQL, for the queries whose result is exact.
 REFERENCE_SQL: dict[str, str] = {
     "baseline_series": BASELINE_SERIES_SQL,
@@ -467,4 +474,5 @@ REFERENCE_SQL: dict[str, str] = {
     "grid_capacity": GRID_CAPACITY_SQL,
     "plant_capacity_factor": PLANT_CAPACITY_FACTOR_SQL,
     "grid_outage_exposure": GRID_OUTAGE_EXPOSURE_SQL,
+    "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
 }

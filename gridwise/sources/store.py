@@ -149,16 +149,20 @@ class TableStore:
             return existing
         return existing.where(F.col(column).isin([v[0] for v in values]))
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str],
+                             reads_table: bool = True) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for.
 
-        ``df`` may be computed from those same partitions: it is first
-        checkpointed to the shared checkpoint folder, which cuts its lineage
-        to the table, then written with dynamic partition overwrite, which
-        swaps in the touched partitions at commit and leaves the rest alone.
+        When ``df`` is computed from the table itself (``reads_table``), it is
+        first checkpointed to the shared checkpoint folder, which cuts its
+        lineage to the table.  It is then written with dynamic partition
+        overwrite, which swaps in the touched partitions at commit and leaves
+        the rest alone.
         """
-        ensure_checkpoint_dir(self.spark)
-        settled = df.checkpoint(eager=True)
+        settled = df
+        if reads_table:
+            ensure_checkpoint_dir(self.spark)
+            settled = df.checkpoint(eager=True)
         (settled.repartition(*partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
          .parquet(self.path(name)))

@@ -4,7 +4,7 @@ from gridwise.__main__ import available, main
 
 
 def test_every_query_is_runnable_from_the_command_line():
-    assert len(available()) >= 58
+    assert len(available()) >= 61
 
 
 def test_runner_writes_parquet(spark, data_root, scratch):
