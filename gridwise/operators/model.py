@@ -3,12 +3,14 @@
 One forest serves every grid.  Its inputs are the calendar (year, month,
 day = 1) and the grid, encoded as the grid's mean training total ("grid
 level"): a single numeric input that scales to any number of grids, where
-indexing grid ids as categories would need one split bin per grid.  The lag
+indexing grid ids as categories would need one split bin per grid.  It
+learns each total relative to its grid's level, so small and large grids
+share one seasonal shape instead of being lumped together by size.  The lag
 features are not inputs; trees do not extrapolate, so with calendar inputs
 the second forecast year may repeat the first.
 
-A forest's predictions are averages of training totals, so every
-prediction lies within the smallest and largest training totals.
+Predictions are held within the grid's smallest and largest training
+totals, so every prediction lies within the training range.
 
 Spark's forest depends on how its input is partitioned, even under a fixed
 seed, so training data is hash-partitioned and sorted on a fixed key before
@@ -35,40 +37,52 @@ TRAIN_PARTITIONS = 16
 
 @dataclass
 class Forecaster:
-    """A fitted forest plus the grid levels it was trained with."""
+    """A fitted forest plus the per-grid statistics it was trained with."""
 
     model: PipelineModel
-    grid_levels: DataFrame  # grid_id, grid_level
-    fallback_level: float   # level for a grid without training rows
+    grid_stats: DataFrame   # grid_id, grid_level, grid_min, grid_max
+    fallback: dict          # the same statistics over all training rows
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted_mwh`` for rows carrying ``grid_id, year, month, day``."""
+        """Add ``predicted_mwh`` for rows carrying ``grid_id, year, month, day``.
+
+        The forest predicts the total relative to the grid's level; the
+        level restores its scale, and the result is held within the grid's
+        training range (the overall range for a grid it has not seen).
+        """
         cols = df.columns
-        scored = (df.join(self.grid_levels, "grid_id", "left")
-                  .withColumn("grid_level", F.coalesce("grid_level", F.lit(self.fallback_level)))
-                  .withColumn("year", F.col("year").cast("double"))
-                  .withColumn("month", F.col("month").cast("double"))
-                  .withColumn("day", F.col("day").cast("double")))
+        fb = self.fallback
+        scored = (df.join(self.grid_stats, "grid_id", "left")
+                  .select(*[c for c in cols if c not in ("year", "month", "day")],
+                          *[F.col(c).cast("double").alias(c) for c in ("year", "month", "day")],
+                          *[F.coalesce(c, F.lit(fb[c])).alias(c)
+                            for c in ("grid_level", "grid_min", "grid_max")]))
         out = self.model.transform(scored)
+        value = F.least(F.greatest(F.col("prediction") * F.col("grid_level"), F.col("grid_min")),
+                        F.col("grid_max"))
         return out.select(*[c for c in cols if c not in ("year", "month", "day")],
                           F.col("year").cast("int").alias("year"),
                           F.col("month").cast("int").alias("month"),
                           F.col("day").cast("int").alias("day"),
-                          F.col("prediction").alias("predicted_mwh"))
+                          value.alias("predicted_mwh"))
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/forest")
-        spark = self.grid_levels.sparkSession
-        self.grid_levels.write.mode("overwrite").parquet(f"{path}/grid_levels")
-        (spark.createDataFrame([(float(self.fallback_level),)], "fallback_level double")
+        spark = self.grid_stats.sparkSession
+        self.grid_stats.write.mode("overwrite").parquet(f"{path}/grid_stats")
+        (spark.createDataFrame([tuple(float(self.fallback[c]) for c in _STATS)],
+                               ", ".join(f"{c} double" for c in _STATS))
          .write.mode("overwrite").parquet(f"{path}/fallback"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forecaster":
         model = PipelineModel.load(f"{path}/forest")
-        levels = spark.read.parquet(f"{path}/grid_levels")
-        fallback = spark.read.parquet(f"{path}/fallback").first()["fallback_level"]
-        return cls(model, levels, fallback)
+        stats = spark.read.parquet(f"{path}/grid_stats")
+        fallback = spark.read.parquet(f"{path}/fallback").first().asDict()
+        return cls(model, stats, fallback)
+
+
+_STATS = ("grid_level", "grid_min", "grid_max")
 
 
 def training_rows(history: DataFrame) -> DataFrame:
@@ -80,23 +94,36 @@ def training_rows(history: DataFrame) -> DataFrame:
 def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
                    max_depth: int = 8, max_bins: int = 64,
                    partitions: int = TRAIN_PARTITIONS) -> Forecaster:
-    """Fit the forest on every grid's usable monthly history."""
+    """Fit the forest on every grid's usable monthly history.
+
+    The label is each total divided by its grid's mean training total, so
+    grids of very different size share one seasonal and yearly shape; the
+    grid's level is also an input, so the shape may differ by size.
+    """
     train = training_rows(history)
-    levels = train.groupBy("grid_id").agg(F.avg("total_mwh").alias("grid_level"))
-    fallback = train.agg(F.avg("total_mwh")).first()[0]
-    if fallback is None:
+    stats = (train.groupBy("grid_id")
+             .agg(F.avg("total_mwh").alias("grid_level"), F.min("total_mwh").alias("grid_min"),
+                  F.max("total_mwh").alias("grid_max")))
+    overall = train.agg(F.avg("total_mwh").alias("grid_level"),
+                        F.min("total_mwh").alias("grid_min"),
+                        F.max("total_mwh").alias("grid_max")).first().asDict()
+    if overall["grid_level"] is None:
         raise ValueError("no training rows")
-    data = (train.join(levels, "grid_id")
+    level = F.when(F.col("grid_level") != 0, F.col("grid_level")).otherwise(F.lit(1.0))
+    stats = stats.withColumn("grid_level", level)
+    if overall["grid_level"] == 0:
+        overall["grid_level"] = 1.0
+    data = (train.join(stats, "grid_id")
             .select("grid_id", "dt", "grid_level",
                     *[F.col(c).cast("double").alias(c) for c in ("year", "month", "day")],
-                    F.col("total_mwh").alias("label"))
+                    (F.col("total_mwh") / F.col("grid_level")).alias("label"))
             .repartition(partitions, "grid_id", "dt")
             .sortWithinPartitions("grid_id", "dt", "label"))
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed,
                                    numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                    featureSubsetStrategy="all", subsamplingRate=0.8)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
-    return Forecaster(pipeline.fit(data), levels, float(fallback))
+    return Forecaster(pipeline.fit(data), stats, overall)
 
 
 def training_fit(history: DataFrame, forecaster: Forecaster) -> DataFrame:
