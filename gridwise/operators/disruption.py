@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.functions.values import strip_whitespace
+from gridwise.operators.skew import salted_join
 
 # Days on each side of a disrupted date shown as its window.
 WINDOW_DAYS = 15
@@ -60,3 +61,47 @@ def incident_impact(disruptions: DataFrame) -> DataFrame:
                       (F.col("avg_disruption") * 100).alias("avg_disruption_pct"),
                       "total_deviation_mwh", F.abs("total_deviation_mwh").alias("abs_loss_mwh"),
                       "event_count")
+
+
+def disruption_recovery(disruptions: DataFrame, history: DataFrame) -> DataFrame:
+    """Per grid and incident type: months until generation returns to its pre-event level.
+
+    For each disrupted event (fraction above 0, known type) in month ``M``,
+    the pre-event level is the grid's stored total in its last history month
+    before ``M``; the event has recovered in the first later history month
+    whose total is at least that level.  ``history`` is ``(grid_id, dt,
+    total_mwh)`` with usable totals.
+
+    Events are first reduced to distinct ``(grid_id, month)``, and each grid's
+    monthly totals are gathered into one array: its length is bounded by the
+    calendar (one entry per month), not by the number of events or readings.
+    Recovery per event month is then found with array functions, so no event
+    is paired with more than its own grid's months.
+    """
+    monthly = (history.groupBy("grid_id", F.trunc("dt", "month").alias("m"))
+               .agg(F.sum("total_mwh").alias("total")))
+    series = (monthly.groupBy("grid_id")
+              .agg(F.array_sort(F.collect_list(F.struct("m", "total"))).alias("series")))
+    kind = F.lower(strip_whitespace("incident_type"))
+    events = (_disrupted(disruptions).where(F.col("incident_type").isNotNull())
+              .select("event_id", "grid_id", F.trunc("dt", "month").alias("m"),
+                      kind.alias("incident_type")))
+    months = events.select("grid_id", "m").distinct()
+    before = F.filter("series", lambda x: x["m"] < F.col("m"))
+    pre = F.element_at(before, -1)["total"]
+    rec = (months.join(series, "grid_id")
+           .select("grid_id", "m", "series", F.when(F.size(before) > 0, pre).alias("pre")))
+    after = F.filter("series", lambda x: (x["m"] > F.col("m")) & (x["total"] >= F.col("pre")))
+    recovered_at = F.when(F.size(after) > 0, F.element_at(after, 1)["m"])
+    per_month = rec.select(
+        "grid_id", "m", "pre",
+        F.months_between(recovered_at, F.col("m")).cast("int").alias("months_to_recover"))
+    # Salted: one grid month may carry a large share of all events.
+    joined = salted_join(events, per_month, ["grid_id", "m"], ["event_id"])
+    measured = F.col("pre").isNotNull()
+    return (joined.groupBy("grid_id", "incident_type")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count_if(measured).alias("n_measured"),
+                 F.count("months_to_recover").alias("n_recovered"),
+                 F.avg("months_to_recover").alias("avg_months_to_recover"),
+                 F.max("months_to_recover").alias("max_months_to_recover")))

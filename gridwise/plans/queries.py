@@ -339,3 +339,8 @@ def grid_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.implausible_readings(_t(spark, data_dir, "plant_readings"),
                                          _t(spark, data_dir, "plants"))
+
+
+def disruption_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruption.disruption_recovery(_t(spark, data_dir, "disruption_results"),
+                                          _history(spark, data_dir))
