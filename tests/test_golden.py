@@ -6,7 +6,6 @@ All rows here are built by the tests; names and numbers are made up.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridwise.operators import disruption, forecast, generation, outage, readings
 from gridwise.sources.tables import TABLE_SCHEMAS

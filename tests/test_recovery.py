@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gridwise.operators import disruption, generation
+from gridwise.operators import disruption
 from gridwise.plans import queries as q
 from gridwise.sources.tables import TABLE_SCHEMAS, load_table
 

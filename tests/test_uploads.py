@@ -1,6 +1,7 @@
 """CSV uploads: columns bound by name, extra columns dropped, bad files rejected."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ def _write(folder, name, text):
 
 def test_upload_files_bind_by_name_and_import_once(spark, scratch):
     up = f"{scratch}/uploads"
-    import os
     os.makedirs(up)
     # Made-up uploads: one in the usual layout, one reordered with an extra column,
     # one lacking the generation column.
