@@ -12,7 +12,9 @@ share one shape:
   named after the batch id, so a replayed micro-batch overwrites its own
   output instead of appending twice;
 * progress lives in the checkpoint folder, so a restart after a stop neither
-  loses nor repeats lines.
+  loses nor repeats lines;
+* ``compact`` folds the per-batch folders of a rollup into a snapshot, so
+  readers of a long-running stream only read the snapshot and newer batches.
 
 No watermark ever filters by the reading's month (``dt``): a late upload for
 an old month updates that month.  The rollups are keyed aggregations in
@@ -121,13 +123,40 @@ def run_update_stream(updates: DataFrame, store: TableStore, table: str,
 
 
 def current_rows(store: TableStore, table: str, key: list[str]) -> DataFrame:
-    """The newest value per key across the micro-batch folders of ``table``."""
+    """The newest value per key across the micro-batch folders of ``table``.
+
+    When the table has been compacted, only the latest compacted snapshot
+    and the micro-batches after it are read (the batch id is a partition
+    column, so older folders are pruned).
+    """
     updates = store.spark.read.parquet(store.path(table))
     value_cols = [c for c in updates.columns if c not in (*key, "epoch")]
+    compacted = f"{table}_compacted"
+    if store.exists(compacted):
+        base = store.read(compacted)
+        upto = base.agg(F.max("epoch")).first()[0]
+        updates = base.select(*key, *value_cols, "epoch").unionByName(
+            updates.where(F.col("epoch") > F.lit(upto)).select(*key, *value_cols, "epoch"))
     newest = F.max_by(F.struct(*value_cols), F.col("epoch")).alias("v")
     return updates.groupBy(*key).agg(newest).select(*key, *[f"v.{c}" for c in value_cols])
 
 
+def compact(store: TableStore, table: str, key: list[str]) -> None:
+    """Fold the micro-batch folders of ``table`` into one snapshot.
+
+    The snapshot keeps, per key, the newest row and the batch id it came
+    from; later readers start from it.  Nothing is deleted, so a compaction
+    that stops half-way leaves the previous state readable.
+    """
+    updates = store.spark.read.parquet(store.path(table))
+    last = updates.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return
+    value_cols = [c for c in updates.columns if c not in (*key, "epoch")]
+    rows = current_rows(store, table, key).withColumn("epoch", F.lit(last))
+    store.replace(rows.select(*key, *value_cols, "epoch"), f"{table}_compacted")
+
+
 def read_imported(store: TableStore) -> DataFrame:
     return store.spark.read.parquet(store.path("readings")).drop("epoch")
 

@@ -68,3 +68,30 @@ def test_latest_stream_never_moves_back_in_time(spark, scratch):
                          store, "latest")
     got = st.current_rows(store, "latest", ["plant_id"]).collect()
     assert [(r.dt, r.mwh) for r in got] == [(dt.date(2021, 2, 1), 5.0)]
+
+
+def test_compaction_keeps_current_rows(spark, scratch):
+    landing = f"{scratch}/landing"
+    store = TableStore(spark, f"{scratch}/store")
+    batches = [[_row(1, 1, "Fri Jan 01 2021", 1.0, T1)],
+               [_row(2, 1, "Fri Jan 01 2021", 2.0, T2)],
+               [_row(3, 1, "Mon Feb 01 2021", 4.0, T3)]]
+
+    def run():
+        lines = st.unique_lines(st.read_uploads(spark, landing, "*.parquet"))
+        st.run_update_stream(st.monthly_totals_stream(lines), store, "totals")
+
+    def totals():
+        return sorted(tuple(r) for r in st.current_rows(store, "totals", ["grid_id", "dt"])
+                      .select("dt", "total_mwh", "n_lines").collect())
+
+    _land(spark, landing, "a", batches[0])
+    run()
+    _land(spark, landing, "b", batches[1])
+    run()
+    before = totals()
+    st.compact(store, "totals", ["grid_id", "dt"])
+    assert totals() == before == [(dt.date(2021, 1, 1), 3.0, 2)]
+    _land(spark, landing, "c", batches[2])
+    run()
+    assert totals() == [(dt.date(2021, 1, 1), 3.0, 2), (dt.date(2021, 2, 1), 4.0, 1)]
