@@ -43,7 +43,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known QUERY, DATA_DIR and OUT")
     spark = SparkSession.builder.appName(f"gridwise-{args.query}").getOrCreate()
     df = runnable[args.query](spark, args.data_dir)
-    writer = df.write.mode("overwrite")
+    # Never replace what is already at OUT: the caller chooses a fresh path.
+    writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.out)
     else:
