@@ -29,44 +29,54 @@ def _history(spark, data_dir) -> DataFrame:
 
 # -- generation reports ------------------------------------------------------
 def baseline_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grid's usable stored monthly totals with parsed dates, in date order."""
     return _history(spark, data_dir).orderBy("grid_id", "dt")
 
 
 def generation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid: count, minimum, peak and mean of stored monthly totals."""
     return generation.generation_summary(_history(spark, data_dir))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, every calendar year from first to last with its total (empty years 0)."""
     return generation.yearly_totals(_history(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, growth of the last (possibly partial) year over the previous, in percent."""
     return generation.yoy_growth(generation.yearly_totals(_history(spark, data_dir)))
 
 
 def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and month of the year: mean total and count (seasonal profile)."""
     return generation.monthly_profile(_history(spark, data_dir))
 
 
 def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, the month of the year with the highest mean (earliest on a tie)."""
     return generation.peak_month(generation.monthly_profile(_history(spark, data_dir)))
 
 
 def generation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary, growth and peak month per grid in one table."""
     return generation.generation_report(_history(spark, data_dir))
 
 
 def approx_generation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, median and 90th percentile of monthly totals (sketch)."""
     return generation.approx_percentiles(_history(spark, data_dir))
 
 
 def reconcile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored grid totals beside the sum of plant readings, per grid and month."""
     rolled = readings.rollup_baseline(_t(spark, data_dir, "plant_readings"))
     return generation.reconcile_baseline(_t(spark, data_dir, "baseline_totals"), rolled)
 
 
 # -- readings ----------------------------------------------------------------
 def parse_reading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw date text with its parsed date or NULL."""
     texts = (_t(spark, data_dir, "plant_readings").select("date_text")
              .unionByName(_t(spark, data_dir, "baseline_totals").select("date_text"))
              .where(F.col("date_text").isNotNull()).distinct())
@@ -74,11 +84,13 @@ def parse_reading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One long table of usable readings tagged with plant name and grid."""
     return readings.stack_plants(_t(spark, data_dir, "plant_readings"),
                                  _t(spark, data_dir, "plants"))
 
 
 def rollup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly grid totals summed from readings (writes the derived baseline)."""
     store = default_store(spark)
     store.replace(readings.rollup_baseline(_t(spark, data_dir, "plant_readings")),
                   jobs.BASELINE)
@@ -86,10 +98,12 @@ def rollup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's newest usable reading and its date."""
     return readings.latest_reading(_t(spark, data_dir, "plant_readings"))
 
 
 def plant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plant with location, capacity and latest reading (0 when none)."""
     latest = readings.latest_reading(_t(spark, data_dir, "plant_readings"))
     plants = _t(spark, data_dir, "plants")
     return (plants.join(latest.select("plant_id", "dt", "mwh"), "plant_id", "left")
@@ -100,31 +114,38 @@ def plant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and date, the first six plants' values side by side."""
     return readings.plant_pivot(_t(spark, data_dir, "plant_readings"),
                                 _t(spark, data_dir, "plants"))
 
 
 def plant_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and year: total and months reported."""
     return readings.plant_yearly_totals(_t(spark, data_dir, "plant_readings"))
 
 
 def approx_reporting_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and month, distinct plants with a usable reading."""
     return readings.reporting_plants(_t(spark, data_dir, "plant_readings"))
 
 
 def reimported_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant months supplied by two or more uploads, for review."""
     return readings.reimported_months(_t(spark, data_dir, "plant_readings"))
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five lines of every upload, with its line count."""
     return readings.upload_preview(_t(spark, data_dir, "plant_readings"))
 
 
 def reading_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, counts of repeated lines, bad dates, NULL, NaN and negative values."""
     return readings.reading_quality_profile(_t(spark, data_dir, "plant_readings"))
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines whose date is missing or unreadable, with the reason (writes them)."""
     store = default_store(spark)
     store.overwrite(readings.quarantine_lines(_t(spark, data_dir, "plant_readings")),
                     jobs.QUARANTINE)
@@ -132,12 +153,14 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_plant_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imports uploads: quarantines bad lines, appends the rest once (rerunnable)."""
     store = default_store(spark)
     jobs.import_readings(_t(spark, data_dir, "plant_readings"), store)
     return jobs.imported_readings(store)
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current value per plant and month, the latest load winning (upsert by year)."""
     merged = jobs.merge_uploads(_t(spark, data_dir, "plant_readings"), default_store(spark))
     return merged.select("grid_id", "plant_id", "dt", "mwh", "batch_id", "loaded_at")
 
@@ -157,24 +180,29 @@ def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- disruptions -------------------------------------------------------------
 def disruption_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored disruption event with baseline and simulated generation."""
     return (disruption.disruption_timeline(_t(spark, data_dir, "disruption_results"))
             .orderBy("grid_id", "dt", "event_id"))
 
 
 def disrupted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, distinct disrupted dates and their event counts."""
     return disruption.disrupted_dates(_t(spark, data_dir, "disruption_results"))
 
 
 def disruption_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A window of 15 days either side of each disrupted date."""
     return disruption.disruption_windows(_t(spark, data_dir, "disruption_results"))
 
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and incident type: mean disruption, total deviation, event dates."""
     return (disruption.incident_impact(_t(spark, data_dir, "disruption_results"))
             .orderBy("total_deviation_mwh", "incident_type"))
 
 
 def disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes timeline, windows and impact; returns the impact."""
     impact = jobs.disruption_report(_t(spark, data_dir, "disruption_results"),
                                     default_store(spark))
     return impact.select("grid_id", "incident_type", "avg_disruption", "total_deviation_mwh",
@@ -183,12 +211,14 @@ def disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- credentials -------------------------------------------------------------
 def match_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credential checks matched to the registry by trimmed name and SHA-256."""
     return access.match_digests(_t(spark, data_dir, "access_requests"),
                                 _t(spark, data_dir, "user_registry"))
 
 
 # -- forecasting -------------------------------------------------------------
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and month: target, calendar parts, lags 1, 2, 12 rows (writes features)."""
     store = default_store(spark)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
     store.overwrite(forecast.build_features(series), jobs.FEATURES)
@@ -196,29 +226,35 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, the 24 month starts after its last history month."""
     return forecast.future_dates(generation.parsed_totals(_t(spark, data_dir, "baseline_totals")))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored actuals beside predictions unpacked from the stored model output."""
     return (forecast.actual_vs_predicted(_t(spark, data_dir, "scored_history"))
             .orderBy("grid_id", "dt"))
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid: MAE and R squared of stored predictions, forecast horizon."""
     return forecast.model_metrics(_t(spark, data_dir, "scored_history"),
                                   _t(spark, data_dir, "forecast_points"))
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecast per grid in date order."""
     return forecast.forecast_series(_t(spark, data_dir, "forecast_points")).orderBy("grid_id", "dt")
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and forecast stacked, unmerged, in date order."""
     stored = forecast.forecast_series(_t(spark, data_dir, "forecast_points"))
     return forecast.history_with_forecast(_history(spark, data_dir), stored).orderBy("grid_id", "dt")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes history, forecast and full report as CSV; returns the report read back."""
     stored = forecast.forecast_series(_t(spark, data_dir, "forecast_points"))
     return jobs.csv_export(_history(spark, data_dir), stored, default_store(spark))
 
@@ -236,6 +272,7 @@ def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores past months having a value 12 rows earlier (writes predictions)."""
     store = default_store(spark)
     fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
@@ -244,6 +281,7 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the 24 future months of every grid (writes the forecast)."""
     store = default_store(spark)
     fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
@@ -252,10 +290,12 @@ def score_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrains, saves and publishes a fresh 24-month forecast."""
     return jobs.retrain_and_forecast(_history(spark, data_dir), default_store(spark))
 
 
 def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds features, predictions and forecast; rerunnable."""
     store = default_store(spark)
     fitted = _fitted(spark, data_dir)
     series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
@@ -263,84 +303,101 @@ def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refits before each year 2021-2025 and scores that year, per grid."""
     return model.forecast_backtest(_history(spark, data_dir))
 
 
 def import_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, baseline rebuild, refit and the three derived tables in one job."""
     return jobs.import_and_refresh(_t(spark, data_dir, "plant_readings"), default_store(spark))
 
 
 # -- outages -----------------------------------------------------------------
 def scenario_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stress scenarios with trimmed labels and multipliers."""
     return outage.scenario_catalog(_t(spark, data_dir, "scenarios"))
 
 
 def plant_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outage, each plant of its grid offline or online."""
     return outage.plant_status(_t(spark, data_dir, "outage_sets"), _t(spark, data_dir, "plants"))
 
 
 def outage_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outage, surviving plants with their share of surviving capacity."""
     return outage.outage_survivors(_t(spark, data_dir, "outage_sets"),
                                    _t(spark, data_dir, "plants")).select(
         "outage_id", "grid_id", "plant_id", "capacity_mw", "share")
 
 
 def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outage: plants offline, capacity lost and remaining."""
     return outage.capacity_totals(_t(spark, data_dir, "outage_sets"),
                                   _t(spark, data_dir, "plants")).drop("survivors")
 
 
 def redistribute_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outage, scenario and survivor: new load, load percentage and band."""
     return outage.redistribute_load(_t(spark, data_dir, "outage_sets"),
                                     _t(spark, data_dir, "plants"),
                                     _t(spark, data_dir, "scenarios"))
 
 
 def outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outage and scenario: offline count, MW lost, overloaded and warning counts."""
     return outage.outage_summary(_t(spark, data_dir, "outage_sets"),
                                  _t(spark, data_dir, "plants"), _t(spark, data_dir, "scenarios"))
 
 
 def edge_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outage, each line and feeder of its grid active or disabled."""
     return outage.edge_status(_t(spark, data_dir, "outage_sets"), _t(spark, data_dir, "plants"),
                               _t(spark, data_dir, "grid_edges"))
 
 
 def edge_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outage: active lines by voltage class, disabled lines and feeders."""
     return outage.edge_class_counts(_t(spark, data_dir, "outage_sets"),
                                     _t(spark, data_dir, "plants"),
                                     _t(spark, data_dir, "grid_edges"))
 
 
 def n_minus_1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plant lost alone under every scenario: survivors' load and band."""
     return outage.n_minus_1_sweep(_t(spark, data_dir, "plants"), _t(spark, data_dir, "scenarios"))
 
 
 def outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes plant status, edge status and loads; returns the per-case report."""
     return jobs.outage_report(_t(spark, data_dir, "outage_sets"), _t(spark, data_dir, "plants"),
                               _t(spark, data_dir, "grid_edges"), _t(spark, data_dir, "scenarios"),
                               default_store(spark))
 
 
 def grid_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid: plants, total and largest capacity, load after losing the largest."""
     return outage.grid_capacity(_t(spark, data_dir, "plants"))
 
 
 def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and year, generation against capacity x hours; impossible months."""
     return readings.plant_capacity_factor(_t(spark, data_dir, "plant_readings"),
                                           _t(spark, data_dir, "plants"))
 
 
 def grid_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and scenario: how many single losses overload or warn."""
     return outage.grid_outage_exposure(_t(spark, data_dir, "plants"),
                                        _t(spark, data_dir, "scenarios"))
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines above their plant's physical monthly ceiling."""
     return readings.implausible_readings(_t(spark, data_dir, "plant_readings"),
                                          _t(spark, data_dir, "plants"))
 
 
 def disruption_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and incident type, months until generation regains its pre-event level."""
     return disruption.disruption_recovery(_t(spark, data_dir, "disruption_results"),
                                           _history(spark, data_dir))
