@@ -43,3 +43,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, n) for n in names]
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the grid tables under ``data_dir`` as temporary views for ``spark.sql``.
+
+    Views are lazy scans, so SQL over them gets the same column pruning and
+    filter push-down as the DataFrame operators.  Returns the view names.
+    """
+    names = names or list(TABLE_SCHEMAS)
+    for name in names:
+        load_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
