@@ -48,3 +48,20 @@ def test_upload_files_bind_by_name_and_import_once(spark, scratch):
     assert sorted(counts.values()) == [(1, 1), (2, 0)]
     assert store.read(jobs.READINGS).count() == 3
     assert store.read(jobs.QUARANTINE).where(F.col("reason") == "bad_date").count() == 1
+
+
+def test_line_numbers_exact_when_files_are_split(spark, scratch):
+    # A made-up upload large enough to be read as several blocks.
+    up = f"{scratch}/big"
+    os.makedirs(up)
+    body = "\n".join(f"Mon Jan 01 {2000 + i % 20},{i}" for i in range(1, 20001))
+    _write(up, "big.csv", "DATE,Net Generation (MWh)\n" + body + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_upload_lines(spark, up)
+        assert spark.read.text(up).rdd.getNumPartitions() > 3
+        got = [(r.row_num, r.value_text) for r in lines.orderBy("row_num").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i, str(i)) for i in range(1, 20001)]
