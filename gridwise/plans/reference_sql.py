@@ -421,6 +421,28 @@ c AS (SELECT l.grid_id, l.plant_id, l.batch_id, l.row_num, l.source_file, l.dt,
       WHERE l.dt IS NOT NULL AND l.mwh IS NOT NULL)
 SELECT *, mwh / ceiling_mwh AS ratio FROM c WHERE mwh > ceiling_mwh"""
 
+DISRUPTION_RECOVERY_SQL = f"""WITH {_HISTORY},
+monthly AS (SELECT grid_id, CAST(date_trunc('month', dt) AS DATE) AS m, sum(total_mwh) AS total
+            FROM history GROUP BY ALL),
+ev AS (SELECT grid_id, CAST(date_trunc('month', dt) AS DATE) AS m,
+              lower({_strip('incident_type')}) AS incident_type
+       FROM disruption_results WHERE {_DISRUPTED} AND incident_type IS NOT NULL),
+pre AS (SELECT e.grid_id, e.m,
+               (SELECT h.total FROM monthly h WHERE h.grid_id = e.grid_id AND h.m < e.m
+                ORDER BY h.m DESC LIMIT 1) AS pre
+        FROM (SELECT DISTINCT grid_id, m FROM ev) e),
+rec AS (SELECT p.grid_id, p.m, p.pre,
+               CAST(date_diff('month', p.m, (SELECT min(h.m) FROM monthly h
+                    WHERE h.grid_id = p.grid_id AND h.m > p.m AND h.total >= p.pre)) AS INT)
+                 AS months_to_recover
+        FROM pre p)
+SELECT ev.grid_id, ev.incident_type, count(*) AS n_events,
+       count(*) FILTER (WHERE rec.pre IS NOT NULL) AS n_measured,
+       count(rec.months_to_recover) AS n_recovered,
+       avg(rec.months_to_recover) AS avg_months_to_recover,
+       max(rec.months_to_recover) AS max_months_to_recover
+FROM ev JOIN rec USING (grid_id, m) GROUP BY ev.grid_id, ev.incident_type"""
+
 # Query name -> reference SQL, for the queries whose result is exact.
 REFERENCE_SQL: dict[str, str] = {
     "baseline_series": BASELINE_SERIES_SQL,
@@ -475,4 +497,5 @@ REFERENCE_SQL: dict[str, str] = {
     "plant_capacity_factor": PLANT_CAPACITY_FACTOR_SQL,
     "grid_outage_exposure": GRID_OUTAGE_EXPOSURE_SQL,
     "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
+    "disruption_recovery": DISRUPTION_RECOVERY_SQL,
 }
