@@ -22,7 +22,8 @@ def test_upload_files_bind_by_name_and_import_once(spark, scratch):
     os.makedirs(up)
     # Made-up uploads: one in the usual layout, one reordered with an extra column,
     # one lacking the generation column.
-    _write(up, "a.csv", "DATE,Net Generation (MWh)\nMon Jan 01 2001,10.5\n\nThu Feb 01 2001,n/a\n")
+    _write(up, "a.csv", "\ufeffDATE,Net Generation (MWh)\r\nMon Jan 01 2001,10.5\r\n\r\n"
+           "Thu Feb 01 2001,n/a\r\n")
     _write(up, "b.csv", 'note,Net Generation (MWh),DATE\n"x, y",7,2001-03-01\nz,8,Fri Feb 30 2001\n')
     _write(up, "c.csv", "DATE,Output\nMon Jan 01 2001,1\n")
     lines = read_upload_lines(spark, up)
