@@ -31,3 +31,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_group_limit_before_shuffle_for_first_plants(spark, data_root):
     plan = _plan(q.plant_pivot(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_preview_filter_reaches_the_scan(spark, data_root):
+    plan = _plan(q.upload_preview(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "row_num" in line]
+    assert any("GreaterThanOrEqual(row_num,1)" in s and "LessThanOrEqual(row_num,5)" in s
+               for s in scans)
