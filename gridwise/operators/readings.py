@@ -323,3 +323,22 @@ def implausible_readings(readings: DataFrame, plants: DataFrame) -> DataFrame:
                     ceiling.alias("ceiling_mwh"))
             .where(F.col("mwh") > F.col("ceiling_mwh"))
             .withColumn("ratio", F.col("mwh") / F.col("ceiling_mwh")))
+
+
+def missing_plant_months(readings: DataFrame) -> DataFrame:
+    """Months without a usable reading between a plant's first and last reported month.
+
+    Each plant's span of months is laid out with ``sequence`` (one row per
+    calendar month, so bounded by the calendar) and the months it reported
+    are removed with an anti-join on ``(plant_id, dt)``.  Gaps point at
+    uploads that never arrived.
+    """
+    months = (parsed_lines(readings, dedupe=False, dated=True, usable=True)
+              .select("grid_id", "plant_id", month_start("dt").alias("dt")).distinct())
+    span = (months.groupBy("plant_id")
+            .agg(F.max("grid_id").alias("grid_id"), F.min("dt").alias("first"),
+                 F.max("dt").alias("last")))
+    every = span.select("grid_id", "plant_id", F.explode(
+        F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("dt"))
+    return every.join(months.select("plant_id", "dt"), ["plant_id", "dt"], "left_anti").select(
+        "grid_id", "plant_id", "dt")

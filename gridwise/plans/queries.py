@@ -401,3 +401,8 @@ def disruption_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid and incident type, months until generation regains its pre-event level."""
     return disruption.disruption_recovery(_t(spark, data_dir, "disruption_results"),
                                           _history(spark, data_dir))
+
+
+def missing_plant_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without a usable reading between each plant's first and last reported month."""
+    return readings.missing_plant_months(_t(spark, data_dir, "plant_readings"))

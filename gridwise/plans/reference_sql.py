@@ -443,6 +443,19 @@ SELECT ev.grid_id, ev.incident_type, count(*) AS n_events,
        max(rec.months_to_recover) AS max_months_to_recover
 FROM ev JOIN rec USING (grid_id, m) GROUP BY ev.grid_id, ev.incident_type"""
 
+MISSING_PLANT_MONTHS_SQL = f"""WITH {_LINES},
+months AS (SELECT DISTINCT plant_id, CAST(date_trunc('month', dt) AS DATE) AS dt FROM lines
+           WHERE dt IS NOT NULL AND mwh IS NOT NULL),
+span AS (SELECT l.plant_id, max(l.grid_id) AS grid_id, min(m.dt) AS first, max(m.dt) AS last
+         FROM months m JOIN (SELECT DISTINCT plant_id, grid_id FROM lines
+                             WHERE dt IS NOT NULL AND mwh IS NOT NULL) l USING (plant_id)
+         GROUP BY l.plant_id),
+every AS (SELECT grid_id, plant_id,
+                 CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS dt
+          FROM span)
+SELECT e.grid_id, e.plant_id, e.dt FROM every e
+WHERE NOT EXISTS (SELECT 1 FROM months m WHERE m.plant_id = e.plant_id AND m.dt = e.dt)"""
+
 # Query name -> reference SQL, for the queries whose result is exact.
 REFERENCE_SQL: dict[str, str] = {
     "baseline_series": BASELINE_SERIES_SQL,
@@ -498,4 +511,5 @@ REFERENCE_SQL: dict[str, str] = {
     "grid_outage_exposure": GRID_OUTAGE_EXPOSURE_SQL,
     "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
     "disruption_recovery": DISRUPTION_RECOVERY_SQL,
+    "missing_plant_months": MISSING_PLANT_MONTHS_SQL,
 }
