@@ -35,6 +35,10 @@ DEFAULT_SEED = 20240101
 TRAIN_PARTITIONS = 16
 
 
+class NoTrainingRows(ValueError):
+    """The history holds no usable row to fit on."""
+
+
 @dataclass
 class Forecaster:
     """A fitted forest plus the per-grid statistics it was trained with."""
@@ -108,7 +112,7 @@ def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int
                         F.min("total_mwh").alias("grid_min"),
                         F.max("total_mwh").alias("grid_max")).first().asDict()
     if overall["grid_level"] is None:
-        raise ValueError("no training rows")
+        raise NoTrainingRows("no usable history to train on")
     level = F.when(F.col("grid_level") != 0, F.col("grid_level")).otherwise(F.lit(1.0))
     stats = stats.withColumn("grid_level", level)
     if overall["grid_level"] == 0:
@@ -166,9 +170,12 @@ def forecast_backtest(history: DataFrame, years=range(2021, 2026),
     rows = training_rows(history)
     years = list(years)
 
-    def one(y: int) -> DataFrame:
+    def one(y: int) -> DataFrame | None:
         cutoff = F.make_date(F.lit(y), F.lit(1), F.lit(1))
-        fitted = fit_forecaster(history.where(F.col("dt") < cutoff), seed=seed)
+        try:
+            fitted = fit_forecaster(history.where(F.col("dt") < cutoff), seed=seed)
+        except NoTrainingRows:
+            return None  # nothing before this cutoff: the year cannot be back-tested
         scored = fitted.predict(rows.where(F.year("dt") == y))
         return (scored.groupBy("grid_id")
                 .agg(F.count(F.lit(1)).alias("n_scored"),
@@ -176,7 +183,10 @@ def forecast_backtest(history: DataFrame, years=range(2021, 2026),
                 .select("grid_id", F.lit(y).alias("cutoff_year"), "n_scored", "mae"))
 
     with ThreadPoolExecutor(max_workers=max(1, len(years))) as pool:
-        parts = list(pool.map(one, years))
+        parts = [p for p in pool.map(one, years) if p is not None]
+    if not parts:
+        schema = "grid_id bigint, cutoff_year int, n_scored bigint, mae double"
+        return history.sparkSession.createDataFrame([], schema)
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -70,3 +70,12 @@ def test_training_fit_reports_rows_per_grid(history, fitted):
     counts = {r.grid_id: r[1] for r in history.groupBy("grid_id").count().collect()}
     assert {g: n for g, (n, _) in got.items()} == counts
     assert all(mae >= 0 for _, mae in got.values())
+
+
+def test_backtest_skips_years_without_earlier_history(spark):
+    rows = [(1, dt.date(2022, m, 1), 100.0 + m) for m in range(1, 13)] + \
+           [(1, dt.date(2023, m, 1), 110.0 + m) for m in range(1, 13)]
+    h = spark.createDataFrame(rows, "grid_id bigint, dt date, total_mwh double")
+    got = model.forecast_backtest(h, years=[2021, 2022, 2023]).collect()
+    assert sorted(r.cutoff_year for r in got) == [2023]
+    assert got[0].n_scored == 12 and got[0].mae >= 0
