@@ -12,3 +12,8 @@ def test_runner_writes_parquet(spark, data_root, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     assert got.columns == ["grid_id", "n_plants", "total_mw", "largest_mw", "worst_single_pct"]
     assert got.count() > 0
+
+
+def test_runner_explains_without_writing(spark, data_root, capsys):
+    main(["grid_capacity", f"{data_root}/sf0.001", "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out
