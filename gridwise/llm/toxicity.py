@@ -5,7 +5,8 @@ The index is cut into blocks of examples and knows the largest weight of
 every word in each block.  A query gets an upper bound for every block and
 reads them from the highest bound down, until no unread block can hold a
 nearer example than those found: the result is exact.  The neighbours vote
-with their similarity.
+with their similarity.  All words that are not indexed share one component,
+so a single telling word weighs less in a long text than in a short one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwise.llm.near_duplicates import min_max_signature, shingle_sets
 from gridwise.llm.samples import held_out, labelled_sample
 from gridwise.llm.words import ALPHANUMERIC, blocks, utf8, word_hashes, word_spans
 
@@ -27,13 +29,15 @@ INDEX_WORDS = 512
 NEIGHBOURS = 15
 BLOCK = 32
 #: Standard errors by which a word's share must differ between the labels.
-_CLEAR = 5.0
-#: Weight of the base rate in every vote, in units of similarity.
-_PRIOR = 0.25
+_CLEAR = 4.5
+#: Least share of a label's examples that must hold an indexed word.
+_SUPPORT = 0.01
+#: Weight, per natural logarithm of their number, of the words that are not indexed.
+_BACKGROUND = 1.0
 
 
-def known_words(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block of texts: its number of texts, then text, vocabulary entry and count of every known word."""
+def known_words(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts: the words of each text, then text, vocabulary entry and count of every known word."""
     for _, data, ends in blocks(*utf8(column)):
         first, last, texts = word_spans(data, ends, ALPHANUMERIC)
         words = word_hashes(data, first, last)
@@ -41,7 +45,18 @@ def known_words(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int,
         hit = np.flatnonzero(vocabulary[at] == words) if len(vocabulary) else np.zeros(0, np.int64)
         text = np.searchsorted(texts, hit, "right") - 1
         pairs, counts = np.unique(text * len(vocabulary) + at[hit], return_counts=True)
-        yield len(ends) - 1, pairs // max(1, len(vocabulary)), pairs % max(1, len(vocabulary)), counts
+        yield np.diff(texts), pairs // max(1, len(vocabulary)), pairs % max(1, len(vocabulary)), counts
+
+
+def first_of_copies(texts: pa.Array) -> np.ndarray:
+    """Which texts are no near copies of an earlier one; a group of copies is one piece of evidence."""
+    seen: set[tuple[int, int]] = set()
+    fresh = []
+    for shingles in shingle_sets(texts):
+        values = {*enumerate(min_max_signature(shingles, 8).tolist())} if len(shingles) else set()
+        fresh.append(len(values & seen) < 3)
+        seen |= values
+    return np.array(fresh, bool)
 
 
 def telling_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
@@ -60,50 +75,48 @@ def telling_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     both = (share * n[:, None]).sum(axis=0) / n.sum()
     clear = np.abs(share[1] - share[0]) / np.sqrt(np.maximum(both * (1 - both), 1e-4) * (1 / n).sum())
     best = np.lexsort((words, -clear))[:INDEX_WORDS]
-    return np.sort(words[best[clear[best] >= _CLEAR]])
+    return np.sort(words[best[(clear[best] >= _CLEAR) & (share.max(axis=0)[best] >= _SUPPORT)]])
 
 
 class BlockMaxIndex:
-    """Examples as unit TF-IDF vectors, in blocks with the largest weight of each word."""
+    """Examples as unit vectors, in blocks with the largest weight of each word."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray):
-        some = vectors.any(axis=1)
-        #: The share of label 1 among examples that have no indexed word.
-        self.base = float((labels[~some].sum() + 0.5) / ((~some).sum() + 10))
         # Examples with the same strongest word share blocks, which keeps the bounds tight.
-        order = np.flatnonzero(some)[np.argsort(vectors[some].argmax(axis=1), kind="stable")]
+        order = np.lexsort((ids, vectors[:, :-1].argmax(axis=1), vectors[:, :-1].any(axis=1)))
         self.ids, self.vectors, self.labels = ids[order], vectors[order], labels[order]
         starts = np.arange(0, len(order), BLOCK)
         self.most = np.maximum.reduceat(self.vectors, starts) if len(order) else np.zeros((0, vectors.shape[1]), np.float32)
 
     def nearest(self, query: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``k`` most similar examples (above 0) and their similarities, nearest first."""
+        """The ``k`` most similar examples and their similarities, nearest first; of equal ones, any."""
         words = np.flatnonzero(query)
         weights, bounds = query[words], self.most[:, words] @ query[words]
         near, at = np.zeros(0, np.float32), np.zeros(0, np.int64)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(near) == k and bounds[block] < near[-1]:
+            if len(near) == k and bounds[block] <= near[-1]:
                 break
             low = block * BLOCK
             found = self.vectors[low:low + BLOCK, words] @ weights
             near, at = np.concatenate([near, found]), np.concatenate([at, np.arange(low, low + len(found))])
-            best = np.lexsort((self.ids[at], -near))[:k]
+            best = np.argsort(-near, kind="stable")[:k]
             near, at = near[best], at[best]
-        return at[near > 0], near[near > 0]
+        return at, near
 
     def vote(self, query: np.ndarray) -> tuple[float, list[int]]:
-        """The score of a query and the ids of its three nearest examples."""
+        """The similarity-weighted share of label 1 among the neighbours, and the ids of the nearest three."""
         at, near = self.nearest(query)
-        score = (near @ self.labels[at] + _PRIOR * self.base) / (near.sum() + _PRIOR)
-        return float(min(1.0, max(0.0, score))), self.ids[at[:3]].tolist()
+        weight = near ** 4
+        score = float(weight @ self.labels[at] / weight.sum()) if weight.any() else 0.0
+        return min(1.0, score), self.ids[at[:3]].tolist()
 
 
-def _weigh(n: int, text: np.ndarray, word: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of a block of texts; one without known words is zero."""
-    vectors = np.zeros((n, len(idf)), np.float32)
+def _weigh(n_words: np.ndarray, text: np.ndarray, word: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Unit TF-IDF vectors of a block of texts; words that are not indexed share the last component."""
+    vectors = np.zeros((len(n_words), len(idf) + 1), np.float32)
     vectors[text, word] = (1 + np.log(count)) * idf[word]
-    length = np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
-    return vectors / np.where(length > 0, length, 1)
+    vectors[:, -1] = 1e-3 + _BACKGROUND * np.log1p(n_words - np.bincount(text, count, len(n_words)))
+    return vectors / np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> DataFrame:
@@ -113,14 +126,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
     out, at most ``per_label`` of each label; document frequencies are
     counted over all documents.  ``evidence`` lists the nearest examples.
 
-    A text without any indexed word, null and empty ones included, gets the
-    base rate of such examples; without any examples all scores are low.
-    Equal similarities are ordered by doc_id.  Null labels are left out;
+    A text without any indexed word, null and empty ones included, is as near
+    to every example without one.  Without examples all scores are 0.  Null labels are left out;
     rows are scored one by one, repeated ones alike; other columns are
     ignored; an empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
     sample = labelled_sample(docs, labels.where("toxic in (0, 1)"), "toxic", per_label).orderBy("doc_id").toArrow()
+    sample = sample.filter(pa.array(first_of_copies(sample.column("text").combine_chunks())))
     texts = sample.column("text").combine_chunks()
     known = np.array(sample.column("label").to_pylist(), np.int64)
     vocabulary = telling_words(texts, known)
@@ -129,9 +142,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.zeros(len(words.value), np.int64), 0
         for batch in batches:
-            for size, _, word, _ in known_words(batch.column(0), words.value):
+            for n_words, _, word, _ in known_words(batch.column(0), words.value):
                 held += np.bincount(word, minlength=len(held))
-                n += size
+                n += len(n_words)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(held))), pa.array([n, *held.tolist()], pa.int64())], ["word", "held"])
 
     # One row per indexed word, at most INDEX_WORDS and one.
@@ -139,20 +152,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
                   .groupBy("word").agg(F.sum("held")).collect())
     idf = np.array([np.log((1 + totals.get(-1, 0)) / (1 + totals.get(k, 0))) + 1 for k in range(max(1, len(vocabulary)))], np.float32)
     parts = [_weigh(n, *found, idf) for n, *found in known_words(texts, vocabulary)]
-    vectors = np.concatenate(parts) if parts else np.zeros((0, len(idf)), np.float32)
+    vectors = np.concatenate(parts) if parts else np.zeros((0, len(idf) + 1), np.float32)
     shared = context.broadcast(BlockMaxIndex(np.array(sample.column("doc_id").to_pylist(), np.int64), vectors, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        plain = index.vote(np.eye(len(idf) + 1, dtype=np.float32)[-1])
         for batch in batches:
             scores: list[float] = []
             evidence: list[list[int]] = []
-            for n, *found in known_words(batch.column(2), words.value):
-                some = np.zeros(n, bool)
+            for n_words, *found in known_words(batch.column(2), words.value):
+                some = np.zeros(len(n_words), bool)
                 some[found[0]] = True
-                vectors = _weigh(n, *found, idf)
+                vectors = _weigh(n_words, *found, idf)
                 for k, has_words in enumerate(some.tolist()):
-                    score, near = index.vote(vectors[k]) if has_words else (index.base, [])
+                    score, near = index.vote(vectors[k]) if has_words else plain
                     scores.append(score)
                     evidence.append(near)
             yield pa.RecordBatch.from_arrays(
