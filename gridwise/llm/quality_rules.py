@@ -96,8 +96,22 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     Every row is judged by itself, repeated rows alike; other columns are
     ignored; an empty table gives an empty result.
     """
-    measured = measures(docs.select("doc_id", "text")).drop("text")
+    judged = _judged(measures(docs.select("doc_id", "text")), rules)
+    return judged.drop("text")
+
+
+def _judged(measured: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     failed = compiled(rules)
     base = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     judged = measured.select("*", F.expr(base).alias("base_failed"), *[c.alias(k) for k, c in failed.items()])
     return judged.withColumn("kept", ~F.expr(" or ".join(["base_failed", *failed])))
+
+
+def passing_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is kept.
+
+    The verdict filters as a generator of one row or none: a plain filter
+    would be moved below the projections and repeat their work in itself.
+    """
+    judged = _judged(measures(docs.select(F.struct("*").alias("_row"), "text")), rules)
+    return judged.select("_row", F.explode(F.expr("case when kept then array(true) end"))).select("_row.*")
