@@ -28,6 +28,8 @@ PERMUTATIONS = 40
 #: Signature values in a band.  With 16 bands of five, a pair at 85 % similarity has no common
 #: band once in twelve thousand; with 20 bands of four, once in 2.6 million.
 BAND_VALUES = 4
+#: Documents of one band that are compared in one task.
+_BLOCK = 2048
 
 _random = np.random.default_rng(77)
 _FLIP = _random.integers(0, 1 << 63, 512, dtype=np.uint64)
@@ -96,15 +98,38 @@ def _signatures(permutations: int, values: int, size: int):
     return run
 
 
-def _confirm(percent: int, size: int):
-    """Batches (a, b, text_a, text_b) -> the pairs (a, b) whose sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+def _links(percent: int, size: int):
+    """Documents of one band, or of two blocks of it -> links that join all that are similar enough.
+
+    Both sides of a link are compared on their full sets.  Documents already
+    joined here are not compared again, and a pair that shares several bands
+    is compared in the first of them only.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        sets = [*shingle_sets(table.column("text").combine_chunks(), size)]
+        ids, block = table.column("id").to_numpy(), table.column("block").to_numpy()
+        bands = np.array(table.column("bands").to_pylist(), np.int64)
+        here = int(np.flatnonzero((bands == table.column("band")[0].as_py()).all(axis=0))[0])
+        count = np.array([*map(len, sets)])
+        crossing = table.column("i")[0].as_py() != table.column("j")[0].as_py()
+        group = np.arange(len(ids))
+        found = []
+        for k in range(1, len(ids)):
+            may = (group[:k] != group[k]) & (100 * np.minimum(count[:k], count[k]) >= percent * np.maximum(count[:k], count[k]))
+            if crossing:
+                may &= block[:k] != block[k]
+            near = np.flatnonzero(may)
+            near = near[~(bands[near, :here] == bands[k, :here]).any(axis=1)]
+            for other in near.tolist():
+                if group[other] == group[k]:
+                    continue
+                both = len(np.intersect1d(sets[other], sets[k], assume_unique=True))
+                if 100 * both >= percent * (count[other] + count[k] - both):
+                    found.append((ids[other], ids[k]))
+                    group[group == group[k]] = group[other]
+        links = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
     return run
 
 
@@ -115,10 +140,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT, size: int
     Documents whose sets have a Jaccard similarity of at least ``percent``
     are linked; ``component_id`` is the smallest doc_id reachable over links
     and ``kept`` marks the document that stays.  Equal sets are merged before
-    any comparison, so a group of exact copies costs one row.  In a band
-    shared by many documents, each is first compared with the smallest one;
-    only documents still in different components are compared further, so a
-    large group of near copies never yields all of its pairs.
+    any comparison, so a group of exact copies costs one row.  The documents
+    of a band meet in blocks of bounded size, where those already joined are
+    not compared again: a large group of near copies never yields all of its
+    pairs.
 
     Null or blank texts have no shingles and stay, linked with nothing.  Rows
     that repeat a doc_id count as one node and each is returned.  Other
@@ -130,36 +155,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT, size: int
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("id").alias("rep"))
     reps = filled.join(sets, "set_key").where("id = rep").dropDuplicates(["id", "set_key"])
-    entries = reps.select(F.explode("bands").alias("band"), "id", F.col("n_shingles").alias("n"))
-    shared = entries.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other")
-    crowded = settle(entries.join(shared.select("band", "hub"), "band"))
-    wanted = crowded.select("id").distinct()
-    known = settle(texts.join(wanted, "id").dropDuplicates(["id"]))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        left = known.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        right = known.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        joined = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return joined.mapInArrow(_confirm(percent, size), "a long, b long")
-
-    # Sets whose sizes differ too much cannot be similar.
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    hubs = entries.select(F.col("id").alias("hub"), F.col("n").alias("m")).distinct()
-    stars = crowded.where("id <> hub").select("id", "hub", "n").distinct().join(hubs, "hub").where(fits)
-    links = settle(linked(stars.select(F.col("hub").alias("a"), F.col("id").alias("b"))))
+    entries = reps.select(F.explode("bands").alias("band"), "id")
+    shared = entries.groupBy("band").count().where("count > 1").withColumn("blocks", F.expr(f"cast(ceil(count / {_BLOCK}) as int)"))
+    crowded = settle(entries.join(shared, "band").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)")))
+    known = (texts.join(crowded.select("id").distinct(), "id").dropDuplicates(["id"])
+             .join(reps.select("id", "bands").dropDuplicates(["id"]), "id"))
+    # A band with many documents is cut into blocks; every two of them meet in a task of their own.
+    met = (crowded.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+           .select("band", "id", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
+    links = (met.join(known, "id").groupBy("band", "i", "j")
+             .applyInArrow(_links(percent, size), "a long, b long"))
     groups = connected_components(links)
 
-    # What is left: documents of one band that are still in different components.
-    placed = (crowded.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("band", "hub", "id", "n", F.coalesce("component", "id").alias("part")))
-    open_bands = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    rest = settle(placed.join(open_bands.select("band"), "band").where("id <> hub"))
-    others = rest.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("part").alias("part_b"))
-    pairs = (rest.join(others, "band").where("id < b and part <> part_b").where(fits)
-             .select(F.col("id").alias("a"), "b"))
-    links = links.union(linked(pairs))
-
-    groups = connected_components(links)
     found = (signed.select("id", "n_shingles", "set_key").join(sets, "set_key", "left")
              .withColumn("rep", F.when(F.col("n_shingles") > 0, F.col("rep")).otherwise(F.col("id")))
              .join(groups.withColumnRenamed("node", "rep"), "rep", "left"))
