@@ -28,6 +28,10 @@ FEATURES = "features"
 PREDICTIONS = "predictions"
 FORECAST = "forecast"
 MODEL = "model"
+READINGS_SCHEMA = ("grid_id bigint, plant_id bigint, batch_id bigint, row_num int, dt date, mwh double, "
+                   "loaded_at timestamp, load_month string")
+CURRENT_SCHEMA = ("grid_id bigint, plant_id bigint, dt date, mwh double, batch_id bigint, "
+                  "loaded_at timestamp, row_num int, year int")
 READINGS_KEY = ["load_month", "batch_id", "row_num"]
 
 
@@ -50,13 +54,13 @@ def import_readings(uploads: DataFrame, store: TableStore) -> DataFrame:
 
 def imported_readings(store: TableStore) -> DataFrame:
     """The readings table in the ``plant_readings`` layout of import_lines."""
-    return store.read(READINGS).select("grid_id", "plant_id", "batch_id", "row_num", "dt",
+    return store.read(READINGS, READINGS_SCHEMA).select("grid_id", "plant_id", "batch_id", "row_num", "dt",
                                        "mwh", "loaded_at")
 
 
 def rebuild_baseline(store: TableStore) -> DataFrame:
     """Monthly grid totals from the imported readings, as a new baseline snapshot."""
-    lines = store.read(READINGS)
+    lines = store.read(READINGS, READINGS_SCHEMA)
     rolled = (lines.groupBy("grid_id", F.trunc("dt", "month").alias("dt"))
               .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
     store.replace(rolled, BASELINE)
@@ -84,8 +88,6 @@ def incremental_baseline_refresh(readings: DataFrame, store: TableStore, cutoff)
 
 
 CURRENT = "current_readings"
-# Most reading years one merge narrows its rewrite to; beyond it every year is rewritten.
-MAX_TOUCHED_YEARS = 1_000
 
 
 def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
@@ -100,16 +102,13 @@ def merge_uploads(uploads: DataFrame, store: TableStore) -> DataFrame:
     existed = store.exists(CURRENT)
     if existed:
         current = store.read(CURRENT)
-        # Years are few (bounded by the calendar); the count is capped all the same.
-        years = [r[0] for r in new.select("year").distinct().limit(MAX_TOUCHED_YEARS + 1)
-                 .collect()]
-        if len(years) <= MAX_TOUCHED_YEARS:
-            current = current.where(F.col("year").isin(years))
+        low, high = new.agg(F.min("year"), F.max("year")).first()
+        current = current.where(F.col("year").between(low, high))
         merged = rd.merge_readings(uploads, current.drop("year")).withColumn("year", F.year("dt"))
     else:
         merged = new
-    store.overwrite_partitions(merged, CURRENT, ["year"], reads_table=existed)
-    return store.read(CURRENT)
+    store.overwrite_partitions(merged, CURRENT, ["year"], reads_table=existed, spread=("plant_id", "dt"))
+    return store.read(CURRENT, CURRENT_SCHEMA)
 
 
 @dataclass
@@ -134,13 +133,19 @@ def forecast_refresh(series: DataFrame, forecaster: mdl.Forecaster,
     return RefreshResult(features, store.read(PREDICTIONS), store.read(FORECAST))
 
 
-def retrain_and_forecast(history: DataFrame, store: TableStore,
+def retrain_and_forecast(series: DataFrame, store: TableStore,
                          seed: int = mdl.DEFAULT_SEED) -> DataFrame:
-    """Refit the forest on current history, save it, publish a fresh forecast."""
+    """Refit the forest on current history, save it, publish a fresh forecast.
+
+    ``series`` is ``(grid_id, dt, total_mwh)``.  Only months with a total
+    train the model; the forecast starts after a grid's last month, whatever
+    its total.
+    """
+    history = series.where(F.col("total_mwh").isNotNull())
     forecaster = mdl.fit_forecaster(history, seed=seed)
     forecaster.save(store.path(MODEL))
     forecaster = mdl.Forecaster.load(history.sparkSession, store.path(MODEL))
-    store.overwrite(mdl.score_future(fc.future_dates(history), forecaster), FORECAST)
+    store.overwrite(mdl.score_future(fc.future_dates(series), forecaster), FORECAST)
     return store.read(FORECAST)
 
 

@@ -291,7 +291,8 @@ def score_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrains, saves and publishes a fresh 24-month forecast."""
-    return jobs.retrain_and_forecast(_history(spark, data_dir), default_store(spark))
+    series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
+    return jobs.retrain_and_forecast(series, default_store(spark))
 
 
 def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -325,17 +325,17 @@ FROM survivors"""
 
 REDISTRIBUTE_LOAD_SQL = f"""WITH {_CASES}
 SELECT outage_id, scenario, grid_id, plant_id, capacity_mw, new_load_mw,
-       new_load_mw / capacity_mw * 100 AS load_pct, {_band('new_load_mw / capacity_mw * 100')} AS band
+       new_load_mw / capacity_mw * 100 AS load_pct, {_band('round(new_load_mw / capacity_mw * 100, 9)')} AS band
 FROM loads"""
 
 _SUMMARY = f"""summary AS (
   SELECT t.outage_id, n.scenario, t.grid_id, t.plants_offline, t.mw_lost,
          coalesce((SELECT count(*) FROM loads l WHERE l.outage_id = t.outage_id
                    AND l.scenario = n.scenario
-                   AND l.new_load_mw / l.capacity_mw * 100 > 100), 0) AS overloaded,
+                   AND round(l.new_load_mw / l.capacity_mw * 100, 9) > 100), 0) AS overloaded,
          coalesce((SELECT count(*) FROM loads l WHERE l.outage_id = t.outage_id
-                   AND l.scenario = n.scenario AND l.new_load_mw / l.capacity_mw * 100 > 85
-                   AND l.new_load_mw / l.capacity_mw * 100 <= 100), 0) AS warning,
+                   AND l.scenario = n.scenario AND round(l.new_load_mw / l.capacity_mw * 100, 9) > 85
+                   AND round(l.new_load_mw / l.capacity_mw * 100, 9) <= 100), 0) AS warning,
          CASE WHEN EXISTS (SELECT 1 FROM survivors s WHERE s.outage_id = t.outage_id)
               THEN 100 * n.multiplier * (t.mw_lost + t.mw_remaining) / t.mw_remaining END AS load_pct
   FROM totals t CROSS JOIN scen n)"""
@@ -384,7 +384,7 @@ N_MINUS_1_SWEEP_SQL = f"""WITH g AS (SELECT grid_id, count(*) AS n, sum(capacity
            FROM plants GROUP BY grid_id HAVING count(*) >= 2),
 scen AS ({SCENARIO_CATALOG_SQL}),
 r AS (SELECT p.grid_id, p.plant_id, s.scenario, g.n - 1 AS survivors,
-             100 * s.multiplier * g.total / (g.total - p.capacity_mw) AS load_pct
+             round(100 * s.multiplier * g.total / (g.total - p.capacity_mw), 9) AS load_pct
       FROM plants p JOIN g USING (grid_id) CROSS JOIN scen s)
 SELECT grid_id, plant_id, scenario, survivors, load_pct, {_band('load_pct')} AS band,
        CASE WHEN load_pct > 100 THEN survivors ELSE 0 END AS overloaded

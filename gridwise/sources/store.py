@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_CONF = "gridwise.store.dir"
-# Most partitions an append may touch and still prune the duplicate check.
-MAX_PRUNED_PARTITIONS = 10_000
 _SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -89,11 +87,26 @@ class TableStore:
         return sorted(done)
 
     def exists(self, name: str) -> bool:
-        """Whether table ``name`` has been written (plain, partitioned or snapshots)."""
-        return self._exists(self.path(name))
+        """Whether table ``name`` holds committed data files.
+
+        A first write that stopped leaves a folder without any, and so does
+        an append of no rows to a partitioned table; both are empty tables.
+        """
+        fs, hpath = self._fs(self.path(name))
+        if not fs.exists(hpath):
+            return False
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if "/_temporary/" not in path and path.rsplit("/", 1)[-1].startswith("part-"):
+                return True
+        return False
 
     # -- reading -----------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Table ``name``; with a ``schema``, one without data files is an empty table."""
+        if schema and not self.exists(name):
+            return self.spark.createDataFrame([], schema)
         snaps = self._snapshots(name)
         return self.spark.read.parquet(snaps[-1] if snaps else self.path(name))
 
@@ -122,7 +135,7 @@ class TableStore:
         of the rows is still split over several tasks.
         """
         fresh = df
-        if self._exists(self.path(name)):
+        if self.exists(name):
             existing = self.spark.read.parquet(self.path(name)).select(*key)
             if partition_by and len(partition_by) == 1:
                 existing = self._touched_partitions(existing, df, partition_by[0])
@@ -137,20 +150,16 @@ class TableStore:
         writer.parquet(self.path(name))
 
     def _touched_partitions(self, existing: DataFrame, new: DataFrame, column: str) -> DataFrame:
-        """``existing`` limited to the partitions ``new`` writes to.
+        """``existing`` limited to the range of partitions that ``new`` writes to.
 
-        Partition values are coarse (a load month), so the distinct values of
-        one append are few; they are fetched with a capped count and become
-        a partition filter, and only those partitions are read.  Beyond the
-        cap the whole table is compared instead.
+        Only the smallest and the largest partition value (load months) are
+        fetched; they become a partition filter.
         """
-        values = new.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        if len(values) > MAX_PRUNED_PARTITIONS:
-            return existing
-        return existing.where(F.col(column).isin([v[0] for v in values]))
+        low, high = new.agg(F.min(column), F.max(column)).first()
+        return existing.where(F.col(column).between(low, high))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str],
-                             reads_table: bool = True) -> None:
+                             reads_table: bool = True, spread: tuple[str, ...] = ()) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for.
 
         When ``df`` is computed from the table itself (``reads_table``), it is
@@ -163,7 +172,8 @@ class TableStore:
         if reads_table:
             ensure_checkpoint_dir(self.spark)
             settled = df.checkpoint(eager=True)
-        (settled.repartition(*partition_by).write.mode("overwrite")
+        # Ranges over partition and row keep files few and split a large partition over tasks.
+        (settled.repartitionByRange(*partition_by, *[c for c in spread if c not in partition_by]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
          .parquet(self.path(name)))
 

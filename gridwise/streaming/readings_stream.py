@@ -1,25 +1,20 @@
 """Continuous import of uploaded reading lines with Structured Streaming.
 
-Uploads land as Parquet files with the ``plant_readings`` columns and are
-read as a stream in order of arrival (``loaded_at``).  Three streaming jobs
-share one shape:
-
-* lines are de-duplicated by ``(batch_id, row_num)`` with
-  ``dropDuplicatesWithinWatermark`` on ``loaded_at``: a retried append
-  repeats a line with its original ``loaded_at``, so the de-duplication state
-  only has to span the watermark delay, not all history;
-* the result of each micro-batch is written by ``foreachBatch`` to a folder
-  named after the batch id, so a replayed micro-batch overwrites its own
-  output instead of appending twice;
+Uploads land as Parquet files with the ``plant_readings`` columns.  No
+watermark is used, so no line is dropped, however late it lands:
+
+* the import appends from each micro-batch only the lines that are not yet
+  stored, as the batch import does; a retried append or a replayed
+  micro-batch adds nothing;
+* monthly totals are summed again from the stored lines, for the months that
+  a micro-batch touches;
+* the newest reading per plant is a maximum, which copies do not change;
+* changed rows of a rollup go to a folder named after the batch id, so a
+  replayed micro-batch overwrites its own output;
 * progress lives in the checkpoint folder, so a restart after a stop neither
   loses nor repeats lines;
 * ``compact`` folds the per-batch folders of a rollup into a snapshot, so
   readers of a long-running stream only read the snapshot and newer batches.
-
-No watermark ever filters by the reading's month (``dt``): a late upload for
-an old month updates that month.  The rollups are keyed aggregations in
-``update`` mode whose state holds one row per grid and month (or per
-plant), bounded by the calendar and the plant count.
 """
 
 from __future__ import annotations
@@ -29,15 +24,16 @@ from pyspark.sql import functions as F
 
 from gridwise.functions.dates import month_start, parse_date_text
 from gridwise.functions.values import nan_to_null
+from gridwise.plans import jobs
 from gridwise.sources.store import TableStore, default_store
-from gridwise.sources.tables import TABLE_SCHEMAS
+from gridwise.sources.tables import TABLE_SCHEMAS, table_path
 
-# How far behind the newest upload a retried copy of a line may arrive.
-DEDUP_DELAY = "1 day"
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 64
 
 
 def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of uploaded lines from the Parquet files in ``folder``.
 
     ``pattern`` keeps only file names matching a glob, for example
@@ -48,15 +44,7 @@ def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
               .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def unique_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Lines with retried copies removed, state bounded by ``delay``."""
-    return (lines.withWatermark("loaded_at", delay)
-            .dropDuplicatesWithinWatermark(["batch_id", "row_num"]))
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def parsed(lines: DataFrame) -> DataFrame:
@@ -72,34 +60,31 @@ def _epoch_writer(store: TableStore, table: str):
     return write
 
 
+def _run(lines: DataFrame, checkpoint: str, write) -> None:
+    query = (lines.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(write).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def run_import_stream(lines: DataFrame, store: TableStore, checkpoint: str | None = None) -> None:
     """Import lines as they land: accepted lines and quarantined lines."""
-    rows = parsed(unique_lines(lines))
+    _run(lines, checkpoint or store.path("_checkpoints/import"),
+         lambda batch, epoch_id: jobs.import_readings(batch, store))
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        good = batch.where(F.col("dt").isNotNull()).select(
-            "grid_id", "plant_id", "batch_id", "row_num", "dt", "mwh", "loaded_at")
-        trimmed = F.btrim(F.col("date_text"), F.lit(" \t"))
-        bad = batch.where(F.col("dt").isNull()).select(
-            "batch_id", "row_num", "plant_id", "date_text", "net_generation_mwh",
-            F.when(trimmed.isNull() | (trimmed == ""), F.lit("missing_date"))
-             .otherwise(F.lit("bad_date")).alias("reason"))
-        good.write.mode("overwrite").parquet(f"{store.path('readings')}/epoch={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{store.path('quarantine')}/epoch={epoch_id}")
-        batch.unpersist()
-
-    q = (rows.writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint or store.path("_checkpoints/import"))
-         .foreachBatch(write).trigger(availableNow=True).start())
-    q.awaitTermination()
 
+def run_totals_stream(lines: DataFrame, store: TableStore, table: str = "monthly_totals",
+                      checkpoint: str | None = None) -> None:
+    """Import lines as they land and write the new totals of the grid months they touch."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        jobs.import_readings(batch, store)
+        touched = (parsed(batch).where(F.col("dt").isNotNull())
+                   .select("grid_id", month_start("dt").alias("dt")).distinct())
+        stored = jobs.imported_readings(store).withColumn("dt", month_start("dt"))
+        totals = (stored.join(touched, ["grid_id", "dt"], "left_semi").groupBy("grid_id", "dt")
+                  .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
+        _epoch_writer(store, table)(totals, epoch_id)
 
-def monthly_totals_stream(lines: DataFrame) -> DataFrame:
-    """Running monthly totals per grid from a stream of unique lines."""
-    return (parsed(lines).where(F.col("dt").isNotNull())
-            .groupBy("grid_id", month_start("dt").alias("dt"))
-            .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
+    _run(lines, checkpoint or store.path(f"_checkpoints/{table}"), write)
 
 
 def latest_reading_stream(lines: DataFrame) -> DataFrame:
@@ -157,28 +142,26 @@ def compact(store: TableStore, table: str, key: list[str]) -> None:
     store.replace(rows.select(*key, *value_cols, "epoch"), f"{table}_compacted")
 
 
-def read_imported(store: TableStore) -> DataFrame:
-    return store.spark.read.parquet(store.path("readings")).drop("epoch")
-
-
 # -- queries over a folder of tables -----------------------------------------
 def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_uploads(spark, data_dir, pattern="plant_readings.parquet")
+    """The table as a stream, whether it is one file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "plant_readings"))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_uploads(spark, path.toString(), pattern="*.parquet")
+    return read_uploads(spark, data_dir, pattern=path.getName())
 
 
 def stream_import_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploaded lines through the import; return the readings table."""
     store = default_store(spark)
     run_import_stream(_table_stream(spark, data_dir), store)
-    return read_imported(store).select("grid_id", "plant_id", "batch_id", "row_num", "dt",
-                                       "mwh", "loaded_at")
+    return jobs.imported_readings(store)
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly grid totals current while lines stream in."""
     store = default_store(spark)
-    lines = unique_lines(_table_stream(spark, data_dir))
-    run_update_stream(monthly_totals_stream(lines), store, "monthly_totals")
+    run_totals_stream(_table_stream(spark, data_dir), store)
     return current_rows(store, "monthly_totals", ["grid_id", "dt"]).select(
         "grid_id", "dt", "total_mwh", "n_lines")
 
@@ -186,7 +169,6 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each plant's newest usable reading current while lines stream in."""
     store = default_store(spark)
-    lines = _table_stream(spark, data_dir)
-    run_update_stream(latest_reading_stream(lines), store, "latest_reading")
+    run_update_stream(latest_reading_stream(_table_stream(spark, data_dir)), store, "latest_reading")
     return current_rows(store, "latest_reading", ["plant_id"]).select(
         "grid_id", "plant_id", "dt", "mwh")

@@ -137,7 +137,7 @@ def test_exactly_85_is_normal_and_100_is_warning(spark):
     cases = spark.createDataFrame([(7, 1, 99, "x")], TABLE_SCHEMAS["outage_sets"])
     rows = outage.outage_summary(cases, grid, _scen(spark, [("one", 1.0), ("low", 0.85)]))
     got = {r.scenario: (r.plants_offline, r.overloaded, r.warning) for r in rows.collect()}
-    assert got["one"] == (0, 0, 2)
+    assert got == {"one": (0, 0, 2), "low": (0, 0, 0)}
 
 
 def test_total_outage_keeps_summary_rows(spark):

@@ -1,6 +1,7 @@
 """Table store writes are rerunnable; CSV exports read back exactly."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,27 @@ def test_merge_uploads_in_parts_and_any_order(spark, scratch):
     want = [(1, dt.date(2005, 3, 1), 9.0, 1), (1, dt.date(2016, 1, 1), None, 2),
             (2, dt.date(2016, 1, 1), 3.0, 3)]
     assert table(one_go) == table(forward) == table(backward) == want
+
+
+def test_jobs_rerun_after_a_stopped_first_write(spark, scratch):
+    """A stopped first write leaves a folder that holds only a temporary one."""
+    store = TableStore(spark, f"{scratch}/stopped")
+    for name in (jobs.READINGS, jobs.QUARANTINE, jobs.CURRENT, jobs.BASELINE):
+        os.makedirs(f"{store.path(name)}/_temporary/0")
+    bad = _uploads(spark, [(1, 1, "no date", 1.0)])
+    jobs.import_readings(bad, store)
+    assert jobs.imported_readings(store).count() == 0
+    assert jobs.merge_uploads(bad, store).count() == 0
+    good = _uploads(spark, [(2, 1, "Fri Jan 01 2021", 5.0)])
+    for _ in range(2):
+        jobs.import_readings(good, store)
+        assert [r.mwh for r in jobs.imported_readings(store).collect()] == [5.0]
+        assert [r.mwh for r in jobs.merge_uploads(good, store).collect()] == [5.0]
+        assert [r.total_mwh for r in jobs.rebuild_baseline(store).collect()] == [5.0]
+    assert jobs.incremental_baseline_refresh(good, store, "2000-01-01 00:00:00Z").count() == 1
+
+
+def _uploads(spark, rows):
+    loaded = dt.datetime(2021, 2, 1)
+    return spark.createDataFrame([(1, 1, b, r, text, value, loaded, "made-up.csv") for b, r, text, value in rows],
+                                 TABLE_SCHEMAS["plant_readings"])

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from gridwise.operators import readings
+from gridwise.plans import jobs
 from gridwise.sources.store import TableStore
 from gridwise.sources.tables import TABLE_SCHEMAS
 from gridwise.streaming import readings_stream as st
@@ -33,25 +34,23 @@ def test_stream_matches_batch_across_restarts(spark, scratch):
     _land(spark, landing, "a", first)
     stream = st.read_uploads(spark, landing, pattern="*.parquet", max_files_per_trigger=1)
     st.run_import_stream(stream, store)
-    tot = st.monthly_totals_stream(st.unique_lines(
-        st.read_uploads(spark, landing, pattern="*.parquet", max_files_per_trigger=1)))
-    st.run_update_stream(tot, store, "totals")
+    totals_store = TableStore(spark, f"{scratch}/totals")
+    st.run_totals_stream(st.read_uploads(spark, landing, pattern="*.parquet", max_files_per_trigger=1),
+                         totals_store, "totals")
     _land(spark, landing, "b", second)
     # Restart both queries from their checkpoints.
     st.run_import_stream(st.read_uploads(spark, landing, pattern="*.parquet"), store)
-    tot = st.monthly_totals_stream(st.unique_lines(
-        st.read_uploads(spark, landing, pattern="*.parquet")))
-    st.run_update_stream(tot, store, "totals")
+    st.run_totals_stream(st.read_uploads(spark, landing, pattern="*.parquet"), totals_store, "totals")
 
     everything = _lines(spark, first + second)
-    got = sorted(tuple(r) for r in st.read_imported(store).select(
+    got = sorted(tuple(r) for r in jobs.imported_readings(store).select(
         "batch_id", "row_num", "dt", "mwh").collect())
     want = sorted(tuple(r) for r in readings.import_lines(everything).select(
         "batch_id", "row_num", "dt", "mwh").collect())
     assert got == want and len(got) == 3
     quarantined = spark.read.parquet(store.path("quarantine")).collect()
     assert [(r.batch_id, r.row_num, r.reason) for r in quarantined] == [(1, 2, "bad_date")]
-    totals = sorted(tuple(r) for r in st.current_rows(store, "totals", ["grid_id", "dt"])
+    totals = sorted(tuple(r) for r in st.current_rows(totals_store, "totals", ["grid_id", "dt"])
                     .select("dt", "total_mwh", "n_lines").collect())
     assert totals == [(dt.date(2000, 1, 1), 7.0, 1), (dt.date(2021, 1, 1), 10.0, 1),
                       (dt.date(2021, 2, 1), 5.0, 1)]
@@ -78,8 +77,7 @@ def test_compaction_keeps_current_rows(spark, scratch):
                [_row(3, 1, "Mon Feb 01 2021", 4.0, T3)]]
 
     def run():
-        lines = st.unique_lines(st.read_uploads(spark, landing, "*.parquet"))
-        st.run_update_stream(st.monthly_totals_stream(lines), store, "totals")
+        st.run_totals_stream(st.read_uploads(spark, landing, "*.parquet"), store, "totals")
 
     def totals():
         return sorted(tuple(r) for r in st.current_rows(store, "totals", ["grid_id", "dt"])
@@ -95,3 +93,21 @@ def test_compaction_keeps_current_rows(spark, scratch):
     _land(spark, landing, "c", batches[2])
     run()
     assert totals() == [(dt.date(2021, 1, 1), 3.0, 2), (dt.date(2021, 2, 1), 4.0, 1)]
+
+
+def test_uploads_landing_out_of_order_are_all_imported(spark, scratch):
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    for name, row in (("a", _row(1, 1, "Fri Jan 01 2021", 1.0, T2)), ("b", _row(2, 1, "Fri Jan 01 2021", 2.0, T3)),
+                      ("c", _row(3, 1, "junk", 4.0, T1)), ("d", _row(4, 1, "Fri Jan 01 2021", 8.0, T1))):
+        _land(spark, landing, name, [row])
+        st.run_import_stream(st.read_uploads(spark, landing, "*.parquet"), store)
+    assert sorted(r.mwh for r in jobs.imported_readings(store).collect()) == [1.0, 2.0, 8.0]
+    assert store.read(jobs.QUARANTINE).count() == 1
+
+
+def test_table_may_be_a_folder_of_files(spark, scratch):
+    _lines(spark, [_row(k, 1, "Fri Jan 01 2021", 1.0, T1) for k in range(3)]).repartition(3).write.parquet(
+        f"{scratch}/plant_readings.parquet")
+    assert st.stream_import_readings(spark, scratch).count() == 3
+    assert [r.total_mwh for r in st.stream_monthly_totals(spark, scratch).collect()] == [3.0]
+    assert st.stream_latest_reading(spark, scratch).count() == 1
