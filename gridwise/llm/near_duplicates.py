@@ -155,9 +155,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT, size: int
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("id").alias("rep"))
     reps = filled.join(sets, "set_key").where("id = rep").dropDuplicates(["id", "set_key"])
-    entries = reps.select(F.explode("bands").alias("band"), "id")
-    shared = entries.groupBy("band").count().where("count > 1").withColumn("blocks", F.expr(f"cast(ceil(count / {_BLOCK}) as int)"))
-    crowded = settle(entries.join(shared, "band").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)")))
+    entries = reps.select(F.posexplode("bands").alias("at", "band"), "id")
+    # Copies mostly share many bands with the same members; the first band of each such set is enough.
+    shared = (entries.groupBy("band", "at")
+              .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("bit_xor(xxhash64(id, 1))").alias("y"))
+              .where("count > 1").groupBy("count", "x", "y").agg(F.min_by("band", "at").alias("band"))
+              .select("band", F.expr(f"cast(ceil(count / {_BLOCK}) as int)").alias("blocks")))
+    crowded = settle(entries.drop("at").join(shared, "band").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)")))
     known = (texts.join(crowded.select("id").distinct(), "id").dropDuplicates(["id"])
              .join(reps.select("id", "bands").dropDuplicates(["id"]), "id"))
     # A band with many documents is cut into blocks; every two of them meet in a task of their own.
