@@ -19,8 +19,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.llm.components import settle
@@ -30,9 +31,10 @@ from gridwise.llm.words import _INVERSE, _PRIME, BYTE_VALUES, mix, powers, utf8
 LENGTH = 400
 ANCHOR = 100
 #: Anchors of this length bound the stretches whose borders are compared; longer ones leave fewer single windows.
-BORDER_ANCHOR = 300
-#: Suffixes gathered before a task sends a run, and windows before it sends a block.
-_RUN, _BLOCK = 200_000, 2_000_000
+BORDER_ANCHOR = 200
+#: Suffixes gathered before a task sends a run, and bytes of stretches before it sends them.
+_RUN, _BLOCK = 200_000, 32_000_000
+_FILTER_BITS = 1 << 27
 _SPLIT_SAMPLE = 2_000
 
 
@@ -172,93 +174,107 @@ def _spans(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner[first], start[first], start[last]
 
 
-_BLOCKS = "part int, id long, digest long, first int, last int, owners binary, windows binary"
+#: A stretch that is compared window by window; its text follows in the same order.
+_STRETCH = np.dtype([("id", "<i8"), ("digest", "<i8"), ("first", "<i4"), ("n", "<i4")])
 
 
-def _windows(parts: int):
-    """(id, digest, text, stretches) -> repeats within a task, and blocks of window hashes for the others."""
-    kind = np.dtype([("hash", "<u8"), ("owner", "<i4"), ("start", "<i4")])
-
-    def send(owners: list[tuple[int, int]], found: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _open_texts(parts: int):
+    """(id, digest, text, stretches) -> the texts of the stretches, packed by the part that their border belongs to."""
+    def send(found: dict[int, list[tuple]]) -> pa.RecordBatch:
         rows = []
-        for part, blocks in found.items():
-            windows = np.concatenate(blocks)
-            _, one, where, count = np.unique(windows["hash"], return_index=True, return_inverse=True, return_counts=True)
-            here = windows[count[where] > 1]
-            for k, first, last in zip(*(x.tolist() for x in _spans(here["owner"], here["start"]))):
-                rows.append((None, *owners[k], first, last, None, None))
-            # Of equal windows one is sent, however many the task holds.
-            windows = windows[np.sort(one)]
-            used, windows["owner"] = np.unique(windows["owner"], return_inverse=True)
-            named = np.array([owners[k] for k in used.tolist()], np.int64)
-            rows.append((part, None, None, None, None, named.tobytes(), windows.tobytes()))
-        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
-                                         ["part", "id", "digest", "first", "last", "owners", "windows"])
+        for part, stretches in found.items():
+            # Texts around one border are much alike; side by side they take little room.
+            stretches.sort(key=lambda x: x[0])
+            heads = np.array([x[1] for x in stretches], _STRETCH).tobytes()
+            text = b"".join([x[2] for x in stretches])
+            rows.append((part, len(stretches), pa.compress(heads, "zstd", asbytes=True), len(text), pa.compress(text, "zstd", asbytes=True)))
+        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
+                                          ["part", "n", "heads", "size", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners: list[tuple[int, int]] = []
-        found: dict[int, list[np.ndarray]] = defaultdict(list)
+        found: dict[int, list[tuple]] = defaultdict(list)
         held = 0
         for batch in batches:
             ids, digests, stretches = (batch.column(k) for k in (0, 1, 3))
             for k, data in _texts(batch, 2):
-                text = Hashed(data)
                 for x in stretches[k].as_py():
-                    start = np.arange(x["first"], x["last"] + 1)
-                    windows = np.empty(len(start), kind)
-                    windows["hash"], windows["owner"] = text.stretches(start, start + LENGTH), len(owners)
-                    windows["start"] = start
-                    found[x["border"] % parts].append(windows)
-                    held += len(start)
-                owners.append((ids[k].as_py(), digests[k].as_py()))
+                    first, n = x["first"], x["last"] + 1 - x["first"]
+                    text = data[first:first + n + LENGTH - 1].tobytes()
+                    found[x["border"] % parts].append((x["border"], (ids[k].as_py(), digests[k].as_py(), first, n), text))
+                    held += len(text)
                 if held >= _BLOCK:
-                    yield from send(owners, found)
-                    owners, found, held = [], defaultdict(list), 0
+                    yield send(found)
+                    found, held = defaultdict(list), 0
         if held:
-            yield from send(owners, found)
-
-    def compare(table: pa.Table) -> pa.Table:
-        """Windows that several blocks hold, as spans of starts."""
-        owners, windows, n = [np.zeros((0, 2), np.int64)], [np.zeros(0, kind)], 0
-        for named, block in zip(table.column("owners").to_pylist(), table.column("windows").to_pylist()):
-            block = np.frombuffer(block, kind).copy()
-            block["owner"] += n
-            windows.append(block)
-            owners.append(np.frombuffer(named, np.int64).reshape(-1, 2))
-            n += len(owners[-1])
-        whole = np.concatenate(windows)
-        _, where, count = np.unique(whole["hash"], return_inverse=True, return_counts=True)
-        whole = whole[count[where] > 1]
-        owner, first, last = _spans(whole["owner"], whole["start"])
-        named = np.concatenate(owners)[owner]
-        return pa.table({"id": named[:, 0], "digest": named[:, 1], "first": first, "last": last})
-
-    return run, compare
+            yield send(found)
+    return run
+
+
+def _repeated_windows(table: pa.Table) -> pa.Table:
+    """Windows that several stretches of a part hold, as spans of starts."""
+    heads, hashes = [], []
+    for n, packed, size, texts in zip(*(table.column(k).to_pylist() for k in ("n", "heads", "size", "texts"))):
+        own = np.frombuffer(pa.decompress(packed, n * _STRETCH.itemsize, "zstd"), _STRETCH)
+        text = Hashed(np.frombuffer(pa.decompress(texts, size, "zstd"), np.uint8))
+        start = np.arange(own["n"].sum()) + np.repeat(np.arange(n) * (LENGTH - 1), own["n"])
+        heads.append(own)
+        hashes.append(text.stretches(start, start + LENGTH))
+    whole = np.concatenate(hashes)
+    order = np.argsort(whole)
+    same = whole[order][1:] == whole[order][:-1]
+    many = np.zeros(len(whole), bool)
+    many[order[1:][same]] = many[order[:-1][same]] = True
+    own = np.concatenate(heads)
+    owner = np.repeat(np.arange(len(own)), own["n"])
+    start = np.arange(len(whole)) - np.repeat(np.cumsum(own["n"], dtype=np.int64) - own["n"], own["n"]) + own["first"][owner]
+    owner, first, last = _spans(owner[many], start[many])
+    return pa.table({"id": own["id"][owner], "digest": own["digest"][owner],
+                     "first": first.astype(np.int32), "last": last.astype(np.int32)})
+
+
+def may_be_among(keys: DataFrame) -> Column:
+    """Whether a row's ``digest`` may be one of ``keys (digest)``: always if it is, seldom if not.
+
+    A bitmap of fixed size (16 MB) holds the keys, so that texts which a join
+    would drop are mostly dropped before they travel.  With very many keys
+    it lets more texts through, and the join decides as ever.
+    """
+    rows = (keys.selectExpr(f"pmod(digest, {_FILTER_BITS}) at").groupBy(F.expr("at div 64").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(_FILTER_BITS // 64, np.uint64)
+    bitmap[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def among(digest: pd.Series) -> pd.Series:
+        at = digest.to_numpy(np.int64) % _FILTER_BITS
+        return pd.Series((shared.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1)
+
+    return among("digest")
 
 
 def _cut(keep_text: bool):
-    """(id, digest, text, spans) -> what is left of a text."""
+    """(doc_id, text, spans) -> what is left of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, digests, texts = [], [], [], []
-            data, ends = utf8(batch.column(2))
-            for k, found in enumerate(batch.column(3).to_pylist()):
+            data, ends = utf8(batch.column(1))
+            for k, found in enumerate(batch.column(2).to_pylist()):
                 text = data[ends[k]:ends[k + 1]]
                 change = np.zeros(len(text) + 1, np.int32)
-                np.add.at(change, [x["first"] for x in found], 1)
-                np.add.at(change, [x["last"] + LENGTH for x in found], -1)
+                np.add.at(change, [x["first"] for x in found or ()], 1)
+                np.add.at(change, [x["last"] + LENGTH for x in found or ()], -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed.append(int(gone.sum()))
-                spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+                spans.append(int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum()))
                 left = text[~gone].tobytes()
                 digests.append(hashlib.sha256(left).hexdigest())
                 # Characters that lost some of their bytes go as a whole.
                 texts.append(left.decode("utf-8", "ignore") if keep_text else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(digests, pa.string()), pa.array(texts, pa.string())],
-                ["id", "digest", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            columns = [batch.column(0), pa.array(np.diff(ends)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                       pa.array(digests, pa.string()), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
     return run
 
 
@@ -272,15 +288,16 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     ``kept_text``.
 
     Null texts count as empty; texts under ``LENGTH`` bytes stay as they are.
-    Rows that repeat both doc_id and text are one document.  Other columns
+    A repeated row is another document with the same text.  Other columns
     are ignored; an empty table gives an empty result.
     """
     keys = ["id", "digest"]
-    texts = docs.selectExpr(f"coalesce(cast(doc_id as long), {-(1 << 63) + 1}) id", "coalesce(cast(text as string), '') text")
-    long = texts.where(f"octet_length(text) >= {LENGTH}").selectExpr("id", "xxhash64(text) digest", "text")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", f"coalesce(cast(doc_id as long), {-(1 << 63) + 1}) id",
+                            "coalesce(cast(text as string), '') text").selectExpr("doc_id", "id", "xxhash64(text) digest", "text")
+    long = texts.where(f"octet_length(text) >= {LENGTH}").select(*keys, "text")
     owned = long.mapInArrow(_document_anchors, "id long, digest long, anchor long")
     marked = settle(owned.join(repeated_anchors(long), "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors")))
-    stretches = settle(long.join(marked, keys).select(*keys, "text", "anchors").mapInArrow(
+    stretches = settle(long.where(may_be_among(marked)).join(marked, keys).select(*keys, "text", "anchors").mapInArrow(
         _stretches, "id long, digest long, first int, last int, border long, whole long"))
 
     kinds = stretches.groupBy("border", "whole").agg(
@@ -288,22 +305,18 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     whole = stretches.join(kinds.where("n > 1").select("border", "whole"), ["border", "whole"]).select(*keys, "first", "last")
     # Where stretches with one border anchor differ, one of each kind is looked at window by window.
     mixed = kinds.groupBy("border").count().where("count > 1").select("border")
-    open_ones = (kinds.join(mixed, "border").select("one.*", "border").groupBy(*keys)
-                 .agg(F.collect_list(F.struct("first", "last", "border")).alias("stretches")))
+    open_ones = settle(kinds.join(mixed, "border").select("one.*", "border").groupBy(*keys)
+                       .agg(F.collect_list(F.struct("first", "last", "border")).alias("stretches")))
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run, compare = _windows(parts)
-    blocks = settle(long.join(open_ones, keys).select(*keys, "text", "stretches").mapInArrow(run, _BLOCKS))
-    apart = blocks.where("part is not null").groupBy("part").applyInArrow(compare, "id long, digest long, first int, last int")
-    spans = (whole.union(blocks.where("part is null").select(*keys, "first", "last")).union(apart)
-             .groupBy(*keys).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
-    left = long.join(spans, keys).select(*keys, "text", "spans").mapInArrow(
-        _cut(keep_text), "id long, digest long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-
-    # Untouched texts are described where they are read; they travel only if they are asked for.
-    facts = docs.selectExpr("doc_id", f"coalesce(cast(doc_id as long), {-(1 << 63) + 1}) id",
-                            "xxhash64(coalesce(cast(text as string), '')) digest", "coalesce(cast(text as string), '') text")
-    facts = facts.selectExpr("doc_id", "id", "digest", "cast(octet_length(text) as long) n_bytes", "sha2(text, 256) own_sha256",
-                             *["text"] * keep_text)
-    return facts.join(left, keys, "left").selectExpr(
-        "doc_id", "n_bytes", "coalesce(n_removed, 0L) n_removed", "coalesce(n_spans, 0L) n_spans",
-        "coalesce(kept_sha256, own_sha256) kept_sha256", *["coalesce(kept_text, text) kept_text"] * keep_text)
+    apart = (long.where(may_be_among(open_ones)).join(open_ones, keys).select(*keys, "text", "stretches")
+             .mapInArrow(_open_texts(parts), "part int, n int, heads binary, size long, texts binary")
+             .groupBy("part").applyInArrow(_repeated_windows, "id long, digest long, first int, last int"))
+    spans = settle(whole.union(apart).groupBy(*keys).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+
+    # Only texts that lose something travel; all others are described where they are read.
+    touched = may_be_among(spans)
+    cut = (texts.where(touched).join(spans, keys, "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut(keep_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))
+    same = texts.where(~touched).selectExpr("doc_id", "cast(octet_length(text) as long) n_bytes", "0L n_removed", "0L n_spans",
+                                            "sha2(text, 256) kept_sha256", "text kept_text")
+    return cut.union(same).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * keep_text)
