@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwise.llm.components import settle
 from gridwise.llm.words import NOT_SPACE, blocks, mix, utf8, word_hashes, word_spans
 
 #: Frequent words are tokens; all others share hashed ones.
@@ -62,9 +63,12 @@ class WindowNetwork:
             np.subtract.at(self.around[k], context[k], back * 4)
 
 
-def first_weights() -> np.ndarray:
+def first_weights(token_counts: np.ndarray) -> np.ndarray:
+    """Small random weights around a network that predicts every token by its frequency."""
     random = np.random.default_rng(3)
-    return (random.standard_normal(sum(int(np.prod(s)) for s in _SHAPES)) * 0.1).astype(np.float32)
+    weights = random.standard_normal(sum(int(np.prod(s)) for s in _SHAPES)) * 0.1
+    weights[-TOKENS:] = np.log((token_counts + 0.5) / (token_counts + 0.5).sum())
+    return weights.astype(np.float32)
 
 
 def tokens(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,9 +102,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the frequent words of ``docs (text)``, and how often each token occurs."""
+    words = settle(word_counts(docs))
+    top = sorted((np.uint64(r["word"] % (1 << 64)), r["n"]) for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
+    counts = np.zeros(TOKENS)
+    for token, n in words.groupBy(F.expr(f"pmod(word, {SHARED})")).agg(F.sum("n")).collect():
+        counts[FREQUENT + token] = n
+    for token, (word, n) in enumerate(top):
+        counts[token] = n
+        counts[FREQUENT + int(word % np.uint64(SHARED))] -= n
+    return np.array([word for word, _ in top], np.uint64), counts
+
+
+def train(docs: DataFrame, frequent: np.ndarray, token_counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the network after ``rounds`` passes over all of ``docs (text)``."""
-    weights, context = first_weights(), docs.sparkSession.sparkContext
+    weights, context = first_weights(token_counts), docs.sparkSession.sparkContext
     for number in range(rounds):
         shared = context.broadcast((weights, frequent))
 
@@ -148,9 +165,8 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     repeated ones alike; other columns are ignored; an empty table gives an
     empty result.
     """
-    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((train(docs, frequent, rounds), frequent))
+    frequent, token_counts = vocabulary(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((train(docs, frequent, token_counts, rounds), frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, known = shared.value

@@ -20,7 +20,7 @@ from gridwise.llm.language_id import identify_languages
 from gridwise.llm.license_scan import license_notices
 from gridwise.llm.mixing import mix_report, split_quotas
 from gridwise.llm.near_duplicates import near_duplicate_groups
-from gridwise.llm.pseudo_likelihood import score_documents
+from gridwise.llm.pseudo_likelihood import score_documents, vocabulary
 from gridwise.llm.quality_rules import passing_documents, quality_verdicts
 from gridwise.llm.repeated_passages import remove_repeated_passages
 from gridwise.llm.suffix_runs import front_code, repeated_strings
@@ -159,6 +159,14 @@ def test_language_model_scores(docs):
     assert got[0].n_tokens == 0 and got[0].per_token is None
 
 
+def test_language_model_beats_word_frequencies(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    counts = vocabulary(table)[1]
+    counts = counts[counts > 0]
+    score, n = score_documents(table).selectExpr("sum(log_probability)", "sum(n_tokens)").first()
+    assert n == counts.sum() and score > (counts * np.log(counts / n)).sum()
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
