@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Parts in which the documents of one label are ranked.
+_SHARES = 64
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """One document in five, by the checksum of its id, is never learnt from."""
@@ -15,11 +18,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     """``(doc_id, text, label)``: for each value of ``label`` at most ``per_label`` documents.
 
     Documents are taken in the order of a hash of their id, so the sample is
-    random and repeats.  Ids are picked before any text is read.
+    random and repeats.  Ids are picked before any text is read, first within
+    shares of a label and then among those, so that no task ranks all of a
+    frequent label.
     """
+    first = "row_number() over (partition by {} order by xxhash64(_id), _id) as at"
     ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
            .select(F.col("doc_id").alias("_id"), F.col(label).alias("label"))
-           .selectExpr("*", "row_number() over (partition by label order by xxhash64(_id), _id) as at")
-           .where(F.col("at") <= per_label).drop("at"))
+           .withColumn("share", F.expr(f"pmod(xxhash64(_id, 1), {_SHARES})"))
+           .selectExpr("*", first.format("label, share")).where(F.col("at") <= per_label).drop("at")
+           .selectExpr("*", first.format("label")).where(F.col("at") <= per_label).drop("at", "share"))
     return (docs.select("doc_id", "text").where("text is not null").join(ids, F.col("doc_id") == F.col("_id"))
             .select("doc_id", "text", "label"))
