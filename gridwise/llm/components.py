@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.sources.store import ensure_checkpoint_dir
+from gridwise.sources.store import default_store, ensure_checkpoint_dir
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``settle``, as a Parquet table: smaller for many rows with few distinct values."""
+    store = default_store(df.sparkSession)
+    store.overwrite(df, "rows")
+    return store.read("rows")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``.
 

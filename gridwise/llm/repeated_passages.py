@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.llm.components import settle
+from gridwise.llm.components import settle, stored
 from gridwise.llm.suffix_runs import front_code, repeated_strings
 from gridwise.llm.words import _INVERSE, _PRIME, BYTE_VALUES, mix, powers, utf8
 
@@ -297,7 +297,7 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     long = texts.where(f"octet_length(text) >= {LENGTH}").select(*keys, "text")
     owned = long.mapInArrow(_document_anchors, "id long, digest long, anchor long")
     marked = settle(owned.join(repeated_anchors(long), "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors")))
-    stretches = settle(long.where(may_be_among(marked)).join(marked, keys).select(*keys, "text", "anchors").mapInArrow(
+    stretches = stored(long.where(may_be_among(marked)).join(marked, keys).select(*keys, "text", "anchors").mapInArrow(
         _stretches, "id long, digest long, first int, last int, border long, whole long"))
 
     kinds = stretches.groupBy("border", "whole").agg(
