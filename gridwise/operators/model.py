@@ -14,7 +14,8 @@ totals, so every prediction lies within the training range.
 
 Spark's forest depends on how its input is partitioned, even under a fixed
 seed, so training data is hash-partitioned and sorted on a fixed key before
-fitting: refitting the same input gives the same model.
+fitting, and means come from exact decimal sums: refitting the same input
+gives the same model, however it is split.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions.json_values import PREDICTION_KEY
 
 FEATURES = ["grid_level", "year", "month", "day"]
 DEFAULT_SEED = 20240101
+# Tasks that fit the forest, unless the session sets ``gridwise.train.partitions``
+# (raise it with the cluster; another number gives another, equally good forest).
 TRAIN_PARTITIONS = 16
+PARTITIONS_CONF = "gridwise.train.partitions"
 
 
 class NoTrainingRows(ValueError):
@@ -95,20 +99,27 @@ def training_rows(history: DataFrame) -> DataFrame:
                           F.month("dt").alias("month"), F.lit(1).alias("day"))
 
 
+def exact_mean(column: str) -> Column:
+    """Mean that does not depend on the order of the rows, as a float sum would."""
+    total = F.sum(F.col(column).cast("decimal(28,6)"))
+    return (total.cast("double") / F.count(column)).alias("grid_level")
+
+
 def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
                    max_depth: int = 8, max_bins: int = 64,
-                   partitions: int = TRAIN_PARTITIONS) -> Forecaster:
+                   partitions: int | None = None) -> Forecaster:
     """Fit the forest on every grid's usable monthly history.
 
     The label is each total divided by its grid's mean training total, so
     grids of very different size share one seasonal and yearly shape; the
     grid's level is also an input, so the shape may differ by size.
     """
+    partitions = partitions or int(history.sparkSession.conf.get(PARTITIONS_CONF, str(TRAIN_PARTITIONS)))
     train = training_rows(history)
     stats = (train.groupBy("grid_id")
-             .agg(F.avg("total_mwh").alias("grid_level"), F.min("total_mwh").alias("grid_min"),
+             .agg(exact_mean("total_mwh"), F.min("total_mwh").alias("grid_min"),
                   F.max("total_mwh").alias("grid_max")))
-    overall = train.agg(F.avg("total_mwh").alias("grid_level"),
+    overall = train.agg(exact_mean("total_mwh"),
                         F.min("total_mwh").alias("grid_min"),
                         F.max("total_mwh").alias("grid_max")).first().asDict()
     if overall["grid_level"] is None:

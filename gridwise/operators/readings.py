@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from gridwise.functions.dates import month_start, parse_date_text
 from gridwise.functions.values import nan_to_null, strip_whitespace
-from gridwise.operators.skew import salted_join
 
 LINE_KEY = ["batch_id", "row_num"]
 
@@ -75,9 +74,11 @@ def quarantine_lines(readings: DataFrame) -> DataFrame:
     Raw text and value are kept unchanged.  With ``import_lines`` this splits
     the distinct lines exactly in two.
     """
-    lines = distinct_lines(readings, ["plant_id", "date_text", "net_generation_mwh"])
+    # Few lines are bad, so they are picked before copies are looked for.
+    bad = readings.where(parse_date_text("date_text").isNull())
+    lines = distinct_lines(bad, ["plant_id", "date_text", "net_generation_mwh"])
     trimmed = F.btrim(F.col("date_text"), F.lit(" \t"))
-    return (lines.where(parse_date_text("date_text").isNull())
+    return (lines
             .select("batch_id", "row_num", "plant_id", "date_text", "net_generation_mwh",
                     F.when(trimmed.isNull() | (trimmed == ""), F.lit("missing_date"))
                      .otherwise(F.lit("bad_date")).alias("reason")))
@@ -92,9 +93,8 @@ def stack_plants(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """
     names = plants.select("plant_id", strip_whitespace("plant_name").alias("plant"))
     lines = parsed_lines(readings, dated=True, usable=True)
-    # Plants are unique by plant_id, so this join cannot multiply lines; it is
-    # salted so that one plant with a large share of all lines spreads out.
-    return (salted_join(lines, names, ["plant_id"], LINE_KEY, how="left")
+    # Plants are unique by plant_id, so this join cannot multiply lines.
+    return (lines.join(names, "plant_id", "left")
             .select("grid_id", "plant_id", "plant", "batch_id", "row_num", "dt", "mwh"))
 
 
@@ -159,8 +159,8 @@ def plant_pivot(readings: DataFrame, plants: DataFrame, n: int = 6) -> DataFrame
     those plants has a usable line.
     """
     slots = first_plants(plants, n).select("plant_id", "slot")
-    lines = salted_join(parsed_lines(readings, dated=True, usable=True), slots, ["plant_id"],
-                        LINE_KEY)
+    # Lines of other plants go before copies are looked for.
+    lines = parsed_lines(readings.join(slots, "plant_id"), extra=["slot"], dated=True, usable=True)
     wide = (lines.groupBy("grid_id", "dt").pivot("slot", list(range(1, n + 1)))
             .agg(F.avg("mwh")))
     return wide.select("grid_id", "dt", *[F.col(str(i)).alias(f"p{i}") for i in range(1, n + 1)])
@@ -292,7 +292,7 @@ def plant_capacity_factor(readings: DataFrame, plants: DataFrame) -> DataFrame:
     current = merge_readings(readings).where(F.col("mwh").isNotNull())
     caps = plants.select("plant_id", "capacity_mw")
     hours = F.dayofmonth(F.last_day("dt")) * 24
-    rows = (salted_join(current, caps, ["plant_id"], ["plant_id", "dt"])
+    rows = (current.join(caps, "plant_id")
             .select("grid_id", "plant_id", F.year("dt").alias("year"), "mwh", "capacity_mw",
                     hours.alias("hours"), (F.col("capacity_mw") * hours).alias("ceiling")))
     return (rows.groupBy("plant_id", "year")
@@ -315,13 +315,15 @@ def implausible_readings(readings: DataFrame, plants: DataFrame) -> DataFrame:
     with a parsed date and a usable value above its ceiling; ``ratio`` is the
     value over the ceiling.
     """
-    lines = parsed_lines(readings, extra=["source_file"], dated=True, usable=True)
+    lines = parsed_lines(readings, extra=["source_file"], dedupe=False, dated=True, usable=True)
     caps = plants.select("plant_id", "capacity_mw")
     ceiling = F.col("capacity_mw") * F.dayofmonth(F.last_day("dt")) * 24
-    return (salted_join(lines, caps, ["plant_id"], LINE_KEY)
+    # Few lines exceed their ceiling, so copies are looked for among those only.
+    return (lines.join(caps, "plant_id")
             .select("grid_id", "plant_id", "batch_id", "row_num", "source_file", "dt", "mwh",
                     ceiling.alias("ceiling_mwh"))
             .where(F.col("mwh") > F.col("ceiling_mwh"))
+            .dropDuplicates(LINE_KEY)
             .withColumn("ratio", F.col("mwh") / F.col("ceiling_mwh")))
 
 

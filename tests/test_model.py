@@ -30,6 +30,13 @@ def test_refit_gives_same_model(history, fitted):
     assert _scores(fitted, dates) == _scores(again, dates)
 
 
+def test_refit_does_not_depend_on_how_the_history_is_split(history, fitted):
+    dates = forecast.future_dates(history)
+    for parts in (1, 7):
+        again = model.fit_forecaster(history.repartition(parts), num_trees=8, max_depth=6)
+        assert _scores(fitted, dates) == _scores(again, dates)
+
+
 def test_reloaded_model_scores_the_same(spark, history, fitted, scratch):
     fitted.save(f"{scratch}/model")
     loaded = model.Forecaster.load(spark, f"{scratch}/model")
