@@ -2,8 +2,11 @@
 
 import pytest
 
+from gridwise.operators.readings import quarantine_lines
+from gridwise.operators.skew import salted_join
 from gridwise.plans import queries as q
 from gridwise.plans.reference_sql import REFERENCE_SQL
+from gridwise.sources.tables import load_table
 
 NO_STORE = [n for n in sorted(REFERENCE_SQL) if n not in {
     "rollup_baseline", "quarantine_bad_readings", "import_plant_readings", "merge_readings",
@@ -38,3 +41,14 @@ def test_preview_filter_reaches_the_scan(spark, data_root):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "row_num" in line]
     assert any("GreaterThanOrEqual(row_num,1)" in s and "LessThanOrEqual(row_num,5)" in s
                for s in scans)
+
+
+def test_copied_side_of_a_salted_join_is_not_broadcast(spark):
+    wide = spark.range(100).selectExpr("id row", "1 key")
+    plan = _plan(salted_join(wide, spark.range(3).selectExpr("1 key", "id"), ["key"], ["row"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_bad_dates_are_picked_before_the_shuffle(spark, data_root):
+    plan = _plan(quarantine_lines(load_table(spark, f"{data_root}/sf0.001", "plant_readings")))
+    assert "Filter" in plan[plan.rindex("Exchange"):]
