@@ -21,6 +21,8 @@ from gridwise.llm.repeated_passages import remove_repeated_passages
 from gridwise.sources.store import default_store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Documents whose shingle sets are at least this similar are near copies in training text.
+NEAR_PERCENT = 80
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies: the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicate_groups(docs, percent=NEAR_PERCENT).where("kept").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").select(*COLUMNS)
 
 
