@@ -1,11 +1,14 @@
 """Document scores from a masked language model: how well both sides predict every word.
 
 A small network sees the words around a position, two on each side, and
-predicts the hidden one.  It is trained on the whole corpus: every task
-takes gradient steps over its own documents, one masked position in
-sixteen, and the tasks' weights are averaged after each round.  A document
-scores the sum of the conditional log-probabilities of all its words, its
-pseudo-log-likelihood.
+predicts the hidden one.  Frequent words are predicted themselves, all others
+as one of some classes; a word's probability within its class follows from
+its count, so the model knows every word of the corpus and grows with it.
+
+Training masks every position of the corpus once: each task takes gradient
+steps over its own documents, and the tasks' weights are averaged after each
+round.  A document scores the sum of the conditional log-probabilities of
+all its words, its pseudo-log-likelihood.
 """
 
 from __future__ import annotations
@@ -14,53 +17,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.llm.components import settle
 from gridwise.llm.words import NOT_SPACE, blocks, mix, utf8, word_hashes, word_spans
 
-#: Frequent words are tokens; all others share hashed ones.
+#: Frequent words are tokens; all others share hashed ones, their classes.
 FREQUENT, SHARED = 191, 64
 TOKENS = FREQUENT + SHARED + 1
 _OUTSIDE = TOKENS - 1
 HIDDEN = 16
 WINDOW = (-2, -1, 1, 2)
+#: Each round masks an equal share of the positions; together they mask all.
 ROUNDS = 2
-MASK_ONE_IN = 16
 _STEP, _BATCH = 0.5, 256
-_SHAPES = ((len(WINDOW), TOKENS, HIDDEN), (HIDDEN, TOKENS), (TOKENS,))
+#: Weights from the words around to the hidden values, and from those and a bias to the tokens.
+_SHAPES = ((len(WINDOW), TOKENS, HIDDEN), (HIDDEN + 1, TOKENS))
+_PLACES, _ONES = np.arange(len(WINDOW))[:, None] * TOKENS, np.ones(TOKENS, np.float32)
 _PIECE = 4096
+#: Occurrences of rarer words that are counted in one task, and that are gathered before they are sent.
+_COUNTED, _GATHERED = 4_000_000, 1_000_000
 
 
 class WindowNetwork:
-    """Words around a position -> log-probabilities of the word in it."""
+    """Words around a position -> log-probabilities of the token in it."""
 
     def __init__(self, weights: np.ndarray):
-        ends = np.cumsum([int(np.prod(s)) for s in _SHAPES])
         self.weights = weights
-        self.around, self.out, self.bias = (x.reshape(s) for x, s in zip(np.split(weights, ends[:-1]), _SHAPES))
+        around, out = np.split(weights, [int(np.prod(_SHAPES[0]))])
+        self.around, self.out = around.reshape(_SHAPES[0]), out.reshape(_SHAPES[1])
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.around[k][context[k]] for k in range(len(WINDOW))))
+        """Hidden values, and a one for the bias."""
+        values = np.ones((context.shape[1], HIDDEN + 1), self.weights.dtype)
+        rows = (context + _PLACES).ravel()
+        sums = self.around.reshape(-1, HIDDEN).take(rows, axis=0).reshape(len(WINDOW), -1, HIDDEN).sum(axis=0)
+        np.tanh(sums, out=values[:, :HIDDEN])
+        return values
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        logits = self.hidden(context) @ self.out + self.bias
+        logits = self.hidden(context) @ self.out
         own = logits[np.arange(len(target)), target]
-        return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        return own - np.log(np.exp(logits, out=logits) @ _ONES)
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One gradient step."""
         hidden = self.hidden(context)
-        error = np.exp(np.minimum(hidden @ self.out + self.bias, 50))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(target)), target] -= 1
-        error *= _STEP / len(target)
-        back = (error @ self.out.T) * (1 - hidden ** 2)
-        self.out -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
-        for k in range(len(WINDOW)):
-            np.subtract.at(self.around[k], context[k], back * 4)
+        error = hidden @ self.out
+        np.exp(np.minimum(error, 50, out=error), out=error)
+        total = error @ _ONES
+        error[np.arange(len(target)), target] -= total
+        # Dividing the narrow side of the products by the totals spares a pass over all errors.
+        scale = (_STEP / len(target) / total)[:, None]
+        back = (error @ self.out[:HIDDEN].T) * scale * (1 - hidden[:, :HIDDEN] ** 2)
+        self.out -= (hidden * scale).T @ error
+        cells = (context + _PLACES)[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        moved = np.bincount(cells.ravel(), np.broadcast_to(back * 4, cells.shape).ravel(), self.around.size)
+        self.around -= moved.reshape(self.around.shape).astype(self.around.dtype)
 
 
 def first_weights(token_counts: np.ndarray) -> np.ndarray:
@@ -71,8 +87,8 @@ def first_weights(token_counts: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def tokens(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block of texts: the tokens, each text's first (one more at the end), and what stands around every token."""
+def tokens(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts: the tokens, each text's first (one more at the end), what stands around every token, and the words."""
     for _, data, ends in blocks(*utf8(column)):
         first, last, texts = word_spans(data, ends, NOT_SPACE)
         words = word_hashes(data, first, last)
@@ -85,7 +101,7 @@ def tokens(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[np.ndarray,
         for k, offset in enumerate(WINDOW):
             a, b = (slice(-offset, None), slice(None, offset)) if offset < 0 else (slice(None, -offset), slice(offset, None))
             context[k, a] = np.where(owner[a] == owner[b], found[b], _OUTSIDE)
-        yield found, texts, context
+        yield found, texts, context, words
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -116,7 +132,7 @@ def vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, frequent: np.ndarray, token_counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the network after ``rounds`` passes over all of ``docs (text)``."""
+    """Weights of the network after every position of ``docs (text)`` was masked once, in ``rounds`` shares."""
     weights, context = first_weights(token_counts), docs.sparkSession.sparkContext
     for number in range(rounds):
         shared = context.broadcast((weights, frequent))
@@ -125,9 +141,9 @@ def train(docs: DataFrame, frequent: np.ndarray, token_counts: np.ndarray, round
             start, known = shared.value
             network, seen = WindowNetwork(start.copy()), 0
             for batch in batches:
-                for found, _, around in tokens(batch.column(0), known):
-                    places = np.arange(len(found), dtype=np.uint64)
-                    masked = np.flatnonzero(mix(places + np.uint64(number << 32)) % np.uint64(MASK_ONE_IN) == 0)
+                for found, _, around, _ in tokens(batch.column(0), known):
+                    # A random order, the same in all rounds, so that one step sees many texts.
+                    masked = np.argsort(mix(np.arange(len(found), dtype=np.uint64)))[number::rounds]
                     for at in range(0, len(masked), _BATCH):
                         part = masked[at:at + _BATCH]
                         network.learn(around[:, part], found[part])
@@ -155,35 +171,100 @@ def train(docs: DataFrame, frequent: np.ndarray, token_counts: np.ndarray, round
     return weights
 
 
+def _by_word(words: np.ndarray, rows: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Occurrences of words in rows, for each part of the words: distinct words, how often each occurs, and the rows."""
+    order = np.lexsort((words, words % np.uint64(parts)))
+    words, rows = words[order], rows[order].astype(np.int32)
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(words)), bool), words[1:] != words[:-1]]))
+    distinct, n = words[first], np.diff(first, append=len(words)).astype(np.int32)
+    part = (distinct % np.uint64(parts)).astype(np.int64)
+    cut = np.flatnonzero(np.diff(part, prepend=-1))
+    for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(part)]):
+        stop = first[b] if b < len(first) else len(rows)
+        yield int(part[a]), distinct[a:b].tobytes(), n[a:b].tobytes(), rows[first[a]:stop].tobytes()
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    """Scored rows as they are, and for rows that hold words of this part the sum of the logarithms of their counts."""
+    scored = pc.list_flatten(table.column("scored").combine_chunks())
+    held = [(base, np.frombuffer(words, np.uint64), np.frombuffer(n, np.int32), np.frombuffer(rows, np.int32))
+            for base, words, n, rows in zip(*(table.column(k).to_pylist() for k in ("base", "words", "n", "rows")))]
+    known, which = np.unique(np.concatenate([x[1] for x in held]), return_inverse=True)
+    logs = np.log(np.maximum(1, np.bincount(which, np.concatenate([x[2] for x in held]), len(known))))[which]
+    ids, sums, at = [np.zeros(0, np.int64)], [np.zeros(0)], 0
+    for base, words, n, rows in held:
+        if len(words):
+            found, place = np.unique(rows, return_inverse=True)
+            ids.append(base + found.astype(np.int64))
+            sums.append(np.bincount(place, np.repeat(logs[at:at + len(words)], n)))
+            at += len(words)
+    more = np.concatenate(ids)
+    columns = [(more, pa.int64()), ([None] * len(more), pa.int64()), (np.zeros(len(more), np.int64), pa.int64()), (np.concatenate(sums), pa.float64())]
+    added = pa.Table.from_arrays([pa.array(x, kind) for x, kind in columns], _SCORED)
+    return pa.concat_tables([pa.Table.from_arrays(scored.flatten(), _SCORED), added])
+
+
+_SCORED = ["row", "doc_id", "n_tokens", "log_probability"]
+_SCORED_TYPES = "row long, doc_id long, n_tokens long, log_probability double"
+
+
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``(doc_id, n_tokens, log_probability, per_token)`` for every row of ``docs (doc_id, text)``.
 
     ``log_probability`` sums the natural logarithms over all words of the
-    text, ``per_token`` is their mean.  Vocabulary and network come from the
-    same documents.  Texts that are null, empty or blank have no tokens,
-    probability 0 (in logarithms) and no mean.  Rows are scored one by one,
-    repeated ones alike; other columns are ignored; an empty table gives an
-    empty result.
+    text, ``per_token`` is their mean.  A word outside the frequent ones has
+    the probability of its class, given the words around, times its share of
+    the class's occurrences.  Word counts and network come from the same
+    documents; the counts stay distributed.  Texts that are null, empty or
+    blank have no tokens, probability 0 (in logarithms) and no mean.  Rows
+    are scored one by one, repeated ones alike; other columns are ignored; an
+    empty table gives an empty result.
     """
     frequent, token_counts = vocabulary(docs)
+    class_logs = np.log(np.maximum(1, token_counts))
+    class_logs[:FREQUENT] = 0
+    parts = 1 + int(token_counts[FREQUENT:].sum()) // _COUNTED
     shared = docs.sparkSession.sparkContext.broadcast((train(docs, frequent, token_counts, rounds), frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, known = shared.value
-        network = WindowNetwork(weights)
+        network, task = WindowNetwork(weights), TaskContext.get().partitionId()
+        base = task << 40  # rows are numbered within their task
+        scored, rare, owners = [], [], []
+
+        def send() -> pa.RecordBatch:
+            rows = [(part, base, *packed, []) for part, *packed in _by_word(np.concatenate(rare), np.concatenate(owners), parts)]
+            rows.append((task % parts, base, b"", b"", b"", scored))
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.struct(
+                [(_SCORED[0], pa.int64()), (_SCORED[1], pa.int64()), (_SCORED[2], pa.int64()), (_SCORED[3], pa.float64())]))]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                              ["part", "base", "words", "n", "rows", "scored"])
+
         for batch in batches:
-            counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for found, texts, around in tokens(batch.column(1), known):
+            ids, row = batch.column(0).to_pylist(), 0
+            for found, texts, around, words in tokens(batch.column(1), known):
                 total = np.zeros(len(found) + 1)
-                for at in range(0, len(found), 4096):
-                    part = slice(at, at + 4096)
+                for at in range(0, len(found), _BATCH):
+                    part = slice(at, at + _BATCH)
                     total[1:][part] = network.log_probabilities(around[:, part], found[part])
+                total[1:] -= class_logs[found]
                 total = np.cumsum(total)
-                counts.append(np.diff(texts))
-                sums.append(total[texts[1:]] - total[texts[:-1]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],
-                                             ["doc_id", "n_tokens", "log_probability"])
+                n, sums = np.diff(texts), total[texts[1:]] - total[texts[:-1]]
+                outside = found >= FREQUENT
+                rare.append(words[outside])
+                owners.append(np.repeat(np.arange(len(n)) + len(scored), n)[outside])
+                scored += [(base + len(scored) + k, ids[row + k], *x) for k, x in enumerate(zip(n.tolist(), sums.tolist()))]
+                row += len(n)
+                if sum(map(len, rare)) >= _GATHERED:
+                    yield send()
+                    base += len(scored)
+                    scored, rare, owners = [], [], []
+        if scored:
+            yield send()
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, n_tokens long, log_probability double")
+    found = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+             .mapInArrow(run, f"part int, base long, words binary, n binary, rows binary, scored array<struct<{_SCORED_TYPES}>>")
+             .groupBy("part").applyInArrow(_add_counts, _SCORED_TYPES))
+    return (found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+                                     F.sum("log_probability").alias("log_probability")).drop("row")
             .withColumn("per_token", F.expr("case when n_tokens > 0 then log_probability / n_tokens end")))

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,11 +21,12 @@ from gridwise.llm.language_id import identify_languages
 from gridwise.llm.license_scan import license_notices
 from gridwise.llm.mixing import mix_report, split_quotas
 from gridwise.llm.near_duplicates import near_duplicate_groups
-from gridwise.llm.pseudo_likelihood import score_documents, vocabulary
+from gridwise.llm.pseudo_likelihood import score_documents, word_counts
 from gridwise.llm.quality_rules import passing_documents, quality_verdicts
 from gridwise.llm.repeated_passages import remove_repeated_passages
 from gridwise.llm.suffix_runs import front_code, repeated_strings
 from gridwise.llm.toxicity import score_toxicity
+from gridwise.llm.words import NOT_SPACE, utf8, word_hashes, word_spans
 
 _random = random.Random(4)
 _WORDS = ["".join(_random.choices("abcdeéß", k=6)) for _ in range(300)]
@@ -159,10 +161,25 @@ def test_language_model_scores(docs):
     assert got[0].n_tokens == 0 and got[0].per_token is None
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    # Two of the many words outside the frequent ones, of one class, in the same surroundings.
+    words = [f"w{k}" for k in range(4000)]
+    frequent = [f"f{k}" for k in range(191)]
+    column = pa.array(words)
+    data, ends = utf8(column)
+    first, last, _ = word_spans(data, ends, NOT_SPACE)
+    classes = word_hashes(data, first, last) % np.uint64(64)
+    often, once = np.flatnonzero(classes == classes[0])[:2].tolist()
+    rows = [(0, " ".join(frequent * 60)), (1, " ".join(words)), (2, " ".join([words[often]] * 30)),
+            (3, f"f1 f2 {words[often]} f3 f4"), (4, f"f1 f2 {words[once]} f3 f4"), (4, f"f1 f2 {words[once]} f3 f4")]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).where("doc_id > 2").collect()
+    score = {r.doc_id: r.log_probability for r in got}
+    assert len(got) == 3 and score[3] - score[4] == pytest.approx(np.log(32 / 3), abs=1e-4)
+
+
 def test_language_model_beats_word_frequencies(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    counts = vocabulary(table)[1]
-    counts = counts[counts > 0]
+    counts = np.array([r.n for r in word_counts(table).collect()])
     score, n = score_documents(table).selectExpr("sum(log_probability)", "sum(n_tokens)").first()
     assert n == counts.sum() and score > (counts * np.log(counts / n)).sum()
 
