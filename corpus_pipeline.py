@@ -25,22 +25,36 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 NEAR_PERCENT = 80
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key`` that tells them apart where doc_ids repeat or are missing."""
+    return docs.select(*COLUMNS, F.xxhash64(F.isnull("doc_id"), "doc_id", "text").alias("key"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
     return passing_documents(docs.select(*COLUMNS))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs, percent=NEAR_PERCENT).where("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of every group of near copies: the one with the smallest doc_id.
+
+    Rows count by their text, whatever their doc_id: different texts under
+    one doc_id all stay, and so do those without a doc_id.  Within a group, a
+    row without one is kept only if no other has any.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"), percent=NEAR_PERCENT)
+    order = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    kept = (keyed.select("key", "doc_id").distinct()
+            .join(groups.select(F.col("doc_id").alias("key"), "component_id").distinct(), "key")
+            .groupBy("component_id").agg(F.min_by("key", order).alias("key")).select("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that several of them share; emptied ones go."""
-    left = remove_repeated_passages(docs, keep_text=True).select("doc_id", "kept_text")
-    rest = docs.select("doc_id", "lang", "source").join(left, "doc_id").where("length(kept_text) > 0")
-    return rest.select("doc_id", F.col("kept_text").alias("text"), "lang", "source",
+    left = remove_repeated_passages(docs, keep_text=True, carry=("lang", "source")).where("length(kept_text) > 0")
+    return left.select("doc_id", F.col("kept_text").alias("text"), "lang", "source",
                        F.char_length("kept_text").cast("long").alias("n_chars"))
 
 
@@ -49,8 +63,10 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A copy of which the mix takes only the first words is cut after them.
     """
-    mixed, _ = mix_sources(docs)
-    taken = (docs.select(*COLUMNS).join(mixed, "doc_id")
+    # Texts of different sources may have become equal; the mix takes each for its own source.
+    keyed = _keyed(docs).withColumn("key", F.xxhash64("key", F.isnull("source"), "source"))
+    mixed, _ = mix_sources(keyed.select(F.col("key").alias("doc_id"), "text", "source"))
+    taken = (keyed.join(mixed.withColumnRenamed("doc_id", "key"), "key")
              .withColumn("size", F.expr(r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')")))
     cut = F.expr(r"array_join(slice(regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0), 1, cast(words as int)), '')")
     text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text"))

@@ -255,7 +255,7 @@ def may_be_among(keys: DataFrame) -> Column:
 
 
 def _cut(keep_text: bool):
-    """(doc_id, text, spans) -> what is left of a text."""
+    """(doc_id, text, spans, carried) -> what is left of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, digests, texts = [], [], [], []
@@ -273,27 +273,30 @@ def _cut(keep_text: bool):
                 # Characters that lost some of their bytes go as a whole.
                 texts.append(left.decode("utf-8", "ignore") if keep_text else None)
             columns = [batch.column(0), pa.array(np.diff(ends)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                       pa.array(digests, pa.string()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                       pa.array(digests, pa.string()), pa.array(texts, pa.string()), *batch.columns[3:]]
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", *batch.schema.names[3:]]
+            yield pa.RecordBatch.from_arrays(columns, names)
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every row of ``docs (doc_id, text)`` without the passages that also occur elsewhere.
 
     A byte goes if a string of ``LENGTH`` bytes that covers it also starts at
     another place, in the same document or another; strings are judged on
     the texts as given and never cross documents.  Returns ``doc_id,
     n_bytes, n_removed, n_spans, kept_sha256``, and with ``keep_text`` also
-    ``kept_text``.
+    ``kept_text``.  The string columns named in ``carry`` follow unchanged.
 
     Null texts count as empty; texts under ``LENGTH`` bytes stay as they are.
-    A repeated row is another document with the same text.  Other columns
+    A repeated row is another document with the same text; rows without a
+    doc_id are documents like any other.  Other columns
     are ignored; an empty table gives an empty result.
     """
-    keys = ["id", "digest"]
+    keys, carried = ["id", "digest"], [f"carried_{k}" for k in range(len(carry))]
     texts = docs.selectExpr("cast(doc_id as long) doc_id", f"coalesce(cast(doc_id as long), {-(1 << 63) + 1}) id",
-                            "coalesce(cast(text as string), '') text").selectExpr("doc_id", "id", "xxhash64(text) digest", "text")
+                            "coalesce(cast(text as string), '') text", *[f"`{name}` {own}" for name, own in zip(carry, carried)]
+                            ).selectExpr("doc_id", "id", "xxhash64(text) digest", "text", *carried)
     long = texts.where(f"octet_length(text) >= {LENGTH}").select(*keys, "text")
     owned = long.mapInArrow(_document_anchors, "id long, digest long, anchor long")
     marked = settle(owned.join(repeated_anchors(long), "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors")))
@@ -315,8 +318,10 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
 
     # Only texts that lose something travel; all others are described where they are read.
     touched = may_be_among(spans)
-    cut = (texts.where(touched).join(spans, keys, "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut(keep_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))
+    cut = (texts.where(touched).join(spans, keys, "left").select("doc_id", "text", "spans", *carried).mapInArrow(
+        _cut(keep_text), ", ".join(["doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
+                                    *[f"{own} string" for own in carried]])))
     same = texts.where(~touched).selectExpr("doc_id", "cast(octet_length(text) as long) n_bytes", "0L n_removed", "0L n_spans",
-                                            "sha2(text, 256) kept_sha256", "text kept_text")
-    return cut.union(same).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * keep_text)
+                                            "sha2(text, 256) kept_sha256", "text kept_text", *carried)
+    return cut.union(same).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * keep_text,
+                                  *[F.col(own).alias(name) for name, own in zip(carry, carried)])

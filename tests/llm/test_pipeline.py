@@ -21,3 +21,20 @@ def test_near_copies_of_four_fifths_are_one_document(spark):
     other = [f"new{k}" if k in (30, 60, 90, 120, 150, 180) else w for k, w in enumerate(_prose(200, 1).split())]  # 0.73
     docs = _docs(spark, [(1, " ".join(words), "en", "s"), (2, " ".join(edited), "en", "s"), (3, " ".join(other), "en", "s")])
     assert {r.doc_id for r in pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
+def test_repeated_and_missing_ids_lose_no_document(spark):
+    long, short = _prose(120, 2), _prose(20, 3)
+    rows = [(1, long, "en", "s"), (1, long, "en", "s"), (2, short, "de", "t"), (2, short, "de", "t"),
+            (3, _prose(90, 4), "en", "s"), (3, _prose(90, 5), "fr", "t"),
+            (None, _prose(90, 6), "en", "s"), (None, _prose(30, 7), "fr", None), (None, long, "en", "s")]
+    docs = _docs(spark, rows)
+    want = sorted(set(rows[:-1]), key=repr)
+    for stage in (pipeline.one_of_each_group, pipeline.without_repeated_passages):
+        docs = stage(spark, docs, "").localCheckpoint()
+        assert sorted(((r.doc_id, r.text, r.lang, r.source) for r in docs.collect()), key=repr) == want
+    mixed = pipeline.mixed_to_weights(spark, docs, "").collect()
+    copies = [(r.doc_id, r.lang, r.source) for r in mixed]
+    assert {i for i, *_ in copies} >= {None} and all(copies.count(x) <= 3 for x in copies)
+    size = sum(len(text.split()) for _, text, *_ in want)
+    assert abs(sum(len(r.text.split()) for r in mixed) - size) <= 3
