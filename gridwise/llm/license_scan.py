@@ -5,6 +5,7 @@ word with the highest inverse document frequency of each wording is looked
 up; every place where it stands fixes where the whole wording would start,
 and the other words are compared there by relative position.  A wording
 counts if enough of its words are in place and its key phrase is complete.
+A licence has several wordings; its full name is one that needs no others.
 All of it is SQL expressions within a row: no shuffle and no Python.
 """
 
@@ -33,14 +34,34 @@ PHRASES = (
     Wording("gpl", "general public license", share=1.0),
     Wording("reserved", "all rights reserved", share=1.0),
 )
-#: Longer notices and the openings of licence texts.
+#: Names of one licence, which count wherever they are complete, and openings of notices and licence texts.
 NOTICES = (
-    Wording("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Wording("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    *(Wording(label, text, share=1.0) for label, text in (
+        ("cc-by-nc", "cc by nc"),
+        ("cc-by-nc", "creative commons attribution noncommercial"),
+        ("cc-by-sa", "cc by sa"),
+        ("cc-by-sa", "creative commons attribution sharealike"),
+        # With "gnu" right before it, the name is not that of the lesser or the Affero licence.
+        ("gpl-3.0", "gnu general public license version 3"),
+        ("gpl-3.0", "gnu general public license v3"),
+        ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3"),
+        ("gpl-3.0", "gnu general public license as published by the free software foundation version 3"),
+        ("gpl-2.0", "gnu general public license version 2"),
+        ("gpl-2.0", "gnu general public license v2"),
+        ("gpl-2.0", "gnu general public license as published by the free software foundation either version 2"),
+        ("gpl-2.0", "gnu general public license as published by the free software foundation version 2"),
+        ("apache-2.0", "apache license version 2"),
+        ("apache-2.0", "apache license 2 0"),
+        ("mit", "mit license"),
+        ("bsd", "bsd license"),
+        ("bsd", "bsd 2 clause"),
+        ("bsd", "bsd 3 clause"),
+        ("mpl-2.0", "mozilla public license version 2"),
+        ("mpl-2.0", "mozilla public license v 2 0"),
+        ("mpl-2.0", "mozilla public license 2 0"),
+    )),
     Wording("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     Wording("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Wording("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
-    Wording("mit", "released under the mit license", "mit license"),
     Wording("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
     Wording("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
             "source and binary forms"),
@@ -52,14 +73,17 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def rare_words(wordings: tuple[Wording, ...]) -> list[tuple[str, int]]:
-    """The word to look up for each wording, and its position: highest IDF among the wordings, then longest."""
+    """The word to look up for each wording, and its position: highest IDF among the wordings, then longest.
+
+    Single characters, such as version numbers, are too common in texts to be looked up.
+    """
     held = Counter(w for x in wordings for w in set(x.text.split()))
     idf = {w: math.log(len(wordings) / n) for w, n in held.items()}
     picked = []
     for x in wordings:
         words = x.text.split()
         inside = words if not x.key else x.key.split()
-        word = max(inside, key=lambda w: (idf[w], len(w)))
+        word = max(inside, key=lambda w: (len(w) > 1, idf[w], len(w)))
         picked.append((word, _place(words, inside) + inside.index(word)))
     return picked
 
