@@ -14,6 +14,7 @@ from gridwise.llm.language_id import identify_languages
 from gridwise.llm.license_scan import license_notices
 from gridwise.llm.mixing import mix_report
 from gridwise.llm.near_duplicates import near_duplicate_groups
+from gridwise.llm.personal_data import personal_data_report
 from gridwise.llm.pseudo_likelihood import score_documents
 from gridwise.llm.quality_rules import quality_verdicts
 from gridwise.llm.repeated_passages import remove_repeated_passages
@@ -72,3 +73,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_notices(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data_report(_table(spark, data_dir, "documents"))
