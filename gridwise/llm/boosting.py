@@ -13,16 +13,20 @@ import numpy as np
 ROUNDS = 12
 DEPTH = 3
 RATE = 0.4
+#: Examples on either side of a split, at least: a few odd ones make no rule.
+SMALLEST = 10
 _PRIOR = 1.0
 
 
-def _grow(x: np.ndarray, slope: np.ndarray, weight: np.ndarray, rows: np.ndarray, depth: int) -> tuple | float:
+def _grow(x: np.ndarray, n: np.ndarray, slope: np.ndarray, weight: np.ndarray, rows: np.ndarray, depth: int) -> tuple | float:
     """A tree ``(feature, limit, below, above)`` down to its leaf values."""
     total, mass = slope[rows].sum(), weight[rows].sum()
     best = (1e-6, None, None)
     for feature in range(x.shape[1] if depth else 0):
         for limit in np.unique(x[rows, feature])[1:].tolist():
             low = rows[x[rows, feature] < limit]
+            if not SMALLEST <= n[low].sum() <= n[rows].sum() - SMALLEST:
+                continue
             s, m = slope[low].sum(), weight[low].sum()
             gain = s * s / (m + _PRIOR) + (total - s) ** 2 / (mass - m + _PRIOR) - total * total / (mass + _PRIOR)
             if gain > best[0]:
@@ -31,8 +35,8 @@ def _grow(x: np.ndarray, slope: np.ndarray, weight: np.ndarray, rows: np.ndarray
     if feature is None:
         return float(RATE * total / (mass + _PRIOR))
     below = x[rows, feature] < limit
-    return (feature, limit, _grow(x, slope, weight, rows[below], depth - 1),
-            _grow(x, slope, weight, rows[~below], depth - 1))
+    return (feature, limit, _grow(x, n, slope, weight, rows[below], depth - 1),
+            _grow(x, n, slope, weight, rows[~below], depth - 1))
 
 
 def tree_value(tree: tuple | float, x: np.ndarray) -> np.ndarray:
@@ -48,7 +52,7 @@ def fit_trees(x: np.ndarray, n: np.ndarray, positive: np.ndarray) -> list[tuple
     margin = np.zeros(len(x))
     for _ in range(ROUNDS):
         chance = 1 / (1 + np.exp(-margin))
-        trees.append(_grow(x, positive - n * chance, n * chance * (1 - chance), np.arange(len(x)), DEPTH))
+        trees.append(_grow(x, n, positive - n * chance, n * chance * (1 - chance), np.arange(len(x)), DEPTH))
         margin += tree_value(trees[-1], x)
     return trees
 
