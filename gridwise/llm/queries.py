@@ -15,6 +15,7 @@ from gridwise.llm.license_scan import license_notices
 from gridwise.llm.mixing import mix_report
 from gridwise.llm.near_duplicates import near_duplicate_groups
 from gridwise.llm.personal_data import personal_data_report
+from gridwise.llm.phrases import mine_phrases
 from gridwise.llm.pseudo_likelihood import score_documents
 from gridwise.llm.quality_rules import quality_verdicts
 from gridwise.llm.repeated_passages import remove_repeated_passages
@@ -78,3 +79,8 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data_report(_table(spark, data_dir, "documents"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
