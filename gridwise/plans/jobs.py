@@ -14,15 +14,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwise.functions.dates import parse_date_text
+from gridwise.functions.values import nan_to_null
 from gridwise.operators import disruption as dis
 from gridwise.operators import forecast as fc
 from gridwise.operators import model as mdl
 from gridwise.operators import outage as out
 from gridwise.operators import readings as rd
+from gridwise.sources import uploads as up
 from gridwise.sources.store import TableStore, with_load_month
 
 READINGS = "readings"
 QUARANTINE = "quarantine"
+INCOMING = "incoming_lines"
+RECORDS = "csv_records"
+UPLOAD_COUNTS = "upload_counts"
+UPLOAD_REPORT = "upload_report"
 BASELINE = "baseline"
 FEATURES = "features"
 PREDICTIONS = "predictions"
@@ -38,18 +45,51 @@ READINGS_KEY = ["load_month", "batch_id", "row_num"]
 def import_readings(uploads: DataFrame, store: TableStore) -> DataFrame:
     """Import uploaded lines: quarantine bad dates, append the rest once.
 
-    ``uploads`` has the ``plant_readings`` columns.  Accepted lines go to the
+    ``uploads`` has the ``plant_readings`` columns, in any order and with
+    others beside them; without a date or a generation column it is rejected.
+    Lines are parsed once and stored, then split.  Accepted ones go to the
     readings table, partitioned by month of loading; the append skips lines
-    already imported, and its anti-join only reads the partitions the new
-    lines touch.  Returns accepted and rejected line counts per upload.
+    already imported, and reads only the partitions the new lines touch.
+    Returns accepted and rejected line counts per upload, kept as the
+    ``upload_counts`` of the latest import.
     """
-    bad = rd.quarantine_lines(uploads)
-    store.append_new(bad, QUARANTINE, ["batch_id", "row_num"])
-    good = with_load_month(rd.import_lines(uploads))
-    store.append_new(good, READINGS, READINGS_KEY, partition_by=["load_month"])
+    missing = {"date_text", "net_generation_mwh"} - set(uploads.columns)
+    if missing:
+        raise ValueError(f"the upload lacks {', '.join(sorted(missing))}")
+    store.overwrite(rd.parsed_lines(uploads, extra=["loaded_at", "date_text", "net_generation_mwh"]), INCOMING)
+    lines = store.read(INCOMING)
     dated = F.col("dt").isNotNull()
-    return (rd.parsed_lines(uploads).groupBy("batch_id")
-            .agg(F.count_if(dated).alias("accepted"), F.count_if(~dated).alias("rejected")))
+    store.append_new(rd.quarantine_lines(lines.where(~dated)), QUARANTINE, ["batch_id", "row_num"])
+    good = lines.where(dated).select("grid_id", "plant_id", "batch_id", "row_num", "dt", "mwh", "loaded_at")
+    store.append_new(with_load_month(good), READINGS, READINGS_KEY, partition_by=["load_month"])
+    store.overwrite(lines.groupBy("batch_id").agg(F.count_if(dated).alias("accepted"), F.count_if(~dated).alias("rejected")),
+                    UPLOAD_COUNTS)
+    return store.read(UPLOAD_COUNTS)
+
+
+def import_csv_uploads(folder: str, plants: DataFrame, store: TableStore) -> DataFrame:
+    """Import every CSV upload under ``folder``, laid out as ``plant_id=<id>/<file>.csv``.
+
+    Files lacking the date or the generation column are rejected whole.  Of
+    the others, lines whose date parses are appended to the readings table
+    and the rest quarantined; a rerun appends nothing twice.  Returns one row
+    per file, kept as the table ``upload_report``: its status, its lines,
+    how many were accepted, and their total.
+    """
+    spark = plants.sparkSession
+    store.overwrite(up.read_upload_records(spark, folder), RECORDS)
+    records = store.read(RECORDS)
+    files = up.upload_files(spark, folder, records)
+    import_readings(up.uploads_as_readings(records, files, plants), store)
+    dated = parse_date_text("date_text").isNotNull()
+    value = F.when(dated, nan_to_null("net_generation_mwh"))
+    sums = records.groupBy("source_file").agg(F.count_if(dated).alias("n_dated"), F.sum(value).alias("total_mwh"))
+    imported = F.col("status") == "imported"
+    accepted = F.when(imported, F.col("n_dated")).otherwise(0)
+    store.overwrite(files.join(sums, "source_file", "left").select(
+        "source_file", "plant_id", "status", "n_lines", accepted.alias("n_accepted"), (F.col("n_lines") - accepted).alias("n_rejected"),
+        F.when(imported, F.col("total_mwh")).alias("total_mwh")), UPLOAD_REPORT)
+    return store.read(UPLOAD_REPORT)
 
 
 def imported_readings(store: TableStore) -> DataFrame:
@@ -166,6 +206,20 @@ def import_and_refresh(uploads: DataFrame, store: TableStore,
     return forecast_refresh(baseline, forecaster, store).forecast
 
 
+def import_and_rescore(uploads: DataFrame, store: TableStore) -> DataFrame:
+    """Import uploads and bring all scores up to date with the saved model.
+
+    The model under ``MODEL`` is only read.  Features, history scores and the
+    24-month forecast are overwritten, for grids it has never seen too: those
+    are scored at the overall level of its training data.  Returns the
+    forecast.
+    """
+    forecaster = mdl.Forecaster.load(uploads.sparkSession, store.path(MODEL))
+    import_readings(uploads, store)
+    baseline = rebuild_baseline(store).select("grid_id", "dt", "total_mwh")
+    return forecast_refresh(baseline, forecaster, store).forecast
+
+
 def disruption_report(disruptions: DataFrame, store: TableStore) -> DataFrame:
     """Write timeline, windows and impact tables; return the impact table."""
     store.overwrite(dis.disruption_timeline(disruptions), "disruption_timeline")

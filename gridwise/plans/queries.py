@@ -313,6 +313,17 @@ def import_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.import_and_refresh(_t(spark, data_dir, "plant_readings"), default_store(spark))
 
 
+def import_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and saves a model on the lines up to the cutoff, then imports the rest and rescores with it."""
+    store = default_store(spark)
+    lines = _t(spark, data_dir, "plant_readings")
+    is_new = F.col("loaded_at") >= F.lit(REFRESH_CUTOFF).cast("timestamp")
+    jobs.import_readings(lines.where(~is_new), store)
+    history = jobs.rebuild_baseline(store).where(F.col("total_mwh").isNotNull())
+    model.fit_forecaster(history).save(store.path(jobs.MODEL))
+    return jobs.import_and_rescore(lines.where(is_new), store)
+
+
 # -- outages -----------------------------------------------------------------
 def scenario_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress scenarios with trimmed labels and multipliers."""

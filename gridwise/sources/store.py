@@ -129,7 +129,8 @@ class TableStore:
         The table's files are listed when the plan is built, before anything
         is written, so the anti-join sees only earlier appends.  When the
         table is partitioned and the key includes the partition columns, the
-        anti-join reads only the partitions the new rows touch.  Rows are
+        anti-join reads only the partitions the new rows touch; ``df`` is then
+        read twice and should itself be a stored table.  Rows are
         range-partitioned by partition and key before writing, so each
         partition gets few files per append, and one holding a large share
         of the rows is still split over several tasks.
@@ -150,13 +151,12 @@ class TableStore:
         writer.parquet(self.path(name))
 
     def _touched_partitions(self, existing: DataFrame, new: DataFrame, column: str) -> DataFrame:
-        """``existing`` limited to the range of partitions that ``new`` writes to.
+        """``existing`` limited to the partitions that ``new`` writes to.
 
-        Only the smallest and the largest partition value (load months) are
-        fetched; they become a partition filter.
+        Their values are fetched: as many as the folders that the append
+        creates or adds to.
         """
-        low, high = new.agg(F.min(column), F.max(column)).first()
-        return existing.where(F.col(column).between(low, high))
+        return existing.where(F.col(column).isin([r[0] for r in new.select(column).distinct().collect()]))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str],
                              reads_table: bool = True, spread: tuple[str, ...] = ()) -> None:

@@ -1,68 +1,77 @@
-"""CSV uploads: columns bound by name, extra columns dropped, bad files rejected."""
+"""CSV uploads: columns bound by name, bad files rejected, good lines imported once.  All uploads are made up."""
 
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from gridwise.plans import jobs
 from gridwise.sources.store import TableStore
-from gridwise.sources.uploads import read_upload_lines, upload_check, uploads_as_readings
-
-
-def _write(folder, name, text):
-    path = f"{folder}/{name}"
-    with open(path, "w") as fh:
-        fh.write(text)
-    return path
-
-
-def test_upload_files_bind_by_name_and_import_once(spark, scratch):
-    up = f"{scratch}/uploads"
-    os.makedirs(up)
-    # Made-up uploads: one in the usual layout, one reordered with an extra column,
-    # one lacking the generation column.
-    _write(up, "a.csv", "\ufeffDATE,Net Generation (MWh)\r\nMon Jan 01 2001,10.5\r\n\r\n"
-           "Thu Feb 01 2001,n/a\r\n")
-    _write(up, "b.csv", 'note,Net Generation (MWh),DATE\n"x, y",7,2001-03-01\nz,8,Fri Feb 30 2001\n')
-    _write(up, "c.csv", "DATE,Output\nMon Jan 01 2001,1\n")
-    lines = read_upload_lines(spark, up)
-    checks = {r.source_file.rsplit("/", 1)[1]: (r.n_lines, r.accepted)
-              for r in upload_check(lines).collect()}
-    assert checks == {"a.csv": (2, True), "b.csv": (2, True), "c.csv": (1, False)}
-
-    files = [r.source_file for r in lines.select("source_file").distinct().collect()]
-    t = dt.datetime(2021, 5, 1)
-    manifest = spark.createDataFrame(
-        [(f, 7, 1, i + 100, t) for i, f in enumerate(sorted(files))],
-        "source_file string, plant_id bigint, grid_id bigint, batch_id bigint, loaded_at timestamp")
-    readings_df = uploads_as_readings(lines, manifest)
-    got = sorted((r.source_file.rsplit("/", 1)[1], r.row_num, r.date_text, r.net_generation_mwh)
-                 for r in readings_df.collect())
-    assert got == [("a.csv", 1, "Mon Jan 01 2001", 10.5), ("a.csv", 2, "Thu Feb 01 2001", None),
-                   ("b.csv", 1, "2001-03-01", 7.0), ("b.csv", 2, "Fri Feb 30 2001", 8.0)]
+from gridwise.sources.tables import TABLE_SCHEMAS
+from gridwise.sources.uploads import read_upload_records
 
+
+@pytest.fixture()
+def folder(scratch):
+    files = {
+        "plant_id=1/a.csv": "﻿DATE,Net Generation (MWh)\r\nMon Jan 01 2001,10.5\r\n\r\nThu Feb 01 2001,n/a\r\n",
+        "plant_id=2/b.csv": 'note,Net Generation (MWh),DATE\n"x, ""y""\nDATE, z",7, 2001-03-01\t\nz,8,Fri Feb 30 2001\nz,NaN,2001-04-01\n',
+        "plant_id=2/c.csv": "DATE,Output\nMon Jan 01 2001,1\n",
+        "plant_id=3/d.csv": "DATE,Net Generation (MWh)\n",
+        "plant_id=4/e.csv": "DATE,Net Generation (MWh)\n,\n" + "".join(f"2001-01-01,{k}\n" for k in range(5000)),
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/up/{name}"), exist_ok=True)
+        with open(f"{scratch}/up/{name}", "w", newline="") as f:
+            f.write(text)
+    return f"{scratch}/up"
+
+
+def _plants(spark):
+    return spark.createDataFrame([(1, 70), (2, 70), (4, 80)], "plant_id long, grid_id long")
+
+
+def test_import_reports_each_file_and_appends_once(spark, folder, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    jobs.import_readings(readings_df, store)
-    report = jobs.import_readings(readings_df, store)  # a rerun appends nothing
-    counts = {r.batch_id: (r.accepted, r.rejected) for r in report.collect()}
-    assert sorted(counts.values()) == [(1, 1), (2, 0)]
-    assert store.read(jobs.READINGS).count() == 3
-    assert store.read(jobs.QUARANTINE).where(F.col("reason") == "bad_date").count() == 1
-
-
-def test_line_numbers_exact_when_files_are_split(spark, scratch):
-    # A made-up upload large enough to be read as several blocks.
-    up = f"{scratch}/big"
-    os.makedirs(up)
-    body = "\n".join(f"Mon Jan 01 {2000 + i % 20},{i}" for i in range(1, 20001))
-    _write(up, "big.csv", "DATE,Net Generation (MWh)\n" + body + "\n")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        lines = read_upload_lines(spark, up)
-        assert spark.read.text(up).rdd.getNumPartitions() > 3
-        got = [(r.row_num, r.value_text) for r in lines.orderBy("row_num").collect()]
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert got == [(i, str(i)) for i in range(1, 20001)]
+    want = {"a.csv": (1, "imported", 2, 2, 0, 10.5), "b.csv": (2, "imported", 3, 2, 1, 7.0), "c.csv": (2, "rejected", 1, 0, 1, None),
+            "d.csv": (3, "empty", 0, 0, 0, None), "e.csv": (4, "imported", 5001, 5000, 1, 12497500.0)}
+    for _ in range(2):
+        report = jobs.import_csv_uploads(folder, _plants(spark), store).collect()
+        assert {r.source_file.rsplit("/", 1)[1]: tuple(r)[1:] for r in report} == want
+        assert store.read(jobs.READINGS).count() == 5004
+        assert sorted((r.plant_id, r.date_text or "", r.reason) for r in store.read(jobs.QUARANTINE).collect()) == [
+            (2, "Fri Feb 30 2001", "bad_date"), (4, "", "missing_date")]
+    lines = jobs.imported_readings(store).where("plant_id < 3").collect()
+    assert sorted((r.grid_id, r.plant_id, r.row_num, r.dt, r.mwh) for r in lines if r.mwh) == [
+        (70, 1, 1, dt.date(2001, 1, 1), 10.5), (70, 2, 1, dt.date(2001, 3, 1), 7.0)]
+
+
+def test_records_keep_their_text(spark, folder):
+    texts = {r.date_text for r in read_upload_records(spark, folder).where("plant_id = 2").collect()}
+    assert texts == {" 2001-03-01\t", "Fri Feb 30 2001", "2001-04-01", "Mon Jan 01 2001"}
+
+
+def test_tables_without_a_required_column_are_rejected(spark, scratch):
+    lines = spark.createDataFrame([], TABLE_SCHEMAS["plant_readings"]).drop("date_text")
+    with pytest.raises(ValueError, match="date_text"):
+        jobs.import_readings(lines, TableStore(spark, scratch))
+
+
+def test_rescoring_leaves_the_saved_model_alone(spark, scratch):
+    def lines(grid, year, value):
+        return [(grid * 10, grid, grid, k, f"{2015 + k // 12}-{k % 12 + 1:02}-01", value + k % 12,
+                 dt.datetime(year, 1, 1), "f.csv") for k in range(48)]
+
+    def files():
+        return {p: os.path.getmtime(f"{d}/{p}") for d, _, names in os.walk(f"{scratch}/{jobs.MODEL}") for p in names}
+
+    store = TableStore(spark, scratch)
+    old = spark.createDataFrame(lines(1, 2019, 100.0) + lines(2, 2019, 900.0), TABLE_SCHEMAS["plant_readings"])
+    jobs.import_and_refresh(old, store)
+    before, results = files(), []
+    for value in (5000.0, 5000.0, -7.0):
+        new = spark.createDataFrame(lines(3, 2020, value), TABLE_SCHEMAS["plant_readings"])
+        results.append(sorted(map(tuple, jobs.import_and_rescore(new, store).collect())))
+    assert results[0] == results[1] == results[2] and files() == before
+    assert len(results[0]) == 3 * 24 and all(100 <= r[2] <= 911 for r in results[0])
+    assert jobs.imported_readings(store).count() == 3 * 48
