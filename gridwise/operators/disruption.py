@@ -8,14 +8,19 @@ zero and negative fractions are not.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from gridwise.functions.values import strip_whitespace
+from gridwise.functions.values import strip_whitespace, usable_value
 from gridwise.operators.skew import salted_join
 
 # Days on each side of a disrupted date shown as its window.
 WINDOW_DAYS = 15
+# Years drawn for each grid and forecast year: the simulated share of worse years is within half a percent of 5 %.
+SIMULATED_YEARS = 20_000
 
 
 def _disrupted(df: DataFrame) -> DataFrame:
@@ -105,3 +110,72 @@ def disruption_recovery(disruptions: DataFrame, history: DataFrame) -> DataFrame
                  F.count("months_to_recover").alias("n_recovered"),
                  F.avg("months_to_recover").alias("avg_months_to_recover"),
                  F.max("months_to_recover").alias("max_months_to_recover")))
+
+
+def forecast_error_near_disruptions(scored: DataFrame, disruptions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per grid: mean error of predictions within ``days`` of a disrupted date, and of all others.
+
+    ``scored`` holds ``(grid_id, dt, actual_mwh, predicted_mwh)``.  Dates are
+    matched by buckets as long as a window, so that a disrupted date lies in
+    two buckets at most and a grid's bucket has one row, with at most as many
+    days as two windows.  Each prediction counts once, however many
+    disruptions are near.
+    """
+    length = 2 * days + 1
+    day = F.unix_date("dt")
+    near = (disrupted_dates(disruptions).select("grid_id", day.alias("day"))
+            .select("grid_id", "day", F.explode(F.array_distinct(F.array(
+                F.floor((F.col("day") - days) / length), F.floor((F.col("day") + days) / length)))).alias("bucket"))
+            .groupBy("grid_id", "bucket").agg(F.collect_set("day").alias("disrupted")))
+    rows = (scored.where(usable_value("actual_mwh") & usable_value("predicted_mwh"))
+            .select("grid_id", day.alias("at"), F.floor(day / length).alias("bucket"),
+                    F.abs(F.col("actual_mwh") - F.col("predicted_mwh")).alias("error")))
+    hit = F.coalesce(F.exists("disrupted", lambda d: F.abs(d - F.col("at")) <= days), F.lit(False))
+    return (rows.join(near, ["grid_id", "bucket"], "left").select("grid_id", "error", hit.alias("hit"))
+            .groupBy("grid_id").agg(
+                F.count_if("hit").alias("n_disrupted"), F.avg(F.when(F.col("hit"), F.col("error"))).alias("mae_disrupted"),
+                F.count_if(~F.col("hit")).alias("n_normal"), F.avg(F.when(~F.col("hit"), F.col("error"))).alias("mae_normal")))
+
+
+def monthly_losses(disruptions: DataFrame) -> DataFrame:
+    """Per grid, the fraction of generation lost in each month from its first to its last event.
+
+    ``losses`` is an array with one value per month, at most 1.
+    """
+    months = disruptions.groupBy("grid_id", F.trunc("dt", "month").alias("month")).agg(
+        F.least(F.lit(1.0), F.sum(F.when((F.col("disruption_pct") > 0) & ~F.isnan("disruption_pct"), F.col("disruption_pct"))
+                                  .otherwise(0.0))).alias("loss"))
+    span = F.months_between(F.max("month"), F.min("month")).cast("int") + 1
+    some = F.array_sort(F.collect_list("loss"))
+    # Months without an event lost nothing.
+    return (months.groupBy("grid_id").agg(span.alias("n"), some.alias("some"))
+            .select("grid_id", F.concat(F.array_repeat(F.lit(0.0), F.col("n") - F.size("some")), "some").alias("losses")))
+
+
+@F.pandas_udf(DoubleType())
+def _low_outcome(planned: pd.Series, losses: pd.Series, seed: pd.Series) -> pd.Series:
+    """The 5th percentile of simulated yearly totals."""
+    results = []
+    for months, past, number in zip(planned, losses, seed):
+        random = np.random.default_rng(number)
+        kept = 1 - np.asarray(past)
+        years = sum(value * kept[random.integers(0, len(kept), SIMULATED_YEARS)] for value in months)
+        results.append(np.sort(years)[SIMULATED_YEARS // 20 - 1])
+    return pd.Series(results, dtype="float64")
+
+
+def disruption_risk(forecast: DataFrame, disruptions: DataFrame) -> DataFrame:
+    """Per grid and forecast year: generation to expect, and the level undercut in one year of twenty.
+
+    ``forecast`` holds ``(grid_id, dt, predicted_mwh)``.  In each simulated
+    year every forecast month loses what one past month of the grid lost,
+    drawn at random.  Draws depend on grid and year only, so a rerun gives
+    the same levels.
+    """
+    years = (forecast.where(usable_value("predicted_mwh")).groupBy("grid_id", F.year("dt").alias("year"))
+             .agg(F.sum("predicted_mwh").alias("planned_mwh"),
+                  F.transform(F.array_sort(F.collect_list(F.struct("dt", "predicted_mwh"))), lambda x: x["predicted_mwh"]).alias("months")))
+    mean = F.aggregate("losses", F.lit(0.0), lambda a, x: a + x) / F.size("losses")
+    return (years.join(monthly_losses(disruptions), "grid_id")
+            .select("grid_id", "year", "planned_mwh", (F.col("planned_mwh") * (1 - mean)).alias("expected_mwh"),
+                    _low_outcome("months", "losses", F.abs(F.xxhash64("grid_id", "year") % 2**31)).alias("low_mwh")))

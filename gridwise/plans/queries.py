@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridwise.functions.dates import parse_date_text
 from gridwise.functions.values import strip_whitespace
-from gridwise.operators import access, disruption, forecast, generation, model, outage, readings
+from gridwise.operators import access, disruption, forecast, generation, metered, model, outage, readings
 from gridwise.plans import jobs
 from gridwise.sources.store import default_store
 from gridwise.sources.tables import load_table
@@ -209,6 +209,29 @@ def disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          "event_count")
 
 
+def disruption_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, how far stored predictions miss near disruptions and elsewhere."""
+    scored = forecast.actual_vs_predicted(_t(spark, data_dir, "scored_history"))
+    return disruption.forecast_error_near_disruptions(scored, _t(spark, data_dir, "disruption_results"))
+
+
+def disruption_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and forecast year: expected generation, and the level undercut in one year of twenty."""
+    stored = forecast.forecast_series(_t(spark, data_dir, "forecast_points"))
+    return disruption.disruption_risk(stored, _t(spark, data_dir, "disruption_results"))
+
+
+# -- metered plants ------------------------------------------------------------
+def plant_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metered plant and day: energy, peak hour and capacity factor."""
+    return metered.plant_daily_output(_t(spark, data_dir, "hourly_output"), _t(spark, data_dir, "plants"))
+
+
+def grid_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and month, the hour in which its metered plants produced most."""
+    return metered.grid_peak_hours(_t(spark, data_dir, "hourly_output"), _t(spark, data_dir, "plants"))
+
+
 # -- credentials -------------------------------------------------------------
 def match_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credential checks matched to the registry by trimmed name and SHA-256."""
@@ -391,6 +414,12 @@ def grid_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage.grid_capacity(_t(spark, data_dir, "plants"))
 
 
+def forecast_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecast month, whether a grid could do without its largest plant."""
+    stored = forecast.forecast_series(_t(spark, data_dir, "forecast_points"))
+    return outage.forecast_adequacy(stored, _t(spark, data_dir, "plants"))
+
+
 def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and year, generation against capacity x hours; impossible months."""
     return readings.plant_capacity_factor(_t(spark, data_dir, "plant_readings"),

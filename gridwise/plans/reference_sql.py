@@ -456,6 +456,44 @@ every AS (SELECT grid_id, plant_id,
 SELECT e.grid_id, e.plant_id, e.dt FROM every e
 WHERE NOT EXISTS (SELECT 1 FROM months m WHERE m.plant_id = e.plant_id AND m.dt = e.dt)"""
 
+_HOURS = """hours AS (
+  SELECT plant_id, hour_start, mwh FROM (
+    SELECT plant_id, hour_start, output_mwh AS mwh,
+           row_number() OVER (PARTITION BY plant_id, hour_start ORDER BY received_at DESC) AS k
+    FROM (SELECT DISTINCT plant_id, hour_start, received_at, output_mwh FROM hourly_output))
+  WHERE k = 1 AND mwh IS NOT NULL AND NOT isnan(mwh))"""
+
+PLANT_DAILY_OUTPUT_SQL = f"""WITH {_HOURS}
+SELECT p.grid_id, h.plant_id, CAST(h.hour_start AS DATE) AS day, count(*), sum(mwh), max(mwh),
+       min(struct_pack(v := -mwh, t := h.hour_start)).t,
+       CASE WHEN any_value(p.capacity_mw) <> 0 THEN sum(mwh) / (any_value(p.capacity_mw) * count(*)) END
+FROM hours h LEFT JOIN plants p USING (plant_id) GROUP BY p.grid_id, h.plant_id, day"""
+
+GRID_PEAK_HOURS_SQL = f"""WITH {_HOURS},
+totals AS (SELECT grid_id, hour_start, sum(mwh) AS total, count(*) AS n
+           FROM hours JOIN plants USING (plant_id) GROUP BY grid_id, hour_start),
+ranked AS (SELECT *, CAST(date_trunc('month', hour_start) AS DATE) AS month,
+                  row_number() OVER (PARTITION BY grid_id, date_trunc('month', hour_start)
+                                     ORDER BY round(total, 6) DESC, hour_start) AS k FROM totals),
+means AS (SELECT grid_id, month, avg(total) AS mean FROM ranked GROUP BY grid_id, month)
+SELECT grid_id, month, hour_start, total, n, mean, CASE WHEN total > 0 THEN mean / total END
+FROM ranked JOIN means USING (grid_id, month) WHERE k = 1"""
+
+FORECAST_ADEQUACY_SQL = """
+WITH g AS (SELECT grid_id, sum(capacity_mw) - max(capacity_mw) AS mw FROM plants GROUP BY grid_id),
+f AS (SELECT grid_id, dt, CASE WHEN NOT isnan(pred_mean) THEN pred_mean END AS p,
+             mw * 24 * day(last_day(dt)) AS a FROM forecast_points JOIN g USING (grid_id))
+SELECT grid_id, dt, p, a, CASE WHEN a <> 0 THEN 100 * p / a END,
+       CASE WHEN p > a THEN 'overloaded' WHEN p > 0.85 * a THEN 'warning' WHEN p IS NOT NULL THEN 'normal' END FROM f"""
+
+DISRUPTION_FORECAST_ERROR_SQL = f"""WITH {_AVP},
+rows AS (SELECT grid_id, dt, abs(actual_mwh - predicted_mwh) AS e FROM avp
+         WHERE actual_mwh IS NOT NULL AND predicted_mwh IS NOT NULL AND NOT isnan(actual_mwh) AND NOT isnan(predicted_mwh)),
+marked AS (SELECT *, EXISTS (SELECT 1 FROM disruption_results d WHERE d.grid_id = rows.grid_id AND d.disruption_pct > 0
+             AND NOT isnan(d.disruption_pct) AND abs(date_diff('day', d.dt, rows.dt)) <= 15) AS near FROM rows)
+SELECT grid_id, count(*) FILTER (near), avg(e) FILTER (near), count(*) FILTER (NOT near), avg(e) FILTER (NOT near)
+FROM marked GROUP BY grid_id"""
+
 # Query name -> reference SQL, for the queries whose result is exact.
 REFERENCE_SQL: dict[str, str] = {
     "baseline_series": BASELINE_SERIES_SQL,
@@ -511,5 +549,9 @@ REFERENCE_SQL: dict[str, str] = {
     "grid_outage_exposure": GRID_OUTAGE_EXPOSURE_SQL,
     "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
     "disruption_recovery": DISRUPTION_RECOVERY_SQL,
+    "plant_daily_output": PLANT_DAILY_OUTPUT_SQL,
+    "grid_peak_hours": GRID_PEAK_HOURS_SQL,
+    "forecast_adequacy": FORECAST_ADEQUACY_SQL,
+    "disruption_forecast_error": DISRUPTION_FORECAST_ERROR_SQL,
     "missing_plant_months": MISSING_PLANT_MONTHS_SQL,
 }

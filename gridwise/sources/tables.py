@@ -29,6 +29,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "user_registry": "username string, password_hash string, role string",
     "access_requests": "request_id bigint, username string, passphrase string, "
                        "requested_at timestamp",
+    "hourly_output": "plant_id bigint, hour_start timestamp, output_mwh double, received_at timestamp",
 }
 
 

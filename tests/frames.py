@@ -11,7 +11,7 @@ import pandas as pd
 
 GRID_TABLES = ["plants", "plant_readings", "grid_edges", "scenarios", "outage_sets",
                "baseline_totals", "scored_history", "forecast_points", "disruption_results",
-               "user_registry", "access_requests"]
+               "user_registry", "access_requests", "hourly_output"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
