@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions.json_values import PREDICTION_KEY
+from gridwise.functions.values import usable_value
+from gridwise.operators.forecast import HORIZON_MONTHS, future_dates
 
 FEATURES = ["grid_level", "year", "month", "day"]
 DEFAULT_SEED = 20240101
@@ -99,10 +101,13 @@ def training_rows(history: DataFrame) -> DataFrame:
                           F.month("dt").alias("month"), F.lit(1).alias("day"))
 
 
-def exact_mean(column: str) -> Column:
+def exact_mean_of(value: Column) -> Column:
     """Mean that does not depend on the order of the rows, as a float sum would."""
-    total = F.sum(F.col(column).cast("decimal(28,6)"))
-    return (total.cast("double") / F.count(column)).alias("grid_level")
+    return F.sum(value.cast("decimal(28,6)")).cast("double") / F.count(value)
+
+
+def exact_mean(column: str) -> Column:
+    return exact_mean_of(F.col(column)).alias("grid_level")
 
 
 def fit_forecaster(history: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
@@ -202,3 +207,51 @@ def forecast_backtest(history: DataFrame, years=range(2021, 2026),
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Share of actual totals below and above a forecast's range.
+RANGE_TAILS = (0.05, 0.95)
+
+
+def relative_errors(scored: DataFrame) -> DataFrame:
+    """``(grid_id, error)``: how far each total lies from its prediction, as a share of the prediction."""
+    return scored.where(F.col("predicted_mwh") != 0).select(
+        "grid_id", ((F.col("total_mwh") - F.col("predicted_mwh")) / F.abs("predicted_mwh")).alias("error"))
+
+
+def forecast_ranges(series: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Forecast of every grid's next 24 months with a range that nine of ten actual totals should meet.
+
+    A model fitted without the last 24 months is held against them.  Its
+    errors there are measured in units of what it misses by, on average, in
+    the grid's earlier months, so steady grids get narrow ranges and erratic
+    ones wide.  The 5th and 95th percentile of those units, over all grids,
+    make the range around the forecast of a model of the whole history.
+    """
+    history = series.where(usable_value("total_mwh"))
+    last = history.agg(F.max("dt")).first()[0]
+    if last is None:
+        raise NoTrainingRows("no usable history to train on")
+    cut = F.add_months(F.trunc(F.lit(last), "month"), 1 - HORIZON_MONTHS)
+    earlier = history.where(F.col("dt") < cut)
+    tested = fit_forecaster(earlier, seed=seed)
+    spread = (relative_errors(tested.predict(training_rows(earlier))).groupBy("grid_id")
+              .agg(exact_mean_of(F.abs("error")).alias("spread")).where("spread > 0"))
+    usual = spread.agg(exact_mean_of(F.col("spread"))).first()[0] or 0.0
+    errors = relative_errors(tested.predict(training_rows(history.where(F.col("dt") >= cut)))).join(spread, "grid_id")
+    # Units are rounded, so the percentiles are exact and hold few distinct values.
+    low, high = errors.agg(F.percentile(F.round(F.col("error") / F.col("spread"), 2), F.array(*map(F.lit, RANGE_TAILS)))).first()[0] or (0.0, 0.0)
+    ahead = score_future(future_dates(series), fit_forecaster(history, seed=seed)).join(spread, "grid_id", "left")
+    predicted = F.col("predicted_mwh")
+    width = F.abs(predicted) * F.coalesce("spread", F.lit(usual))
+    return ahead.select("grid_id", "dt", "predicted_mwh", (predicted + width * min(low, 0.0)).alias("low_mwh"),
+                        (predicted + width * max(high, 0.0)).alias("high_mwh"))
+
+
+def compare_forecasters(rows: DataFrame, current: Forecaster, candidate: Forecaster) -> DataFrame:
+    """Per grid: number of ``rows (grid_id, dt, total_mwh)`` and both models' mean absolute error on them."""
+    rows = current.predict(training_rows(rows)).withColumnRenamed("predicted_mwh", "current")
+    miss = F.abs(F.col("total_mwh") - F.col("predicted_mwh"))
+    return candidate.predict(rows).groupBy("grid_id").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg(F.abs(F.col("total_mwh") - F.col("current"))).alias("mae_current"),
+        F.avg(miss).alias("mae_candidate"))

@@ -35,6 +35,7 @@ FEATURES = "features"
 PREDICTIONS = "predictions"
 FORECAST = "forecast"
 MODEL = "model"
+CANDIDATE = "candidate_model"
 READINGS_SCHEMA = ("grid_id bigint, plant_id bigint, batch_id bigint, row_num int, dt date, mwh double, "
                    "loaded_at timestamp, load_month string")
 CURRENT_SCHEMA = ("grid_id bigint, plant_id bigint, dt date, mwh double, batch_id bigint, "
@@ -189,6 +190,35 @@ def retrain_and_forecast(series: DataFrame, store: TableStore,
     return store.read(FORECAST)
 
 
+def publish_ranges(series: DataFrame, store: TableStore) -> DataFrame:
+    """Overwrite the forecast table with a fresh forecast and its ranges."""
+    store.overwrite(mdl.forecast_ranges(series), FORECAST)
+    return store.read(FORECAST)
+
+
+def promote_forecaster(history: DataFrame, series: DataFrame, year: int, store: TableStore) -> DataFrame:
+    """Retrain on the months before ``year`` and put the new model to use if it does better on that year.
+
+    Both models score every month of the year.  The one with the smaller
+    mean absolute error over all of them is in use afterwards, the old one on
+    a tie, and its forecast of the months after ``series`` is published.
+    Returns both models' errors per grid and whether the new one was promoted.
+    """
+    spark = history.sparkSession
+    current = mdl.Forecaster.load(spark, store.path(MODEL))
+    mdl.fit_forecaster(history.where(F.year("dt") < year)).save(store.path(CANDIDATE))
+    candidate = mdl.Forecaster.load(spark, store.path(CANDIDATE))
+    store.overwrite(mdl.compare_forecasters(history.where(F.year("dt") == year), current, candidate), "model_comparison")
+    report = store.read("model_comparison")
+    old, new = report.agg(*[F.sum(F.col("n_scored") * F.col(c)) for c in ("mae_current", "mae_candidate")]).first()
+    better = old is not None and new < old
+    in_use = candidate if better else current
+    store.overwrite(mdl.score_future(fc.future_dates(series), in_use), FORECAST)
+    if better:
+        candidate.save(store.path(MODEL))
+    return report.withColumn("promoted", F.lit(better))
+
+
 def import_and_refresh(uploads: DataFrame, store: TableStore,
                        seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """Import uploads, then rebuild baseline, features, scores and forecast.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions.dates import parse_date_text
-from gridwise.functions.values import strip_whitespace
-from gridwise.operators import access, disruption, forecast, generation, metered, model, outage, readings
+from gridwise.functions.values import strip_whitespace, usable_value
+from gridwise.operators import access, disruption, forecast, generation, metered, model, network, outage, readings
 from gridwise.plans import jobs
 from gridwise.sources.store import default_store
 from gridwise.sources.tables import load_table
@@ -169,6 +169,10 @@ def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_CUTOFF = "2020-01-01 00:00:00Z"
 
 
+# Totals from this date on are kept from the forecast that is held against them.
+RANGE_CHECK_FROM = "2024-01-01"
+
+
 def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline as of the cutoff, then an update of only the months touched since."""
     store = default_store(spark)
@@ -331,6 +335,29 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.forecast_backtest(_history(spark, data_dir))
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-month forecast with its ranges, and the same as of the end of 2023 beside what came."""
+    store = default_store(spark)
+    series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
+    past = series.where(F.col("dt") < F.lit(RANGE_CHECK_FROM).cast("date"))
+    ahead = jobs.publish_ranges(series, store).withColumn("run", F.lit("forecast"))
+    store.overwrite(model.forecast_ranges(past), "forecast_check")
+    both = ahead.unionByName(store.read("forecast_check").withColumn("run", F.lit("check")))
+    actual = (series.where(usable_value("total_mwh")).groupBy("grid_id", F.trunc("dt", "month").alias("dt"))
+              .agg(F.max("total_mwh").alias("actual_mwh")))
+    return both.join(actual, ["grid_id", "dt"], "left").select(
+        "run", "grid_id", "dt", "predicted_mwh", "low_mwh", "high_mwh", "actual_mwh")
+
+
+def promote_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of the history to 2022 in use, one to 2024 as candidate, both judged on 2025."""
+    store = default_store(spark)
+    history = _history(spark, data_dir)
+    model.fit_forecaster(history.where("dt < '2023-01-01'")).save(store.path(jobs.MODEL))
+    series = generation.parsed_totals(_t(spark, data_dir, "baseline_totals"))
+    return jobs.promote_forecaster(history, series, 2025, store)
+
+
 def import_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, baseline rebuild, refit and the three derived tables in one job."""
     return jobs.import_and_refresh(_t(spark, data_dir, "plant_readings"), default_store(spark))
@@ -414,6 +441,17 @@ def grid_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage.grid_capacity(_t(spark, data_dir, "plants"))
 
 
+def outage_supply_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outage, the network points that no active path links to an online plant."""
+    return network.outage_supply_loss(_t(spark, data_dir, "outage_sets"), _t(spark, data_dir, "plants"),
+                                      _t(spark, data_dir, "grid_edges"))
+
+
+def critical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose loss alone splits their grid's network, with what they would cut off."""
+    return network.critical_lines(_t(spark, data_dir, "grid_edges"), _t(spark, data_dir, "plants"))
+
+
 def forecast_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast month, whether a grid could do without its largest plant."""
     stored = forecast.forecast_series(_t(spark, data_dir, "forecast_points"))
