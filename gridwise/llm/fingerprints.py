@@ -8,7 +8,10 @@ each slot keeps the term that arrives first, with its step: a consistent
 weighted sample.  Two documents agree in a slot with a probability equal to
 the generalised Jaccard similarity (shared weight over joint weight) of what
 falls into it, so the share of equal slots estimates the similarity of the
-documents at the cost of one evaluation per term.
+documents at the cost of one evaluation per term.  A frequent term is dealt
+out in pieces, the first two occurrences, the next two and so on: shared
+and joint weight add up over the pieces, and no single slot decides over all
+of them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SLOTS = 64
+#: Occurrences of a term that compete as one.
+PIECE = 2
 #: Ranges of doc_id that neighbours are looked up in; each is sorted by one task.
 RANGES = 512
 _WORD = r"[^\\x20\\x09-\\x0D]+"
@@ -55,6 +60,13 @@ def sampled(weighted: DataFrame, keys: list[str], slots: int = SLOTS) -> DataFra
             .agg(F.expr("sort_array(collect_list(shiftleft(cast(slot as long), 32) | (first & 4294967295L)))").alias("samples")))
 
 
+def pieces(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, term, weight`` with every term of more than ``PIECE`` occurrences cut into terms of its own."""
+    return (weighted.selectExpr(*keys, "term", "weight", f"explode(sequence(0, cast((weight - 1) div {PIECE} as int))) k")
+            .selectExpr(*keys, "case when k = 0 or term is null then term else xxhash64(term, k) end term",
+                        f"least(weight - {PIECE} * k, {PIECE}) weight"))
+
+
 def likeness(a: str, b: str) -> str:
     """SQL for the share of equal samples among the slots that either side fills; 1 if both are empty."""
     filled = "transform({}, s -> shiftright(s, 32))"
@@ -107,7 +119,7 @@ def fingerprint_documents(docs: DataFrame, slots: int = SLOTS, ranges: int = RAN
     keys = ["part", "at", "guest", "doc_id", "n_chars"]
     found = both.selectExpr(*keys, "v.digest", f"explode_outer({terms('v.text')}) term")
     weighted = found.groupBy(*keys, "digest", "term").agg(F.count("*").alias("weight"))
-    samples = sampled(weighted, [*keys, "digest"], slots)
+    samples = sampled(pieces(weighted, [*keys, "digest"]), [*keys, "digest"], slots)
     wide = samples.groupBy(*keys).agg(
         F.max("digest").alias("digest"),
         F.first(F.expr("case when digest is null then samples end"), True).alias("own"),
