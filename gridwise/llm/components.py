@@ -1,17 +1,13 @@
-"""Connected components of a link table of any size."""
+"""Tables between the steps of an operator."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridwise.sources.store import default_store, ensure_checkpoint_dir
+from gridwise.operators.graph import connected_components, settle
+from gridwise.sources.store import default_store
 
-
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, which cuts its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+__all__ = ["connected_components", "settle", "stored"]
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -19,36 +15,3 @@ def stored(df: DataFrame) -> DataFrame:
     store = default_store(df.sparkSession)
     store.overwrite(df, "rows")
     return store.read("rows")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links (a, b)``.
-
-    ``component`` is the smallest node that can be reached.  Each round ties
-    every node's larger neighbours, then its smaller ones, to the smallest of
-    them; the links become stars in a number of rounds that grows with the
-    logarithm of the longest chain.  Only link counts and sums reach the
-    driver.  Null ends and links of a node to itself are ignored; an empty
-    table gives an empty one.
-    """
-    stars = settle(links.where("a <> b")
-                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .where("a <> b").distinct())
-        # From here on every link leads from a node to a smaller one.
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        stars = settle(small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                       .union(small.select("a", F.col("least").alias("b")))
-                       .where("a <> b").distinct())
-        # Stars only: a node that others point to points nowhere itself.
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    nodes = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.union(stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
