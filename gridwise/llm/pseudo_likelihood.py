@@ -184,28 +184,36 @@ def _by_word(words: np.ndarray, rows: np.ndarray, parts: int) -> Iterator[tuple[
         yield int(part[a]), distinct[a:b].tobytes(), n[a:b].tobytes(), rows[first[a]:stop].tobytes()
 
 
+_SCORED = ["doc_id", "n_tokens", "log_probability"]
+_SCORED_TYPES = "doc_id long, n_tokens long, log_probability double"
+_SCORED_LIST = f"array<struct<{_SCORED_TYPES}>>"
+_LIST = pa.list_(pa.struct([(_SCORED[0], pa.int64()), (_SCORED[1], pa.int64()), (_SCORED[2], pa.float64())]))
+
+
 def _add_counts(table: pa.Table) -> pa.Table:
-    """Scored rows as they are, and for rows that hold words of this part the sum of the logarithms of their counts."""
-    scored = pc.list_flatten(table.column("scored").combine_chunks())
-    held = [(base, np.frombuffer(words, np.uint64), np.frombuffer(n, np.int32), np.frombuffer(rows, np.int32))
-            for base, words, n, rows in zip(*(table.column(k).to_pylist() for k in ("base", "words", "n", "rows")))]
-    known, which = np.unique(np.concatenate([x[1] for x in held]), return_inverse=True)
-    logs = np.log(np.maximum(1, np.bincount(which, np.concatenate([x[2] for x in held]), len(known))))[which]
-    ids, sums, at = [np.zeros(0, np.int64)], [np.zeros(0)], 0
-    for base, words, n, rows in held:
-        if len(words):
-            found, place = np.unique(rows, return_inverse=True)
-            ids.append(base + found.astype(np.int64))
-            sums.append(np.bincount(place, np.repeat(logs[at:at + len(words)], n)))
-            at += len(words)
-    more = np.concatenate(ids)
-    columns = [(more, pa.int64()), ([None] * len(more), pa.int64()), (np.zeros(len(more), np.int64), pa.int64()), (np.concatenate(sums), pa.float64())]
-    added = pa.Table.from_arrays([pa.array(x, kind) for x, kind in columns], _SCORED)
-    return pa.concat_tables([pa.Table.from_arrays(scored.flatten(), _SCORED), added])
-
-
-_SCORED = ["row", "doc_id", "n_tokens", "log_probability"]
-_SCORED_TYPES = "row long, doc_id long, n_tokens long, log_probability double"
+    """For each chunk of documents, those that hold words of this part and the sums of the logarithms of their counts."""
+    held = [(np.frombuffer(words, np.uint64), np.frombuffer(n, np.int32), np.frombuffer(rows, np.int32))
+            for words, n, rows in zip(*(table.column(k).to_pylist() for k in ("words", "n", "rows")))]
+    known, which = np.unique(np.concatenate([x[0] for x in held]), return_inverse=True)
+    logs = np.log(np.maximum(1, np.bincount(which, np.concatenate([x[1] for x in held]), len(known))))[which]
+    packed_rows, packed_sums, at = [], [], 0
+    for words, n, rows in held:
+        found, place = np.unique(rows, return_inverse=True)
+        packed_rows.append(found.tobytes())
+        packed_sums.append(np.bincount(place, np.repeat(logs[at:at + len(words)], n), len(found)).tobytes())
+        at += len(words)
+    return pa.table({"base": table.column("base"), "rows": pa.array(packed_rows, pa.binary()),
+                     "sums": pa.array(packed_sums, pa.binary()), "scored": table.column("scored")})
+
+
+def _finish_chunk(table: pa.Table) -> pa.Table:
+    """The documents of a chunk with all parts of their sums."""
+    doc_id, n_tokens, total = pc.list_flatten(table.column("scored").combine_chunks()).flatten()
+    total = total.to_numpy(zero_copy_only=False).copy()
+    # In a fixed order, so that a rerun adds up to the same bits.
+    for rows, sums in sorted(zip(table.column("rows").to_pylist(), table.column("sums").to_pylist())):
+        total[np.frombuffer(rows, np.int32)] += np.frombuffer(sums)
+    return pa.table([doc_id, n_tokens, pa.array(total)], names=_SCORED)
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -229,14 +237,13 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, known = shared.value
         network, task = WindowNetwork(weights), TaskContext.get().partitionId()
-        base = task << 40  # rows are numbered within their task
+        base = task << 40  # chunks are numbered within their task
         scored, rare, owners = [], [], []
 
         def send() -> pa.RecordBatch:
             rows = [(part, base, *packed, []) for part, *packed in _by_word(np.concatenate(rare), np.concatenate(owners), parts)]
             rows.append((task % parts, base, b"", b"", b"", scored))
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.struct(
-                [(_SCORED[0], pa.int64()), (_SCORED[1], pa.int64()), (_SCORED[2], pa.int64()), (_SCORED[3], pa.float64())]))]
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), _LIST]
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
                                               ["part", "base", "words", "n", "rows", "scored"])
 
@@ -253,18 +260,17 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 outside = found >= FREQUENT
                 rare.append(words[outside])
                 owners.append(np.repeat(np.arange(len(n)) + len(scored), n)[outside])
-                scored += [(base + len(scored) + k, ids[row + k], *x) for k, x in enumerate(zip(n.tolist(), sums.tolist()))]
+                scored += zip(ids[row:row + len(n)], n.tolist(), sums.tolist())
                 row += len(n)
                 if sum(map(len, rare)) >= _GATHERED:
                     yield send()
-                    base += len(scored)
+                    base += 1
                     scored, rare, owners = [], [], []
         if scored:
             yield send()
 
-    found = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-             .mapInArrow(run, f"part int, base long, words binary, n binary, rows binary, scored array<struct<{_SCORED_TYPES}>>")
-             .groupBy("part").applyInArrow(_add_counts, _SCORED_TYPES))
-    return (found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                                     F.sum("log_probability").alias("log_probability")).drop("row")
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, f"part int, base long, words binary, n binary, rows binary, scored {_SCORED_LIST}")
+            .groupBy("part").applyInArrow(_add_counts, f"base long, rows binary, sums binary, scored {_SCORED_LIST}")
+            .groupBy("base").applyInArrow(_finish_chunk, _SCORED_TYPES)
             .withColumn("per_token", F.expr("case when n_tokens > 0 then log_probability / n_tokens end")))
