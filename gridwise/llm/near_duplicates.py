@@ -73,6 +73,10 @@ def min_max_signature(shingles: np.ndarray, permutations: int = PERMUTATIONS) ->
     return np.concatenate([low, high])
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _signatures(permutations: int, values: int, size: int):
     """Batches (id, text) -> (id, n_shingles, set_key, bands)."""
     n_bands = 2 * permutations // values
@@ -82,7 +86,7 @@ def _signatures(permutations: int, values: int, size: int):
             counts, keys, bands = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
-                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                keys.append(set_key(shingles))
                 if len(shingles):
                     signature = min_max_signature(shingles, permutations)[:n_bands * values]
                     parts = signature.reshape(values, n_bands) * _FACTOR[300:300 + values, None]
@@ -108,6 +112,10 @@ def _links(percent: int, size: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id").combine_chunks()
         sets = [*shingle_sets(table.column("text").combine_chunks(), size)]
+        # Rows that share an id come with each other's keys; each text stays with its own, once.
+        own = {(i, key): k for k, (i, key) in enumerate(zip(table.column("id").to_pylist(), table.column("set_key").to_pylist()))
+               if key == set_key(sets[k])}
+        sets, table = [sets[k] for k in own.values()], table.take(pa.array(own.values(), pa.int64()))
         ids, block = table.column("id").to_numpy(), table.column("block").to_numpy()
         bands = np.array(table.column("bands").to_pylist(), np.int64)
         here = int(np.flatnonzero((bands == table.column("band")[0].as_py()).all(axis=0))[0])
@@ -155,19 +163,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT, size: int
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("id").alias("rep"))
     reps = filled.join(sets, "set_key").where("id = rep").dropDuplicates(["id", "set_key"])
-    entries = reps.select(F.posexplode("bands").alias("at", "band"), "id")
+    entries = reps.select(F.posexplode("bands").alias("at", "band"), "id", "set_key")
     # Copies mostly share many bands with the same members; the first band of each such set is enough.
     shared = (entries.groupBy("band", "at")
-              .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("bit_xor(xxhash64(id, 1))").alias("y"))
+              .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(set_key))").alias("x"),
+                   F.expr("bit_xor(xxhash64(set_key, 1))").alias("y"))
               .where("count > 1").groupBy("count", "x", "y").agg(F.min_by("band", "at").alias("band"))
               .select("band", F.expr(f"cast(ceil(count / {_BLOCK}) as int)").alias("blocks")))
-    crowded = settle(entries.drop("at").join(shared, "band").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)")))
-    known = (texts.join(crowded.select("id").distinct(), "id").dropDuplicates(["id"])
-             .join(reps.select("id", "bands").dropDuplicates(["id"]), "id"))
+    crowded = settle(entries.drop("at").join(shared, "band").withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)")))
+    known = (texts.join(crowded.select("id").distinct(), "id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "copy"])
+             .join(reps.select("id", "set_key", "bands"), "id").drop("copy"))
     # A band with many documents is cut into blocks; every two of them meet in a task of their own.
     met = (crowded.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-           .select("band", "id", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
-    links = (met.join(known, "id").groupBy("band", "i", "j")
+           .select("band", "id", "set_key", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
+    links = (met.join(known, ["id", "set_key"]).groupBy("band", "i", "j")
              .applyInArrow(_links(percent, size), "a long, b long"))
     groups = connected_components(links)
 

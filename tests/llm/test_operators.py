@@ -82,6 +82,13 @@ def test_near_duplicates_equal_brute_force(docs):
         assert got[i].kept == (got[i].component_id == i)
 
 
+def test_texts_under_one_id_keep_their_own_links(spark):
+    one, other = _prose(120), _prose(130)
+    rows = [(1, one), (1, other), (1, other), (2, other + " end"), (3, one + " end"), (4, _prose(100)), (5, one)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1)] * 3 + [(2, 1), (3, 1), (4, 4), (5, 1)]
+
+
 def test_components_join_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20, 50)] + [(99, k) for k in range(60, 80)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -145,6 +152,27 @@ def test_fingerprints(docs):
     assert 0.3 < got[11].near_edited < 0.9
 
 
+def _weighted_terms(text):
+    words = text.split()
+    return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4)) or Counter([tuple(words)] if words else [])
+
+
+def test_likeness_equals_generalised_jaccard(spark):
+    # Pairs of texts that share a part; in every other pair that part says the same thing over and over.
+    pairs = []
+    for k in range(120):
+        shared = "buy now " * _random.randrange(50, 300) if k % 2 else _prose(_random.randrange(50, 600))
+        pairs += [f"{shared} {_prose(200)}", f"{shared} {_prose(_random.randrange(50, 400))}"]
+    docs = spark.createDataFrame([*enumerate(pairs)], "doc_id long, text string")
+    got = _by_id(fingerprint_documents(docs))
+    errors = []
+    for k in range(0, len(pairs), 2):
+        a, b = _weighted_terms(pairs[k + 1]), _weighted_terms(pairs[k])
+        errors.append(got[k + 1].near_next - (a & b).total() / (a | b).total())
+    for part in (errors[::2], errors[1::2]):
+        assert abs(np.mean(part)) < 0.04 and np.std(part) < 0.09
+
+
 def test_quality_and_licences(docs):
     got = _by_id(quality_verdicts(docs))
     assert (got[3].n_words, got[3].n_repeat_words, got[3].base_failed) == (8, 8, True)
