@@ -33,7 +33,7 @@ ANCHOR = 100
 #: Anchors of this length bound the stretches whose borders are compared; longer ones leave fewer single windows.
 BORDER_ANCHOR = 200
 #: Suffixes gathered before a task sends a run, and bytes of stretches before it sends them.
-_RUN, _BLOCK = 200_000, 32_000_000
+_RUN, _BLOCK = 50_000, 8_000_000
 _FILTER_BITS = 1 << 27
 _SPLIT_SAMPLE = 2_000
 
