@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -197,6 +197,43 @@ def default_vocabulary() -> str:
 
 
 _encoders: dict[int, PairEncoder] = {}
+#: Texts that are encoded or decoded together.
+_AT_ONCE = 200
+
+
+def _shared_encoder(docs: DataFrame, path: str | None) -> Callable[[], PairEncoder]:
+    """What gives tasks the encoder of a vocabulary; each worker process builds it once."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path or default_vocabulary()))
+    number = shared._jbroadcast.id() if shared._jbroadcast is not None else id(shared)
+
+    def get() -> PairEncoder:
+        if number not in _encoders:
+            _encoders.clear()
+            _encoders[number] = PairEncoder(shared.value)
+        return _encoders[number]
+    return get
+
+
+def decode_documents(tokens: DataFrame, path: str | None = None) -> DataFrame:
+    """``(doc_id, text)`` from the stored ids of ``tokens (doc_id, token_ids)``.
+
+    Special tokens are spelled out, and bytes that are not valid UTF-8 become
+    replacement characters.  Missing and empty lists give empty texts;
+    repeated rows give repeated results; other columns are ignored; an empty
+    table gives an empty result.
+    """
+    shared_encoder = _shared_encoder(tokens, path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spell = shared_encoder().tokens.__getitem__
+        for batch in batches:
+            for at in range(0, len(batch), _AT_ONCE):
+                part = batch.slice(at, _AT_ONCE)
+                texts = [b"".join(map(spell, ids or ())).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return (tokens.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+            .mapInArrow(run, "doc_id long, text string"))
 
 
 def encode_documents(docs: DataFrame, path: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -211,26 +248,21 @@ def encode_documents(docs: DataFrame, path: str | None = None, with_ids: bool =
     Null and empty texts have no tokens.  Repeated rows give repeated
     results; other columns are ignored; an empty table gives an empty result.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(read_vocabulary(path or default_vocabulary()))
-    number = shared._jbroadcast.id() if shared._jbroadcast is not None else id(shared)
+    shared_encoder = _shared_encoder(docs, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if number not in _encoders:
-            _encoders.clear()
-            _encoders[number] = PairEncoder(shared.value)
-        encoder = _encoders[number]
+        encoder = shared_encoder()
         for batch in batches:
-            texts = batch.column(1)
-            rows = []
-            for at in range(0, len(texts), 200):
-                for ids, decoded in encoder.encode([x or "" for x in texts[at:at + 200].to_pylist()]):
+            # Some texts at a time, whatever the size of a batch: ids take more room than their text.
+            for at in range(0, len(batch), _AT_ONCE):
+                texts, rows = batch.column(1).slice(at, _AT_ONCE), []
+                for ids, decoded in encoder.encode([x or "" for x in texts.to_pylist()]):
                     row = [ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
                            hashlib.sha256(decoded.encode()).hexdigest()]
-                    rows.append(row + [[int(x) for x in ids.split(",") if x]] * with_ids)
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())][:3 + with_ids]
-            columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
+                    rows.append(row + [np.fromstring(ids, np.int32, sep=",") if ids else []] * with_ids)
+                kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())][:3 + with_ids]
+                columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, _AT_ONCE), *columns], names)
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * with_ids
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids

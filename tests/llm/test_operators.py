@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gridwise.llm.byte_pairs import encode_documents
+from gridwise.llm.byte_pairs import decode_documents, encode_documents
 from gridwise.llm.components import connected_components
 from gridwise.llm.fingerprints import fingerprint_documents
 from gridwise.llm.language_id import identify_languages
@@ -142,6 +142,11 @@ def test_encoding_equals_the_tokenizers_library(docs):
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_stored_ids_decode_to_their_texts(docs):
+    texts = {r.doc_id: r.text for r in decode_documents(encode_documents(docs, with_ids=True)).collect()}
+    assert texts == {i: text or "" for i, text, *_ in ROWS}
+
+
 def test_fingerprints(docs):
     got = _by_id(fingerprint_documents(docs))
     assert got[4].fingerprint == got[5].fingerprint != got[6].fingerprint
