@@ -469,6 +469,9 @@ SELECT p.grid_id, h.plant_id, CAST(h.hour_start AS DATE) AS day, count(*), sum(m
        CASE WHEN any_value(p.capacity_mw) <> 0 THEN sum(mwh) / (any_value(p.capacity_mw) * count(*)) END
 FROM hours h LEFT JOIN plants p USING (plant_id) GROUP BY p.grid_id, h.plant_id, day"""
 
+STREAM_GRID_OUTPUT_SQL = f"""WITH {_HOURS}
+SELECT grid_id, hour_start, sum(mwh), count(*) FROM hours JOIN plants USING (plant_id) GROUP BY grid_id, hour_start"""
+
 GRID_PEAK_HOURS_SQL = f"""WITH {_HOURS},
 totals AS (SELECT grid_id, hour_start, sum(mwh) AS total, count(*) AS n
            FROM hours JOIN plants USING (plant_id) GROUP BY grid_id, hour_start),
@@ -551,6 +554,7 @@ REFERENCE_SQL: dict[str, str] = {
     "disruption_recovery": DISRUPTION_RECOVERY_SQL,
     "plant_daily_output": PLANT_DAILY_OUTPUT_SQL,
     "grid_peak_hours": GRID_PEAK_HOURS_SQL,
+    "stream_grid_output": STREAM_GRID_OUTPUT_SQL,
     "forecast_adequacy": FORECAST_ADEQUACY_SQL,
     "disruption_forecast_error": DISRUPTION_FORECAST_ERROR_SQL,
     "missing_plant_months": MISSING_PLANT_MONTHS_SQL,

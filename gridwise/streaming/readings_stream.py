@@ -33,14 +33,14 @@ FILES_PER_BATCH = 64
 
 
 def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
-                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream of uploaded lines from the Parquet files in ``folder``.
+                 max_files_per_trigger: int = FILES_PER_BATCH, table: str = "plant_readings") -> DataFrame:
+    """Stream of uploaded lines from the Parquet files in ``folder``, with the columns of ``table``.
 
     ``pattern`` keeps only file names matching a glob, for example
     ``plant_readings.parquet`` in a folder holding other tables too.  Files
     in sub-folders (one per landing day or upload job) are included.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["plant_readings"])
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[table])
               .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -54,13 +54,13 @@ def parsed(lines: DataFrame) -> DataFrame:
                         nan_to_null("net_generation_mwh").alias("mwh"))
 
 
-def _epoch_writer(store: TableStore, table: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store.path(table)}/epoch={epoch_id}")
-    return write
+def write_epoch(rows: DataFrame, store: TableStore, table: str, epoch_id: int) -> None:
+    """Write the rows that a micro-batch changed; a replay replaces them."""
+    rows.write.mode("overwrite").parquet(f"{store.path(table)}/epoch={epoch_id}")
 
 
-def _run(lines: DataFrame, checkpoint: str, write) -> None:
+def run_batches(lines: DataFrame, checkpoint: str, write) -> None:
+    """Hand all lines that have landed to ``write(batch, epoch_id)``, then stop."""
     query = (lines.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(write).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -68,8 +68,8 @@ def _run(lines: DataFrame, checkpoint: str, write) -> None:
 
 def run_import_stream(lines: DataFrame, store: TableStore, checkpoint: str | None = None) -> None:
     """Import lines as they land: accepted lines and quarantined lines."""
-    _run(lines, checkpoint or store.path("_checkpoints/import"),
-         lambda batch, epoch_id: jobs.import_readings(batch, store))
+    run_batches(lines, checkpoint or store.path("_checkpoints/import"),
+                lambda batch, epoch_id: jobs.import_readings(batch, store))
 
 
 def run_totals_stream(lines: DataFrame, store: TableStore, table: str = "monthly_totals",
@@ -82,9 +82,9 @@ def run_totals_stream(lines: DataFrame, store: TableStore, table: str = "monthly
         stored = jobs.imported_readings(store).withColumn("dt", month_start("dt"))
         totals = (stored.join(touched, ["grid_id", "dt"], "left_semi").groupBy("grid_id", "dt")
                   .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
-        _epoch_writer(store, table)(totals, epoch_id)
+        write_epoch(totals, store, table, epoch_id)
 
-    _run(lines, checkpoint or store.path(f"_checkpoints/{table}"), write)
+    run_batches(lines, checkpoint or store.path(f"_checkpoints/{table}"), write)
 
 
 def latest_reading_stream(lines: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def run_update_stream(updates: DataFrame, store: TableStore, table: str,
     """
     q = (updates.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint or store.path(f"_checkpoints/{table}"))
-         .foreachBatch(_epoch_writer(store, table)).trigger(availableNow=True).start())
+         .foreachBatch(lambda rows, epoch_id: write_epoch(rows, store, table, epoch_id))
+         .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -143,25 +144,25 @@ def compact(store: TableStore, table: str, key: list[str]) -> None:
 
 
 # -- queries over a folder of tables -----------------------------------------
-def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: str = "plant_readings") -> DataFrame:
     """The table as a stream, whether it is one file or a folder of files."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "plant_readings"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return read_uploads(spark, path.toString(), pattern="*.parquet")
-    return read_uploads(spark, data_dir, pattern=path.getName())
+        return read_uploads(spark, path.toString(), pattern="*.parquet", table=table)
+    return read_uploads(spark, data_dir, pattern=path.getName(), table=table)
 
 
 def stream_import_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploaded lines through the import; return the readings table."""
     store = default_store(spark)
-    run_import_stream(_table_stream(spark, data_dir), store)
+    run_import_stream(table_stream(spark, data_dir), store)
     return jobs.imported_readings(store)
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly grid totals current while lines stream in."""
     store = default_store(spark)
-    run_totals_stream(_table_stream(spark, data_dir), store)
+    run_totals_stream(table_stream(spark, data_dir), store)
     return current_rows(store, "monthly_totals", ["grid_id", "dt"]).select(
         "grid_id", "dt", "total_mwh", "n_lines")
 
@@ -169,6 +170,6 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each plant's newest usable reading current while lines stream in."""
     store = default_store(spark)
-    run_update_stream(latest_reading_stream(_table_stream(spark, data_dir)), store, "latest_reading")
+    run_update_stream(latest_reading_stream(table_stream(spark, data_dir)), store, "latest_reading")
     return current_rows(store, "latest_reading", ["plant_id"]).select(
         "grid_id", "plant_id", "dt", "mwh")

@@ -5,13 +5,14 @@ import pytest
 from frames import diff_multisets, duck_connection, duck_rows, spark_rows
 from gridwise.plans import queries as q
 from gridwise.plans.reference_sql import REFERENCE_SQL
+from gridwise.streaming import meter_stream
 from gridwise.streaming import readings_stream as st
 
 DATA_SETS = ["sf0.01", "odd"]
 
 
 def _query(name):
-    return getattr(q, name, None) or getattr(st, name)
+    return next(getattr(module, name) for module in (q, st, meter_stream) if hasattr(module, name))
 
 
 @pytest.fixture(scope="module", params=DATA_SETS)
