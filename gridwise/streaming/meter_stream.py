@@ -20,21 +20,11 @@ from pyspark.sql import functions as F
 from gridwise.functions.values import usable_value
 from gridwise.operators.metered import utc_day
 from gridwise.sources.store import TableStore, default_store
-from gridwise.sources.tables import TABLE_SCHEMAS, load_table
-from gridwise.streaming.readings_stream import current_rows, run_batches, table_stream, write_epoch
+from gridwise.sources.tables import load_table
+from gridwise.streaming.readings_stream import add_batch, current_rows, run_batches, table_stream, write_epoch
 
 READINGS = "meter_readings"
 TOTALS = "grid_output"
-_STORED = f"{TABLE_SCHEMAS['hourly_output']}, day date, epoch bigint"
-
-
-def _stored_days(store: TableStore, days: list) -> DataFrame:
-    """Stored readings of ``days``; the folders of other days are not even listed."""
-    if not days:
-        return store.spark.createDataFrame([], _STORED)
-    root = store.path(READINGS)
-    return (store.spark.read.schema(_STORED).option("basePath", root)
-            .parquet(*[f"{root}/day={day}" for day in days]))
 
 
 def touched_totals(stored: DataFrame, plants: DataFrame, epoch_id: int) -> DataFrame:
@@ -56,13 +46,9 @@ def run_grid_output_stream(readings: DataFrame, plants: DataFrame, store: TableS
                            checkpoint: str | None = None) -> None:
     """Take in the readings that have landed and bring the totals up to date."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        dated = (batch.where(F.col("hour_start").isNotNull())
-                 .select("*", utc_day("hour_start").alias("day"), F.lit(epoch_id).cast("bigint").alias("epoch")))
-        # One value per calendar day that the files mention.
-        days = [row.day for row in dated.select("day").distinct().collect()]
-        store.overwrite_partitions(dated, READINGS, ["day", "epoch"], reads_table=False,
-                                   spread=("hour_start", "plant_id"))
-        write_epoch(touched_totals(_stored_days(store, days), plants, epoch_id), store, TOTALS, epoch_id)
+        dated = batch.where(F.col("hour_start").isNotNull()).withColumn("day", utc_day("hour_start"))
+        stored = add_batch(dated, store, READINGS, "day", epoch_id, spread=("hour_start", "plant_id"))
+        write_epoch(touched_totals(stored, plants, epoch_id), store, TOTALS, epoch_id)
 
     run_batches(readings, checkpoint or store.path(f"_checkpoints/{TOTALS}"), write)
 

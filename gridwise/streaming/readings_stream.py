@@ -6,8 +6,8 @@ watermark is used, so no line is dropped, however late it lands:
 * the import appends from each micro-batch only the lines that are not yet
   stored, as the batch import does; a retried append or a replayed
   micro-batch adds nothing;
-* monthly totals are summed again from the stored lines, for the months that
-  a micro-batch touches;
+* monthly totals are summed again for the months that a micro-batch touches,
+  from the stored lines of those months only;
 * the newest reading per plant is a maximum, which copies do not change;
 * changed rows of a rollup go to a folder named after the batch id, so a
   replayed micro-batch overwrites its own output;
@@ -59,6 +59,25 @@ def write_epoch(rows: DataFrame, store: TableStore, table: str, epoch_id: int) -
     rows.write.mode("overwrite").parquet(f"{store.path(table)}/epoch={epoch_id}")
 
 
+def add_batch(rows: DataFrame, store: TableStore, table: str, part: str, epoch_id: int,
+              spread: tuple[str, ...]) -> DataFrame:
+    """Store a micro-batch; return all stored rows of the days or months that it touches.
+
+    Rows go to a folder per value of the date column ``part`` and, inside it,
+    per batch id (column ``epoch``).  A replay overwrites its own folders only.
+    Folders of other dates are not even listed, so the work does not grow
+    with the history.  The dates are fetched: one per day or month touched.
+    """
+    marked = rows.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    dates = [row[0] for row in marked.select(part).distinct().collect()]
+    store.overwrite_partitions(marked, table, [part, "epoch"], reads_table=False, spread=spread)
+    if not dates:
+        return marked
+    root = store.path(table)
+    return (store.spark.read.schema(marked.schema).option("basePath", root)
+            .parquet(*[f"{root}/{part}={date}" for date in dates]))
+
+
 def run_batches(lines: DataFrame, checkpoint: str, write) -> None:
     """Hand all lines that have landed to ``write(batch, epoch_id)``, then stop."""
     query = (lines.writeStream.option("checkpointLocation", checkpoint)
@@ -74,14 +93,16 @@ def run_import_stream(lines: DataFrame, store: TableStore, checkpoint: str | Non
 
 def run_totals_stream(lines: DataFrame, store: TableStore, table: str = "monthly_totals",
                       checkpoint: str | None = None) -> None:
-    """Import lines as they land and write the new totals of the grid months they touch."""
+    """Store lines as they land and write the new totals of the grid months they touch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        jobs.import_readings(batch, store)
-        touched = (parsed(batch).where(F.col("dt").isNotNull())
-                   .select("grid_id", month_start("dt").alias("dt")).distinct())
-        stored = jobs.imported_readings(store).withColumn("dt", month_start("dt"))
-        totals = (stored.join(touched, ["grid_id", "dt"], "left_semi").groupBy("grid_id", "dt")
-                  .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
+        dated = (parsed(batch).where(F.col("dt").isNotNull())
+                 .select("grid_id", "batch_id", "row_num", "mwh", month_start("dt").alias("dt")))
+        stored = add_batch(dated, store, f"{table}_lines", "dt", epoch_id, spread=("batch_id", "row_num"))
+        once = (stored.groupBy("grid_id", "dt", "batch_id", "row_num")
+                .agg(F.max("mwh").alias("mwh"), F.max("epoch").alias("epoch")))
+        totals = (once.groupBy("grid_id", "dt")
+                  .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines"), F.max("epoch").alias("epoch"))
+                  .where(F.col("epoch") == epoch_id).drop("epoch"))
         write_epoch(totals, store, table, epoch_id)
 
     run_batches(lines, checkpoint or store.path(f"_checkpoints/{table}"), write)

@@ -74,12 +74,14 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert spark.read.parquet(store.path(ms.READINGS)).count() == len(FILES[0])
 
 
-def test_only_days_of_the_batch_are_read(spark, scratch):
+def test_only_dates_of_the_batch_are_read(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    _land(spark, f"{scratch}/in", "a", FILES[0] + FILES[1])
-    _run(spark, f"{scratch}/in", store)
-    files = ms._stored_days(store, [H2.date()]).inputFiles()
-    assert files and all("day=2024-03-02" in name for name in files)
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    rows = spark.createDataFrame([(1, days[0]), (2, days[1])], "k bigint, day date")
+    st.add_batch(rows, store, "rows", "day", 0, ("k",))
+    stored = st.add_batch(rows.where("k = 2"), store, "rows", "day", 1, ("k",))
+    assert sorted((r.k, r.day, r.epoch) for r in stored.collect()) == [(2, days[1], 0), (2, days[1], 1)]
+    assert all("day=2024-03-02" in name for name in stored.inputFiles())
 
 
 def test_no_readings_give_no_totals(spark, scratch):
