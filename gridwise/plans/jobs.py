@@ -40,6 +40,7 @@ READINGS_SCHEMA = ("grid_id bigint, plant_id bigint, batch_id bigint, row_num in
                    "loaded_at timestamp, load_month string")
 CURRENT_SCHEMA = ("grid_id bigint, plant_id bigint, dt date, mwh double, batch_id bigint, "
                   "loaded_at timestamp, row_num int, year int")
+BASELINE_SCHEMA = "grid_id bigint, total_mwh double, n_lines bigint, dt date"
 READINGS_KEY = ["load_month", "batch_id", "row_num"]
 
 
@@ -99,32 +100,43 @@ def imported_readings(store: TableStore) -> DataFrame:
                                        "mwh", "loaded_at")
 
 
+def baseline_totals(store: TableStore) -> DataFrame:
+    """The baseline table: ``grid_id, dt, total_mwh, n_lines``, one row per grid and month."""
+    return store.read(BASELINE, BASELINE_SCHEMA).select("grid_id", "dt", "total_mwh", "n_lines")
+
+
+def write_baseline(totals: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the whole baseline table, which has one partition per month."""
+    store.overwrite(totals.select("grid_id", "dt", "total_mwh", "n_lines").repartitionByRange("dt", "grid_id"),
+                    BASELINE, partition_by=["dt"])
+    return baseline_totals(store)
+
+
 def rebuild_baseline(store: TableStore) -> DataFrame:
-    """Monthly grid totals from the imported readings, as a new baseline snapshot."""
+    """Monthly grid totals from the imported readings, as a new baseline table."""
     lines = store.read(READINGS, READINGS_SCHEMA)
     rolled = (lines.groupBy("grid_id", F.trunc("dt", "month").alias("dt"))
               .agg(F.sum("mwh").alias("total_mwh"), F.count(F.lit(1)).alias("n_lines")))
-    store.replace(rolled, BASELINE)
-    return store.read(BASELINE)
+    return write_baseline(rolled, store)
 
 
 def incremental_baseline_refresh(readings: DataFrame, store: TableStore, cutoff) -> DataFrame:
     """Rewrite only the baseline months touched by lines loaded since ``cutoff``.
 
-    The baseline table ``(grid_id, dt, total_mwh, n_lines)`` gets a new
-    snapshot in which untouched months are carried over unchanged and
-    touched months are recomputed from all of their lines.  Returns the
-    touched months with their previous and new totals.
+    Touched grid months are recomputed from all of their lines.  Only the
+    partitions of touched months are read and written: other grids' totals in
+    them are carried over, and all other months stay as they are.  Returns
+    the touched grid months with their previous and new totals.
     """
     touched = rd.incremental_rollup(readings, cutoff)
     store.overwrite(touched, "baseline_changes")
     changes = store.read("baseline_changes")
-    fresh = changes.select("grid_id", "dt", "total_mwh", "n_lines")
-    if store.exists(BASELINE):
-        kept = store.read(BASELINE).join(changes.select("grid_id", "dt"), ["grid_id", "dt"],
-                                         "left_anti")
-        fresh = kept.select("grid_id", "dt", "total_mwh", "n_lines").unionByName(fresh)
-    store.replace(fresh, BASELINE)
+    # As many values as there are months of readings.
+    months = [r.dt for r in changes.select("dt").distinct().collect()]
+    kept = (baseline_totals(store).where(F.col("dt").isin(months))
+            .join(changes.select("grid_id", "dt"), ["grid_id", "dt"], "left_anti"))
+    store.overwrite_partitions(kept.unionByName(changes.select("grid_id", "dt", "total_mwh", "n_lines")),
+                               BASELINE, ["dt"], spread=("grid_id",))
     return changes.select("grid_id", "dt", "total_mwh", "previous_mwh", "new_lines")
 
 

@@ -91,10 +91,7 @@ def stack_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly grid totals summed from readings (writes the derived baseline)."""
-    store = default_store(spark)
-    store.replace(readings.rollup_baseline(_t(spark, data_dir, "plant_readings")),
-                  jobs.BASELINE)
-    return store.read(jobs.BASELINE)
+    return jobs.write_baseline(readings.rollup_baseline(_t(spark, data_dir, "plant_readings")), default_store(spark))
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +175,7 @@ def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFram
     store = default_store(spark)
     lines = _t(spark, data_dir, "plant_readings")
     before = lines.where(F.col("loaded_at") < F.lit(REFRESH_CUTOFF).cast("timestamp"))
-    store.replace(readings.rollup_baseline(before), jobs.BASELINE)
+    jobs.write_baseline(readings.rollup_baseline(before), store)
     return jobs.incremental_baseline_refresh(lines, store, REFRESH_CUTOFF)
 
 

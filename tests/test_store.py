@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -62,18 +63,21 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     old, new = dt.datetime(2019, 6, 1), dt.datetime(2020, 2, 1)
     rows = [(1, 1, 1, 1, "Fri Jan 01 2016", 10.0, old, "a.csv"),
             (1, 1, 1, 2, "Mon Feb 01 2016", 20.0, old, "a.csv"),
+            (2, 9, 1, 3, "Mon Feb 01 2016", 7.0, old, "a.csv"),
             (1, 1, 2, 1, "2016-02-01", 5.0, new, "b.csv")]
     lines = spark.createDataFrame(rows, TABLE_SCHEMAS["plant_readings"])
     cutoff = "2020-01-01 00:00:00"
-    store.replace(rd.rollup_baseline(lines.where(F.col("loaded_at") < F.lit(cutoff)
-                                                 .cast("timestamp"))), jobs.BASELINE)
+    jobs.write_baseline(rd.rollup_baseline(lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))), store)
+    files = _files(store.path(jobs.BASELINE))
     changed = jobs.incremental_baseline_refresh(lines, store, cutoff).collect()
     assert [(r.dt, r.total_mwh, r.previous_mwh, r.new_lines) for r in changed] == [
         (dt.date(2016, 2, 1), 25.0, 20.0, 1)]
-    table = sorted((r.dt, r.total_mwh, r.n_lines) for r in store.read(jobs.BASELINE).collect())
-    assert table == [(dt.date(2016, 1, 1), 10.0, 1), (dt.date(2016, 2, 1), 25.0, 2)]
-    full = sorted((r.dt, r.total_mwh, r.n_lines) for r in rd.rollup_baseline(lines).collect())
-    assert table == full
+    table = sorted(map(tuple, jobs.baseline_totals(store).collect()))
+    assert table == [(1, dt.date(2016, 1, 1), 10.0, 1), (1, dt.date(2016, 2, 1), 25.0, 2), (9, dt.date(2016, 2, 1), 7.0, 1)]
+    assert table == sorted(map(tuple, rd.rollup_baseline(lines).select("grid_id", "dt", "total_mwh", "n_lines").collect()))
+    # Files of the month that no new line touches are the same ones as before.
+    stayed = files & _files(store.path(jobs.BASELINE))
+    assert stayed and {path.split("/")[-2] for path in stayed} == {"dt=2016-01-01"}
 
 
 def test_merge_uploads_in_parts_and_any_order(spark, scratch):
@@ -125,6 +129,10 @@ def test_jobs_rerun_after_a_stopped_first_write(spark, scratch):
     assert jobs.incremental_baseline_refresh(good, store, "2000-01-01 00:00:00Z").count() == 1
 
 
+def _files(folder):
+    return {str(path) for path in pathlib.Path(folder).glob("*/part-*")}
+
+
 def _uploads(spark, rows):
     loaded = dt.datetime(2021, 2, 1)
     return spark.createDataFrame([(1, 1, b, r, text, value, loaded, "made-up.csv") for b, r, text, value in rows],
