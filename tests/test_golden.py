@@ -96,7 +96,7 @@ def test_metrics_skip_missing_values_per_sum(spark):
 
 
 def _grid(spark):
-    caps = [1000.0, 800.0, 600.0, 750.0, 500.0, 900.0]
+    caps = [400.0, 300.0, 200.0, 250.0, 150.0, 200.0]
     return table(spark, "plants", [(i + 1, 1, f"P{i + 1}", c, float(i), float(i), D(2000, 1, 1))
                                    for i, c in enumerate(caps)])
 
@@ -114,13 +114,14 @@ def test_redistribution_overloads_every_survivor(spark):
     loads = outage.redistribute_load(_outages(spark, [1, 1]), _grid(spark),
                                      _scen(spark, [("Storm ", 1.35)])).collect()
     assert len(loads) == 5 and {r.scenario for r in loads} == {"Storm"}
-    assert all(r.load_pct == pytest.approx(173.0282, abs=1e-4) for r in loads)
-    assert {r.plant_id: r.new_load_mw for r in loads}[2] == pytest.approx(1384.2254, abs=1e-4)
-    assert sum(r.new_load_mw for r in loads) == pytest.approx(1.35 * 4550.0)
+    # 1500 MW of load fall on 1100 MW: 1.35 * 1500 / 1100.
+    assert all(r.load_pct == pytest.approx(184.0909, abs=1e-4) for r in loads)
+    assert {r.plant_id: r.new_load_mw for r in loads}[2] == pytest.approx(552.2727, abs=1e-4)
+    assert sum(r.new_load_mw for r in loads) == pytest.approx(2025.0)
     summary = outage.outage_summary(_outages(spark, [1]), _grid(spark),
                                     _scen(spark, [("Storm", 1.35)])).collect()[0]
     assert (summary.plants_offline, summary.mw_lost, summary.overloaded, summary.warning) == (
-        1, 1000.0, 5, 0)
+        1, 400.0, 5, 0)
 
 
 def test_other_bands(spark):
@@ -144,7 +145,7 @@ def test_total_outage_keeps_summary_rows(spark):
     cases = _outages(spark, [1, 2, 3, 4, 5, 6, 99])
     rows = outage.outage_summary(cases, _grid(spark), _scen(spark, [("s", 1.35)])).collect()
     assert [(r.plants_offline, r.mw_lost, r.overloaded, r.warning) for r in rows] == [
-        (6, 4550.0, 0, 0)]
+        (6, 1500.0, 0, 0)]
     assert outage.redistribute_load(cases, _grid(spark), _scen(spark, [("s", 1.35)])).count() == 0
     report = outage.survivor_bands(cases, _grid(spark), _scen(spark, [("s", 1.35)])).collect()
     assert report[0].load_pct is None
