@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from gridwise.llm.samples import held_out, labelled_sample
 
-#: Documents sampled for each language, and the characters of them that are kept.
+#: Documents sampled for each language, and the letters that they have together in its automaton.
 SAMPLE_DOCUMENTS = 40
 SAMPLE_CHARACTERS = 16_000
-#: Letters that automata tell apart; rarer ones match nothing.
+#: Codes for letters.  Samples with more letters than that have a code each for the most frequent, and two for any other.
 _LETTERS = 61
+_SINGLE = 30
 _SPACE, _OTHER, _END = 0, _LETTERS + 1, _LETTERS + 2
 _WIDTH = _LETTERS + 3
 #: Texts are parsed in stretches of this many characters.
@@ -32,13 +33,25 @@ _STRETCH = 512
 _FRESH = np.int32(1 << 30)
 
 
-def codes(text: str, table: np.ndarray) -> np.ndarray:
-    """Letters of a text as small numbers; runs of anything else become one space."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    found = table[np.minimum(points, len(table) - 1)]
+def codes(text: str, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    """Letters of a text as one or two small numbers; runs of anything else become one space."""
+    points = np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32), len(first) - 1)
+    found = first[points]
     keep = found != _SPACE
     keep[1:] |= found[:-1] != _SPACE
-    return found[keep]
+    if second is None:
+        return found[keep]
+    both = np.stack([found[keep], second[points][keep]], axis=1)
+    return both[np.stack([np.ones(len(both), bool), both[:, 1] > 0], axis=1)]
+
+
+def equal_parts(texts: list[np.ndarray], room: int) -> np.ndarray:
+    """The starts of all texts, equally long except where a text is shorter, with spaces between."""
+    parts = []
+    for k, text in enumerate(sorted(texts, key=len)):
+        parts += [text[:room // (len(texts) - k)], np.array([_SPACE], np.uint8)]
+        room -= len(parts[-2])
+    return np.concatenate(parts)
 
 
 def suffix_automaton(text: np.ndarray) -> np.ndarray:
@@ -85,15 +98,23 @@ def suffix_automaton(text: np.ndarray) -> np.ndarray:
 class PhraseCounter:
     """Sample texts by language -> phrases that other texts fall into."""
 
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: dict[str, list[str]], characters: int = SAMPLE_CHARACTERS):
         self.languages = sorted(samples)
-        seen = Counter(c for text in samples.values() for c in text.lower() if c.isalpha() and ord(c) < 0x10000)
+        seen = Counter(c for texts in samples.values() for text in texts for c in text.lower()
+                       if c.isalpha() and ord(c) < 0x10000)
+        ranked = sorted(seen, key=lambda c: (-seen[c], c))
         self.letters = np.full(0x10001, _SPACE, np.uint8)
         self.letters[[i for i in range(0x10000) if chr(i).isalpha()]] = _OTHER
         self.letters[0x10000] = _OTHER
-        for k, (letter, _) in enumerate(sorted(seen.most_common(_LETTERS))):
+        self.second = np.zeros(0x10001, np.uint8) if len(ranked) > _LETTERS else None
+        single = _LETTERS if self.second is None else _SINGLE
+        for k, letter in enumerate(ranked[:single]):
             self.letters[ord(letter)] = k + 1
-        texts = [codes(samples[x], self.letters)[:SAMPLE_CHARACTERS] for x in self.languages]
+        for k, letter in enumerate(ranked[single:]):
+            # 1,891 pairs of codes; the rarest letters beyond them share one.
+            self.letters[ord(letter)] = single + 1 + k // _LETTERS % (_LETTERS - single)
+            self.second[ord(letter)] = 1 + k % _LETTERS
+        texts = [equal_parts([codes(t, self.letters, self.second) for t in samples[x]], characters) for x in self.languages]
         tables = [suffix_automaton(x) for x in texts]
         self.roots = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int32)
         self.table = np.concatenate([t + root for t, root in zip(tables, self.roots)]).ravel() if tables else None
@@ -102,7 +123,7 @@ class PhraseCounter:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases of each text (row) in each language (column)."""
-        found = [codes(x, self.letters) for x in texts]
+        found = [codes(x, self.letters, self.second) for x in texts]
         parts = [-(-len(x) // _STRETCH) for x in found]
         grid = np.full((sum(parts), _STRETCH), _END, np.uint8)
         at = 0
@@ -126,12 +147,13 @@ class PhraseCounter:
         return total * self.norm
 
 
-def identify_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def identify_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS,
+                       characters: int = SAMPLE_CHARACTERS) -> DataFrame:
     """The language of every row of ``docs (doc_id, text, lang)``.
 
     Samples come from documents with a known ``lang`` that are not held out,
-    at most ``per_language`` for each language; no other use is made of
-    ``lang``.  Returns ``doc_id, held_out, lang_pred, score``; the score is
+    at most ``per_language`` for each language, which have equal parts of its
+    ``characters``; no other use is made of ``lang``.  Returns ``doc_id, held_out, lang_pred, score``; the score is
     the runner-up's share of the phrases of the two best languages, from 0.5
     (no difference) towards 1.
 
@@ -140,11 +162,12 @@ def identify_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) ->
     by name is taken.  Rows are judged one by one, repeated ones alike;
     other columns are ignored; an empty table gives an empty result.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", per_language)
+    sample = (labelled_sample(docs, docs.select("doc_id", "lang"), "lang", per_language)
+              .withColumn("text", F.substring("text", 1, characters)))
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect()):
         texts.setdefault(row["label"], []).append(row["text"])
-    counter = PhraseCounter({k: "\n".join(v) for k, v in texts.items()})
+    counter = PhraseCounter(texts, characters)
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
