@@ -59,12 +59,27 @@ NOTICES = (
         ("mpl-2.0", "mozilla public license version 2"),
         ("mpl-2.0", "mozilla public license v 2 0"),
         ("mpl-2.0", "mozilla public license 2 0"),
+        ("agpl-3.0", "gnu affero general public license version 3"),
+        ("agpl-3.0", "gnu affero general public license v3"),
+        ("agpl-3.0", "gnu affero general public license as published by the free software foundation either version 3"),
+        ("lgpl-3.0", "gnu lesser general public license version 3"),
+        ("lgpl-3.0", "gnu lesser general public license as published by the free software foundation either version 3"),
+        ("lgpl-2.1", "gnu lesser general public license version 2 1"),
+        ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1"),
+        ("epl-2.0", "eclipse public license version 2"),
+        ("epl-2.0", "eclipse public license v 2 0"),
+        ("epl-2.0", "eclipse public license 2 0"),
+        ("isc", "isc license"),
+        ("cc0-1.0", "cc0 1 0"),
     )),
     Wording("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     Wording("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
     Wording("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
     Wording("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
             "source and binary forms"),
+    Wording("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+            "with or without fee is hereby granted"),
+    Wording("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Wording("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license"),
 )
 

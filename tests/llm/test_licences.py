@@ -12,7 +12,13 @@ NOTICES = [
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
     ("Use of this source code is governed by a BSD-style license; SPDX: BSD-3-Clause", "bsd"),
     ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
-    ("GNU Lesser General Public License version 3", "gpl"),
+    ("GNU Lesser General Public License version 3", "gpl,lgpl-3.0"),
+    ("the GNU Affero General Public License as published by the Free Software Foundation, either version 3", "agpl-3.0,gpl"),
+    ("GNU Library General Public License version 2", "gpl"),
+    ("made available under the terms of the Eclipse Public License v. 2.0", "epl-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("The lesser eclipse of 2010 cost no fee", ""),
     ("The Apache server of MIT needs no license plate, version 2", ""),
 ]
 
