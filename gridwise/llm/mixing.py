@@ -8,6 +8,8 @@ at every node, each half gets its blocks as a random draw without
 replacement from all sources at once (a multivariate hypergeometric
 sample), so quotas stay exact.  Every source's blocks are then dealt to the
 shards in a permuted order, each once, and every shard is shuffled by itself.
+In a large corpus blocks are longer, and every leaf of the tree is several
+shards, among which each source's blocks are divided evenly.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ from gridwise.llm.components import settle
 #: Weights by position of a source in code-point order, null last; they repeat.
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+#: Leaves of the splitting tree, and the words of the mix from which on a leaf is more than one shard.
 SHARDS = 64
+SHARD_WORDS = 50_000_000
+#: Words of a block; more where there would be more blocks than numpy draws from (a billion).
 BLOCK_WORDS = 2048
+_MAX_BLOCKS = 500_000_000
 #: Buckets that split one source's line, so that no task orders a whole source.
 _BUCKETS = 4096
 _WORD = r"[^\\x20\\x09-\\x0D]+"
@@ -83,26 +89,32 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     return sizes.coalesce(1).mapInPandas(share, "source string, source_size long, target double")
 
 
-def _quota_table(targets: DataFrame, shards: int, block_words: int, seed: int) -> DataFrame:
-    """For each source: its blocks, the shards' cumulative quotas and the numbers that permute them."""
+def _quota_table(targets: DataFrame, shards: int, block_words: int, seed: int,
+                 shard_words: int = SHARD_WORDS) -> DataFrame:
+    """For each source: its blocks and their length, the leaves' cumulative quotas, shards a leaf, and what permutes blocks."""
     def quotas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [*batches]
         if not parts:
             return
         table = pd.concat(parts, ignore_index=True)
-        blocks = np.ceil(np.round(table["target"]) / block_words).to_numpy(np.int64)
+        words = np.round(table["target"])
+        length = max(block_words, -int(-words.sum() // _MAX_BLOCKS))
+        blocks = np.ceil(words / length).to_numpy(np.int64)
         ends = split_quotas(blocks, shards, seed).cumsum(axis=1)
         random = np.random.default_rng(seed + 1)
         steps = [next(x for x in iter(lambda: int(random.integers(1, max(2, n))), None) if gcd(x, max(1, n)) == 1)
                  for n in blocks.tolist()]
-        yield table.assign(blocks=blocks, ends=list(ends), step=steps, shift=random.integers(0, 1 << 30, len(table)))
+        yield table.assign(blocks=blocks, ends=list(ends), step=steps, shift=random.integers(0, 1 << 30, len(table)),
+                           block_words=length, parts=max(1, -int(-words.sum() // (shards * shard_words))))
 
     return targets.coalesce(1).mapInPandas(
-        quotas, "source string, source_size long, target double, blocks long, ends array<long>, step long, shift long")
+        quotas, "source string, source_size long, target double, blocks long, ends array<long>, step long, shift long, "
+                "block_words long, parts long")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS,
-                shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+                shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = 11,
+                shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix of ``docs (doc_id, text, source)``, and every document with its source's target.
 
     The first table has one row per taken copy of a document: ``doc_id,
@@ -112,15 +124,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
     for every row.  Reruns over the same rows agree.
 
     Null and empty texts have size 0 and are never taken; null sources are
-    one source; rows that repeat a doc_id are taken as one document as long
-    as all of them; other columns are ignored; an empty table gives empty
+    one source; rows of a source that repeat a doc_id, or have none, are taken
+    as one document as long as all of them; other columns are ignored; an empty table gives empty
     results.
     """
     sized = settle(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
                                F.expr(f"cast(regexp_count(coalesce(text, ''), '{_WORD}') as long)").alias("size")))
     # Hot sources are summed in every task first; only one row per source meets in one place.
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = settle(_quota_table(source_targets(sizes, weights, repeats), shards, block_words, seed))
+    targets = settle(_quota_table(source_targets(sizes, weights, repeats), shards, block_words, seed, shard_words))
 
     line = (sized.groupBy("source", "doc_id").agg(F.sum("size").alias("size")).where("size > 0")
             .withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
@@ -137,9 +149,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
               .withColumn("start", F.col("start") + F.col("copy") * F.col("source_size"))
               .withColumn("words", F.least(F.col("size"), F.round("target").cast("long") - F.col("start")))
               .where("words > 0"))
-    block = F.expr(f"pmod((start div {block_words}) * step + shift, blocks)")
-    mixed = (copies.withColumn("block", block)
-             .withColumn("shard", F.expr("size(filter(ends, e -> e <= block))"))
+    mixed = (copies.withColumn("block", F.expr("pmod((start div block_words) * step + shift, blocks)"))
+             .withColumn("leaf", F.expr("size(filter(ends, e -> e <= block))"))
+             .withColumn("low", F.expr("if(leaf = 0, 0L, get(ends, leaf - 1))"))
+             .withColumn("shard", F.expr("leaf * parts + (block - low) * parts div (get(ends, leaf) - low)"))
              .select("doc_id", "copy", "words", "shard", F.xxhash64("order", "copy", F.lit(seed)).alias("place")))
     return mixed, (sized.join(wanted.select("t", "source_size", "target"), F.expr("source <=> t"))
                    .select("doc_id", "size", "source_size", "target"))
@@ -148,5 +161,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
 def mix_report(docs: DataFrame) -> DataFrame:
     """Every document with its size, its source's size and target, and the words that the mix takes of it."""
     mixed, sized = mix_sources(docs)
-    taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return sized.join(taken, "doc_id", "left").na.fill(0, ["taken"])
+    taken = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
+    return sized.join(taken, F.expr("doc_id <=> id"), "left").drop("id").na.fill(0, ["taken"])

@@ -12,14 +12,15 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridwise.llm.byte_pairs import decode_documents, encode_documents
 from gridwise.llm.components import connected_components
 from gridwise.llm.fingerprints import fingerprint_documents
-from gridwise.llm.language_id import identify_languages
+from gridwise.llm.language_id import equal_parts, identify_languages
 from gridwise.llm.license_scan import license_notices
-from gridwise.llm.mixing import mix_report, split_quotas
+from gridwise.llm.mixing import _quota_table, mix_report, mix_sources, split_quotas
 from gridwise.llm.near_duplicates import near_duplicate_groups
 from gridwise.llm.pseudo_likelihood import score_documents, word_counts
 from gridwise.llm.quality_rules import passing_documents, quality_verdicts
@@ -127,6 +128,29 @@ def test_mix_meets_targets(docs):
     assert rows and sorted(rows) == sorted(mix_report(docs).collect())
 
 
+def test_rows_without_an_id_are_one_document_of_the_mix(spark):
+    rows = [(None, "a b c", "s"), (None, "d", "s"), (1, "e f", "s")]
+    got = mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.size, r.taken) for r in got) == [(1, 4), (2, 2), (3, 4)]
+
+
+def test_huge_mixes_have_longer_blocks_and_more_shards(spark):
+    targets = spark.createDataFrame([("a", 9 * 10**12, 9e12), ("b", 10**13, 1e13)], "source string, source_size long, target double")
+    rows = _quota_table(targets, 64, 2048, 11).collect()
+    assert all(r.ends[-1] == r.blocks and r.blocks * r.block_words >= r.target for r in rows)
+    assert sum(r.blocks for r in rows) < 10**9 and rows[0].parts * 64 * 50_000_000 >= 19 * 10**12
+
+
+def test_shards_of_a_leaf_share_its_words(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "repeat('word ', 50) text", "if(id % 4 = 0, 'a', 'b') source")
+    whole, _ = mix_sources(docs, shards=4, block_words=100)
+    parted, _ = mix_sources(docs, shards=4, block_words=100, shard_words=10_000)
+    sizes = {r.shard: r.n for r in parted.groupBy("shard").agg(F.sum("words").alias("n")).collect()}
+    assert sorted(sizes) == [*range(20)] and max(sizes.values()) < 1.1 * min(sizes.values())
+    both = parted.withColumnRenamed("shard", "part").join(whole, ["doc_id", "copy"])
+    assert both.count() == whole.count() and both.where("shard <> part div 5").count() == 0
+
+
 def test_quotas_are_exact():
     blocks = np.array([100, 0, 7, 33])
     quotas = split_quotas(blocks, 8, seed=1)
@@ -228,6 +252,20 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
     assert scored.where("toxic = 0 and predicted = 1").count() < 0.01 * scored.count()
 
 
+def test_languages_with_thousands_of_letters(spark):
+    # Random characters, not real sentences.
+    pools = {"zh": range(0x4E00, 0x4E00 + 900), "ko": range(0xAC00, 0xAC00 + 900), "en": range(97, 123)}
+    rows = [(k, "".join(chr(c) for c in _random.choices(pools[lang], k=80)), lang)
+            for k, lang in enumerate([*pools] * 60)]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {k: lang for k, _, lang in rows}
+
+
+def test_every_sampled_document_has_its_part():
+    texts = [np.full(n, k + 1, np.uint8) for k, n in enumerate((500, 10, 90, 300))]
+    assert np.bincount(equal_parts(texts, 300)).tolist() == [4, 100, 10, 90, 100]
+
+
 def test_missing_texts_have_a_language_and_a_score(spark, docs):
     got = _by_id(identify_languages(docs))
     assert all(got[i].lang_pred == "und" for i in (0, 1, 2))
