@@ -96,3 +96,20 @@ def test_odd_tables(spark, data_root):
 def test_empty_tables(spark):
     plants, edges, sets = (spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in ("plants", "grid_edges", "outage_sets"))
     assert outage_supply_loss(sets, plants, edges).count() == 0 and critical_lines(edges, plants).count() == 0
+
+
+def test_outages_do_not_copy_their_grid(spark, tmp_path):
+    """200 outages in a made-up grid of 2,001 points store far less than the 400,000 pairs of them."""
+    plants = [(k, 1, "p", 1.0, float(k), 1.0, None) for k in range(200)]
+    edges = [(k, 1, "line", None, float(k), 1.0, -1.0, 0.0) for k in range(2000)]
+    edges += [(5000 + k, 1, "feeder", None, float(k), 1.0, float(k), 2.0) for k in range(200)]
+    sets = [(k, 1, k, "x") for k in range(200)]
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        lost = outage_supply_loss(*[spark.createDataFrame(rows, TABLE_SCHEMAS[name]) for name, rows in
+                                    (("outage_sets", sets), ("plants", plants), ("grid_edges", edges))]).collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(before or str(tmp_path))
+    assert {tuple(r) for r in lost} == {(k, 1, float(k), float(y)) for k in range(200) for y in (1, 2)} and len(lost) == 400
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 4_000_000
