@@ -52,3 +52,10 @@ def test_copied_side_of_a_salted_join_is_not_broadcast(spark):
 def test_bad_dates_are_picked_before_the_shuffle(spark, data_root):
     plan = _plan(quarantine_lines(load_table(spark, f"{data_root}/sf0.001", "plant_readings")))
     assert "Filter" in plan[plan.rindex("Exchange"):]
+
+
+@pytest.mark.parametrize("name", ["plant_status", "outage_survivors", "edge_status"])
+def test_pairs_of_outages_and_members_are_not_shuffled(spark, data_root, name):
+    plan = getattr(q, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # The topmost join makes the pairs, within their grid; nothing joins them again.
+    assert "grid_id" in next(line for line in plan.splitlines() if "Join " in line)
