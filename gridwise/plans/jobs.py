@@ -58,9 +58,12 @@ def import_readings(uploads: DataFrame, store: TableStore) -> DataFrame:
     missing = {"date_text", "net_generation_mwh"} - set(uploads.columns)
     if missing:
         raise ValueError(f"the upload lacks {', '.join(sorted(missing))}")
-    store.overwrite(rd.parsed_lines(uploads, extra=["loaded_at", "date_text", "net_generation_mwh"]), INCOMING)
-    lines = store.read(INCOMING)
     dated = F.col("dt").isNotNull()
+    # Once a date is read its text is of no more use, so only unreadable ones are kept.
+    parsed = uploads.select("grid_id", "plant_id", *rd.LINE_KEY, "loaded_at", "net_generation_mwh", "date_text",
+                            parse_date_text("date_text").alias("dt"))
+    store.overwrite(parsed.withColumn("date_text", F.when(~dated, F.col("date_text"))).dropDuplicates(rd.LINE_KEY), INCOMING)
+    lines = store.read(INCOMING).withColumn("mwh", nan_to_null("net_generation_mwh"))
     store.append_new(rd.quarantine_lines(lines.where(~dated)), QUARANTINE, ["batch_id", "row_num"])
     good = lines.where(dated).select("grid_id", "plant_id", "batch_id", "row_num", "dt", "mwh", "loaded_at")
     store.append_new(with_load_month(good), READINGS, READINGS_KEY, partition_by=["load_month"])

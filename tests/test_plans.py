@@ -7,6 +7,7 @@ from gridwise.operators.skew import salted_join
 from gridwise.plans import queries as q
 from gridwise.plans.reference_sql import REFERENCE_SQL
 from gridwise.sources.tables import load_table
+from gridwise.streaming import meter_stream
 
 NO_STORE = [n for n in sorted(REFERENCE_SQL) if n not in {
     "rollup_baseline", "quarantine_bad_readings", "import_plant_readings", "merge_readings",
@@ -20,7 +21,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", NO_STORE)
 def test_plan_has_no_python_or_pair_joins(spark, data_root, name):
-    plan = _plan(getattr(q, name)(spark, f"{data_root}/sf0.001"))
+    plan = _plan(getattr(q if hasattr(q, name) else meter_stream, name)(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad

@@ -137,3 +137,16 @@ def _uploads(spark, rows):
     loaded = dt.datetime(2021, 2, 1)
     return spark.createDataFrame([(1, 1, b, r, text, value, loaded, "made-up.csv") for b, r, text, value in rows],
                                  TABLE_SCHEMAS["plant_readings"])
+
+
+def test_import_keeps_date_texts_of_unreadable_dates_only(spark, scratch):
+    """The lines are made up; one date does not exist."""
+    store = TableStore(spark, scratch)
+    when = dt.datetime(2024, 3, 1)
+    rows = [(7, 1, 5, 1, "2024-01-01", 2.5, when, "a.csv"), (7, 1, 5, 1, "2024-01-01", 2.5, when, "a.csv"),
+            (7, 1, 5, 2, "2024-02-31", 3.5, when, "a.csv"), (7, 1, 5, 3, "2024-02-01", float("nan"), when, "a.csv")]
+    jobs.import_readings(spark.createDataFrame(rows, TABLE_SCHEMAS["plant_readings"]), store)
+    kept = store.read(jobs.INCOMING).select("row_num", "date_text").collect()
+    assert sorted(map(tuple, kept)) == [(1, None), (2, "2024-02-31"), (3, None)]
+    assert sorted((r.row_num, r.mwh) for r in jobs.imported_readings(store).collect()) == [(1, 2.5), (3, None)]
+    assert [(r.row_num, r.date_text, r.reason) for r in store.read(jobs.QUARANTINE).collect()] == [(2, "2024-02-31", "bad_date")]
