@@ -171,17 +171,17 @@ def reimported_months(readings: DataFrame) -> DataFrame:
 
     ``n_values`` counts distinct usable values among the lines.
     """
-    lines = parsed_lines(readings, extra=["loaded_at"], dedupe=False, dated=True)
-    # Reduce to one row per upload first; the second step counts uploads.
-    per_batch = (lines.groupBy("plant_id", month_start("dt").alias("dt"), "batch_id", "mwh")
-                 .agg(F.min("loaded_at").alias("first_loaded"),
-                      F.max("loaded_at").alias("last_loaded"),
-                      F.max("grid_id").alias("grid_id")))
-    return (per_batch.groupBy("plant_id", "dt")
-            .agg(F.count_distinct("batch_id").alias("n_batches"),
-                 F.count_distinct("mwh").alias("n_values"),
-                 F.min("first_loaded").alias("first_loaded"),
-                 F.max("last_loaded").alias("last_loaded"),
+    lines = (parsed_lines(readings, extra=["loaded_at"], dedupe=False, dated=True)
+             .select("grid_id", "plant_id", month_start("dt").alias("dt"), "batch_id", "mwh", "loaded_at"))
+    # Ranks count distinct uploads and values where the lines of a month meet, so lines are shuffled once.
+    month = Window.partitionBy("plant_id", "dt")
+    ranked = (lines.withColumn("n_batches", F.dense_rank().over(month.orderBy("batch_id")))
+              .withColumn("n_values", F.when(F.col("mwh").isNotNull(), F.dense_rank().over(month.orderBy(F.col("mwh").asc_nulls_last())))))
+    return (ranked.groupBy("plant_id", "dt")
+            .agg(F.max("n_batches").cast("bigint").alias("n_batches"),
+                 F.coalesce(F.max("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
+                 F.min("loaded_at").alias("first_loaded"),
+                 F.max("loaded_at").alias("last_loaded"),
                  F.max("grid_id").alias("grid_id"))
             .where(F.col("n_batches") >= 2)
             .select("grid_id", "plant_id", "dt", "n_batches", "n_values",

@@ -60,3 +60,8 @@ def test_pairs_of_outages_and_members_are_not_shuffled(spark, data_root, name):
     plan = getattr(q, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     # The topmost join makes the pairs, within their grid; nothing joins them again.
     assert "grid_id" in next(line for line in plan.splitlines() if "Join " in line)
+
+
+def test_reimports_are_counted_with_one_shuffle(spark, data_root):
+    plan = _plan(q.reimported_months(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
