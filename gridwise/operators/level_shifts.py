@@ -20,32 +20,54 @@ PRICE = 1.0
 _TIE = 1e-9
 
 
-def best_stretches(x: np.ndarray, shortest: int = SHORTEST, price: float = PRICE) -> list[int]:
-    """First positions of the stretches with the smallest total; of equal ones the fewest, then the earliest cuts."""
-    n = len(x)
-    sums, squares = np.zeros(n + 1), np.zeros(n + 1)
-    centred = x - x.mean()
-    np.cumsum(centred, out=sums[1:])
-    np.cumsum(centred * centred, out=squares[1:])
-    total, count, after = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
-    total[n] = 0
+# Series that are cut at the same time.
+_TOGETHER = 256
+
+
+def best_stretches(series: list[np.ndarray], shortest: int = SHORTEST, price: float = PRICE) -> list[list[int]]:
+    """For each series the first positions of the stretches with the smallest total; of equal ones the fewest, then the earliest cuts.
+
+    All series are worked on at once, aligned at their ends: a step looks at
+    the stretches that start at one position, in every series.
+    """
+    lengths = np.array([len(x) for x in series])
+    n, rows = int(lengths.max()), np.arange(len(series))
+    sums, squares = np.zeros((len(series), n + 1)), np.zeros((len(series), n + 1))
+    for row, x in enumerate(series):
+        centred = x - x.mean()
+        np.cumsum(centred, out=sums[row, n - len(x) + 1:])
+        np.cumsum(centred * centred, out=squares[row, n - len(x) + 1:])
+    total, count, after = np.full(sums.shape, np.inf), np.zeros(sums.shape, int), np.full(sums.shape, n)
+    total[:, n] = 0
     for start in range(n - shortest, -1, -1):
-        stop = np.arange(start + shortest, n + 1)
-        inside = squares[stop] - squares[start] - (sums[stop] - sums[start]) ** 2 / (stop - start)
-        whole = np.maximum(inside, 0) + price + total[stop]
-        good = np.flatnonzero(whole <= whole.min() + _TIE)
-        best = stop[good[np.argmin(count[stop[good]])]]
-        total[start], count[start], after[start] = whole[best - start - shortest], count[best] + 1, best
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = int(after[at])
-    return starts
+        stop = slice(start + shortest, n + 1)
+        inside = squares[:, stop] - squares[:, start, None] - (sums[:, stop] - sums[:, start, None]) ** 2 / np.arange(shortest, n + 1 - start)
+        whole = np.maximum(inside, 0) + price + total[:, stop]
+        good = whole <= whole.min(axis=1, keepdims=True) + _TIE
+        pick = np.where(good, count[:, stop], n + 1).argmin(axis=1)
+        best = pick + start + shortest
+        total[:, start], count[:, start], after[:, start] = whole[rows, pick], count[rows, best] + 1, best
+    found = []
+    for row, first in enumerate(n - lengths):
+        starts, at = [], int(first)
+        while at < n:
+            starts.append(at - int(first))
+            at = int(after[row, at])
+        found.append(starts)
+    return found
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
 def _stretch_starts(values: pd.Series) -> pd.Series:
-    return pd.Series([best_stretches(np.asarray(x)) if len(x) >= 2 * SHORTEST else [0] for x in values])
+    starts = pd.Series([[0]] * len(values), dtype=object)
+    # Series of like length go together, which leaves little empty space before the shorter ones.
+    lengths = values.map(len).to_numpy()
+    long = [k for k in np.argsort(lengths, kind="stable") if lengths[k] >= 2 * SHORTEST]
+    for at in range(0, len(long), _TOGETHER):
+        some = long[at:at + _TOGETHER]
+        for k, found in zip(some, best_stretches([np.asarray(values.iloc[k]) for k in some])):
+            starts.iat[k] = found
+    return starts
 
 
 def level_shifts(monthly: DataFrame, plants: DataFrame) -> DataFrame:

@@ -24,8 +24,11 @@ def plain_stretches(x, shortest, price):
 def test_stretches_are_the_best_of_all(seed):
     random = np.random.default_rng(seed)
     x = random.normal(0, 0.3, 14) + np.repeat(random.integers(0, 3, 7), 2)
-    assert best_stretches(x, 3, 0.5) == plain_stretches(x, 3, 0.5)
-    assert best_stretches(np.round(x), 2, 1.0) == plain_stretches(np.round(x), 2, 1.0)
+    assert best_stretches([x], 3, 0.5) == [plain_stretches(x, 3, 0.5)]
+    assert best_stretches([np.round(x)], 2, 1.0) == [plain_stretches(np.round(x), 2, 1.0)]
+    # Series of several lengths at once.
+    several = [x, x[:9], np.round(x[3:]), x[5:]]
+    assert best_stretches(several, 3, 0.5) == [plain_stretches(y, 3, 0.5) for y in several]
 
 
 def test_planted_shifts_are_found_and_steady_plants_stay_clear(spark):
