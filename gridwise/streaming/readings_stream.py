@@ -28,23 +28,28 @@ from gridwise.plans import jobs
 from gridwise.sources.store import TableStore, default_store
 from gridwise.sources.tables import TABLE_SCHEMAS, table_path
 
-# Files that one micro-batch takes at most.
-FILES_PER_BATCH = 64
+# What one micro-batch takes at most.  Each one reads stored rows of the dates it touches again, so a
+# backlog of many small files should not be split by their number.
+BYTES_PER_BATCH = 8 << 30
 
 
 def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
-                 max_files_per_trigger: int = FILES_PER_BATCH, table: str = "plant_readings") -> DataFrame:
+                 max_files_per_trigger: int | None = None, table: str = "plant_readings") -> DataFrame:
     """Stream of uploaded lines from the Parquet files in ``folder``, with the columns of ``table``.
 
     ``pattern`` keeps only file names matching a glob, for example
     ``plant_readings.parquet`` in a folder holding other tables too.  Files
-    in sub-folders (one per landing day or upload job) are included.
+    in sub-folders (one per landing day or upload job) are included.  A
+    micro-batch takes up to ``BYTES_PER_BATCH``, or ``max_files_per_trigger``
+    files if that is given.
     """
     reader = (spark.readStream.schema(TABLE_SCHEMAS[table])
               .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
 
 
 def parsed(lines: DataFrame) -> DataFrame:

@@ -111,3 +111,11 @@ def test_table_may_be_a_folder_of_files(spark, scratch):
     assert st.stream_import_readings(spark, scratch).count() == 3
     assert [r.total_mwh for r in st.stream_monthly_totals(spark, scratch).collect()] == [3.0]
     assert st.stream_latest_reading(spark, scratch).count() == 1
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    _lines(spark, [_row(k, 1, "Fri Jan 01 2021", 1.0, T1) for k in range(70)]).repartitionByRange(70, "batch_id").write.parquet(f"{scratch}/in")
+    store = TableStore(spark, f"{scratch}/store")
+    st.run_totals_stream(st.read_uploads(spark, f"{scratch}/in", "*.parquet"), store, "totals")
+    written = spark.read.parquet(store.path("totals"))
+    assert [(r.epoch, r.total_mwh, r.n_lines) for r in written.collect()] == [(0, 70.0, 70)]
