@@ -35,7 +35,8 @@ def touched_totals(stored: DataFrame, plants: DataFrame, epoch_id: int) -> DataF
     left out.
     """
     last = F.max(F.struct("received_at", "output_mwh")).alias("last")
-    hours = stored.groupBy("plant_id", "hour_start").agg(last, F.max("epoch").alias("epoch"))
+    # Few readings are revisions: sorting them where they are read would gain nothing.  The join needs them by plant too.
+    hours = stored.repartition("plant_id").groupBy("plant_id", "hour_start").agg(last, F.max("epoch").alias("epoch"))
     value = F.when(usable_value("last.output_mwh"), F.col("last.output_mwh"))
     return (hours.join(plants.select("plant_id", "grid_id"), "plant_id").groupBy("grid_id", "hour_start")
             .agg(F.sum(value).alias("output_mwh"), F.count(value).alias("n_plants"), F.max("epoch").alias("epoch"))

@@ -65,3 +65,9 @@ def test_pairs_of_outages_and_members_are_not_shuffled(spark, data_root, name):
 def test_reimports_are_counted_with_one_shuffle(spark, data_root):
     plan = _plan(q.reimported_months(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
+def test_meter_readings_are_sorted_only_where_they_arrive(spark, data_root):
+    stored = load_table(spark, f"{data_root}/sf0.001", "hourly_output").selectExpr("*", "0L epoch")
+    plan = _plan(meter_stream.touched_totals(stored, load_table(spark, f"{data_root}/sf0.001", "plants"), 0))
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(plant_id"):]
