@@ -32,6 +32,18 @@ def distinct_lines(readings: DataFrame, columns: list[str]) -> DataFrame:
     return readings.select(*cols).dropDuplicates(LINE_KEY)
 
 
+def without_copies(lines: DataFrame) -> DataFrame:
+    """One row per ``(batch_id, row_num)`` line, all columns kept.
+
+    For tables with few copies: lines are shuffled as they come, a thousand
+    neighbours of an upload together, which packs much better than single
+    lines do, and are sorted only where they arrive.
+    """
+    block = F.shiftright("row_num", 10)
+    return (lines.withColumn("_block", block).repartition("batch_id", "_block")
+            .dropDuplicates([*LINE_KEY, "_block"]).drop("_block"))
+
+
 def parsed_lines(readings: DataFrame, extra: list[str] | None = None, dedupe: bool = True,
                  dated: bool = False, usable: bool = False) -> DataFrame:
     """Lines with ``dt`` (parsed date, NULL when unreadable) and ``mwh``.

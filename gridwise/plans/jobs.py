@@ -63,7 +63,7 @@ def import_readings(uploads: DataFrame, store: TableStore) -> DataFrame:
     # Once a date is read its text is of no more use, so only unreadable ones are kept.
     parsed = uploads.select("grid_id", "plant_id", *rd.LINE_KEY, "loaded_at", "net_generation_mwh", "date_text",
                             parse_date_text("date_text").alias("dt"))
-    store.overwrite(parsed.withColumn("date_text", F.when(~dated, F.col("date_text"))).dropDuplicates(rd.LINE_KEY), INCOMING)
+    store.overwrite(rd.without_copies(parsed.withColumn("date_text", F.when(~dated, F.col("date_text")))), INCOMING)
     lines = store.read(INCOMING).withColumn("mwh", nan_to_null("net_generation_mwh"))
     store.append_new(rd.quarantine_lines(lines.where(~dated)), QUARANTINE, ["batch_id", "row_num"])
     good = lines.where(dated).select("grid_id", "plant_id", "batch_id", "row_num", "dt", "mwh", "loaded_at")

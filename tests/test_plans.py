@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridwise.operators.readings import quarantine_lines
+from gridwise.operators.readings import quarantine_lines, without_copies
 from gridwise.operators.skew import salted_join
 from gridwise.plans import queries as q
 from gridwise.plans.reference_sql import REFERENCE_SQL
@@ -71,3 +71,8 @@ def test_meter_readings_are_sorted_only_where_they_arrive(spark, data_root):
     stored = load_table(spark, f"{data_root}/sf0.001", "hourly_output").selectExpr("*", "0L epoch")
     plan = _plan(meter_stream.touched_totals(stored, load_table(spark, f"{data_root}/sf0.001", "plants"), 0))
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(plant_id"):]
+
+
+def test_imported_lines_are_sorted_only_where_they_arrive(spark, data_root):
+    plan = _plan(without_copies(load_table(spark, f"{data_root}/sf0.001", "plant_readings")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.rindex("Exchange"):]
