@@ -203,15 +203,18 @@ def reimported_months(readings: DataFrame) -> DataFrame:
 def reporting_plants(readings: DataFrame) -> DataFrame:
     """Per grid and month, the number of distinct plants with a usable reading.
 
-    Counted exactly in two partial aggregations (first per grid, month and
-    plant, then per grid and month).  For groups this fine, the distinct
-    plant tuples are no larger than per-partition cardinality sketches would
-    be, so the exact count is also the cheaper one, and it is within any
-    error bound.
+    Counted exactly, so it is within any error bound.  The months that a
+    plant reported are the bits of a number, one for every five years: tasks
+    hold and send a row per plant and five years in place of one per month.
     """
     lines = parsed_lines(readings, dedupe=False, dated=True, usable=True)
-    per_plant = lines.select("grid_id", month_start("dt").alias("dt"), "plant_id").distinct()
-    return per_plant.groupBy("grid_id", "dt").agg(F.count(F.lit(1)).alias("n_plants"))
+    months = lines.select("grid_id", "plant_id", (F.year("dt") * 12 + F.month("dt") - 1).alias("month"))
+    spans = (months.groupBy("grid_id", "plant_id", F.expr("month div 60").alias("span"))
+             .agg(F.expr("bit_or(shiftleft(1L, month % 60))").alias("reported")))
+    each = spans.select("grid_id", F.explode(F.expr(
+        "transform(filter(sequence(0, 59), b -> getbit(reported, b) = 1), b -> cast(span * 60 + b as int))")).alias("month"))
+    return (each.groupBy("grid_id", "month").agg(F.count(F.lit(1)).alias("n_plants"))
+            .select("grid_id", F.expr("make_date(cast(month div 12 as int), month % 12 + 1, 1)").alias("dt"), "n_plants"))
 
 
 def upload_preview(readings: DataFrame, n: int = 5) -> DataFrame:

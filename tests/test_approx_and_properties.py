@@ -5,8 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from gridwise.operators.readings import reporting_plants
 from gridwise.plans import queries as q
-from gridwise.sources.tables import load_table
+from gridwise.sources.tables import TABLE_SCHEMAS, load_table
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,11 @@ def test_summary_counts_equal_counts_over_survivors(spark, folder):
     summary = q.outage_summary(spark, folder).join(per_plant, ["outage_id", "scenario"], "left")
     for r in summary.collect():
         assert (r.overloaded, r.warning) == (r.o or 0, r.w or 0)
+
+
+def test_reporting_plants_at_the_ends_of_years(spark):
+    texts = ["1999-12-31", "2000-01-01", "2004-12-01", "2005-01-31", "2004-12-30", "junk"]
+    rows = [(plant, 1, plant, k, text, 1.0, None, "made-up.csv") for plant in (1, 2) for k, text in enumerate(texts) if plant == 1 or k < 2]
+    lines = spark.createDataFrame(rows + rows[:1], TABLE_SCHEMAS["plant_readings"])
+    got = {str(r.dt): r.n_plants for r in reporting_plants(lines).collect()}
+    assert got == {"1999-12-01": 2, "2000-01-01": 2, "2004-12-01": 1, "2005-01-01": 1}

@@ -76,3 +76,9 @@ def test_meter_readings_are_sorted_only_where_they_arrive(spark, data_root):
 def test_imported_lines_are_sorted_only_where_they_arrive(spark, data_root):
     plan = _plan(without_copies(load_table(spark, f"{data_root}/sf0.001", "plant_readings")))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_reporting_plants_are_not_held_month_by_month(spark, data_root):
+    plan = _plan(q.approx_reporting_plants(spark, f"{data_root}/sf0.001"))
+    first = next(line for line in reversed(plan.splitlines()) if "Aggregate" in line)
+    assert "bit_or" in first and "plant_id" in first
