@@ -218,12 +218,18 @@ def reporting_plants(readings: DataFrame) -> DataFrame:
 
 
 def upload_preview(readings: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` lines of every upload as received, with its line count."""
-    head = distinct_lines(
-        readings.where(F.col("row_num").between(1, n)),
-        ["plant_id", "source_file", "date_text", "net_generation_mwh"])
-    counts = (readings.select(*LINE_KEY).groupBy("batch_id")
-              .agg(F.count_distinct("row_num").alias("row_count")))
+    """The first ``n`` lines of every upload as received, with its line count.
+
+    The line numbers of an upload are counted as the bits of numbers, 64 to
+    one, so copies fall together and no task holds a row per line.
+    """
+    first = readings.where(F.col("row_num").between(1, n)).select(
+        *LINE_KEY, "plant_id", "source_file", "date_text", "net_generation_mwh")
+    # An upload's first lines travel together once, for the copies and for the count.
+    head = first.repartition("batch_id").dropDuplicates(LINE_KEY)
+    counts = (readings.groupBy("batch_id", F.shiftright("row_num", 6).alias("block"))
+              .agg(F.expr("bit_or(shiftleft(1L, row_num & 63))").alias("lines"))
+              .groupBy("batch_id").agg(F.sum(F.bit_count("lines")).alias("row_count")))
     return (head.join(counts, "batch_id")
             .select("batch_id", "row_num", "plant_id", "source_file", "date_text",
                     "net_generation_mwh", "row_count"))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gridwise.operators.readings import reporting_plants
+from gridwise.operators.readings import reporting_plants, upload_preview
 from gridwise.plans import queries as q
 from gridwise.sources.tables import TABLE_SCHEMAS, load_table
 
@@ -93,3 +93,9 @@ def test_reporting_plants_at_the_ends_of_years(spark):
     lines = spark.createDataFrame(rows + rows[:1], TABLE_SCHEMAS["plant_readings"])
     got = {str(r.dt): r.n_plants for r in reporting_plants(lines).collect()}
     assert got == {"1999-12-01": 2, "2000-01-01": 2, "2004-12-01": 1, "2005-01-01": 1}
+
+
+def test_preview_counts_every_line_of_long_uploads_once(spark):
+    rows = [(1, 1, batch, k, "2020-01-01", 1.0, None, "made-up.csv") for batch, n in ((1, 3), (2, 130)) for k in range(1, n + 1)]
+    got = upload_preview(spark.createDataFrame(rows + rows[:70], TABLE_SCHEMAS["plant_readings"])).collect()
+    assert sorted((r.batch_id, r.row_num, r.row_count) for r in got) == [(1, k, 3) for k in (1, 2, 3)] + [(2, k, 130) for k in range(1, 6)]

@@ -82,3 +82,8 @@ def test_reporting_plants_are_not_held_month_by_month(spark, data_root):
     plan = _plan(q.approx_reporting_plants(spark, f"{data_root}/sf0.001"))
     first = next(line for line in reversed(plan.splitlines()) if "Aggregate" in line)
     assert "bit_or" in first and "plant_id" in first
+
+
+def test_preview_counts_lines_without_a_row_for_each(spark, data_root):
+    plan = _plan(q.upload_preview(spark, f"{data_root}/sf0.001"))
+    assert "bit_or" in plan and "partial_count" not in plan
