@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gridwise.operators import graph
 from gridwise.operators.network import critical_lines, outage_supply_loss
 from gridwise.sources.tables import TABLE_SCHEMAS, load_table
 
@@ -113,3 +114,10 @@ def test_outages_do_not_copy_their_grid(spark, tmp_path):
         spark.sparkContext.setCheckpointDir(before or str(tmp_path))
     assert {tuple(r) for r in lost} == {(k, 1, float(k), float(y)) for k in range(200) for y in (1, 2)} and len(lost) == 400
     assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 4_000_000
+
+
+def test_rounds_over_links_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, settle = [], graph.settle
+    monkeypatch.setattr(graph, "settle", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or settle(df))
+    graph.spanning_forest(spark.range(5).selectExpr("id link", "id a", "id + 1 b"))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
