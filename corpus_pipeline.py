@@ -52,8 +52,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that several of them share; emptied ones go."""
-    left = remove_repeated_passages(docs, keep_text=True, carry=("lang", "source")).where("length(kept_text) > 0")
+    """Documents without the long passages that several of them share; emptied ones go.
+
+    Passages count as long by their words or by their bytes: short words fill
+    few bytes, and some languages write no spaces between words.
+    """
+    left = remove_repeated_passages(docs, keep_text=True, carry=("lang", "source"), by_words=True).where("length(kept_text) > 0")
     return left.select("doc_id", F.col("kept_text").alias("text"), "lang", "source",
                        F.char_length("kept_text").cast("long").alias("n_chars"))
 

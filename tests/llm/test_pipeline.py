@@ -38,3 +38,15 @@ def test_repeated_and_missing_ids_lose_no_document(spark):
     assert {i for i, *_ in copies} >= {None} and all(copies.count(x) <= 3 for x in copies)
     size = sum(len(text.split()) for _, text, *_ in want)
     assert abs(sum(len(r.text.split()) for r in mixed) - size) <= 3
+
+
+def test_shared_passages_of_fifty_short_words_go(spark):
+    short = [w[:4] for w in _prose(110, 8).split()]
+    passage, too_short = " ".join(short[:55]), " ".join(short[55:104])
+    own = [" ".join(w[:4] for w in _prose(60, seed).split()) for seed in range(9, 15)]
+    assert len(passage) < 400
+    # The second copy is wrapped and stands at the end.
+    docs = _docs(spark, [(1, f"{own[0]} {passage} {own[1]}", "en", "s"), (2, own[2] + "\n" + passage.replace(" ", "\n", 9), "en", "s"),
+                         (3, f"{own[3]} {too_short} {own[4]}", "en", "s"), (4, f"{too_short} {own[5]}", "en", "s")])
+    got = {r.doc_id: r.text for r in pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: f"{own[0]} {own[1]}", 2: own[2] + "\n", 3: f"{own[3]} {too_short} {own[4]}", 4: f"{too_short} {own[5]}"}
